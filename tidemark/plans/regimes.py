@@ -229,7 +229,8 @@ REGIME_FEATURE_TABLE_SQL = f"SELECT * EXCLUDE (n) FROM ({REGIME_FEATURE_TABLE_SQ
 
 _RT = f"({REGIME_FEATURE_TABLE_SQL})"
 
-_REGIME_SPLIT_SQL = f"""(SELECT *, CASE WHEN i <= floor(cnt * 0.7::DOUBLE) THEN 'train'
+# The regime table with each universe's chronological split.
+REGIME_TABLE_WITH_SPLIT_SQL = f"""(SELECT *, CASE WHEN i <= floor(cnt * 0.7::DOUBLE) THEN 'train'
     WHEN i <= floor(cnt * 0.7::DOUBLE) + floor(cnt * 0.15::DOUBLE) THEN 'val' ELSE 'test' END AS split
   FROM (SELECT *, row_number() OVER (PARTITION BY universe_id ORDER BY bar_date) AS i,
                count(*) OVER (PARTITION BY universe_id) AS cnt FROM {_RT}))"""
@@ -274,7 +275,7 @@ GROUP BY g.universe_id, c.regime, c.class_order
 SPLIT_CLASS_BALANCE_SQL = f"""
 SELECT universe_id, split, regime, count(*) AS count,
        100.0 * count(*) / sum(count(*)) OVER (PARTITION BY universe_id, split) AS pct
-FROM {_REGIME_SPLIT_SQL} WHERE regime IS NOT NULL GROUP BY universe_id, split, regime
+FROM {REGIME_TABLE_WITH_SPLIT_SQL} WHERE regime IS NOT NULL GROUP BY universe_id, split, regime
 """
 
 _LONG_SQL = f"""(UNPIVOT (SELECT universe_id, bar_date, regime, {", ".join(FEATURES)}
