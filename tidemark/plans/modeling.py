@@ -59,8 +59,10 @@ def undersample(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 def smote(spark: SparkSession, root: str, seed: int = 42, strict: bool = False) -> DataFrame:
     """Grow each universe's minority classes to the majority size with SMOTE rows.
 
-    A class with one training row cannot be interpolated; ``strict`` makes
-    that an error, by default the class keeps its single row.
+    A class with one training row has no neighbour to interpolate towards.
+    By default it keeps its single row and the other classes still grow;
+    ``strict=True`` fails the job instead. Short universes do have such
+    classes, so failing would stop the whole panel for one series.
     """
     rows = _labelled_train(impute_from_train(spark, root, "mean")).drop("split")
     return rebalance.smote(rows, KEY, FEATURES, seed=seed, strict=strict)

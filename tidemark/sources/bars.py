@@ -57,39 +57,66 @@ def _matched_feed(feed: DataFrame, instruments: DataFrame) -> DataFrame:
     return keyed.join(instrument_keys(instruments), "match_key", "left")
 
 
-def judge_deliveries(feed: DataFrame, instruments: DataFrame,
-                     trading_days: DataFrame) -> DataFrame:
-    """Winning delivery of every (ticker, bar_date) with a rejection reason.
+# Fields of a delivery kept with its winning position; the first two order it.
+WINNER_FIELDS = ("delivered_at", "bar_id", "value", "open", "high", "low", "volume",
+                 "vendor", "symbol", "status", "file_name")
 
-    ``reason`` is null for accepted bars. Deliveries whose symbol names no
-    instrument are included with reason ``unknown_symbol``.
+
+def matched_deliveries(feed: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Deliveries with the instrument ticker they name (null when none)."""
+    return _matched_feed(feed, instruments).withColumn(
+        "value", bar_value(F.col("close"), F.col("adj_close")))
+
+
+def delivery_winners(matched: DataFrame) -> DataFrame:
+    """Winning counted delivery per (ticker, bar_date) as one struct column ``w``.
+
+    Latest ``delivered_at``, ties to the larger ``bar_id``. ``max`` of a
+    struct is associative, commutative and idempotent, so winners of any
+    cut of the feed fold into the same overall winners.
     """
-    matched = _matched_feed(feed, instruments)
     counted = matched.filter(F.col("ticker").isNotNull()
                              & F.col("status").isin(*COUNTED_STATUSES))
-    winners = (counted
-               .groupBy("ticker", "bar_date")
-               .agg(F.max(F.struct(
-                   "delivered_at", "bar_id",
-                   bar_value(F.col("close"), F.col("adj_close")).alias("value"),
-                   "open", "high", "low", "volume", "vendor", "symbol", "status",
-                   "file_name")).alias("w"))
-               .select("ticker", "bar_date", "w.*"))
+    return (counted.groupBy("ticker", "bar_date")
+            .agg(F.max(F.struct(*WINNER_FIELDS)).alias("w")))
+
+
+def fold_winners(winners: DataFrame) -> DataFrame:
+    """Combine partial winners (several rows per key) into one per key."""
+    return winners.groupBy("ticker", "bar_date").agg(F.max("w").alias("w"))
+
+
+def validate_winners(winners: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Flatten winners and add ``reason``: null for an accepted bar."""
+    flat = winners.select("ticker", "bar_date", "w.*")
     open_days = (trading_days.filter(F.col("is_open"))
                  .select(F.col("day").alias("bar_date"), F.lit(True).alias("open_day")))
-    judged = winners.join(open_days, "bar_date", "left")
+    judged = flat.join(open_days, "bar_date", "left")
     value = F.col("value")
     inverted = (F.col("high") < F.col("low")) & ~_is_nan(F.col("high")) & ~_is_nan(F.col("low"))
     reason = (F.when(value.isNull() | _is_nan(value) | (value <= 0), F.lit(REASON_BAD_VALUE))
               .when(F.coalesce(inverted, F.lit(False)), F.lit(REASON_HIGH_BELOW_LOW))
               .when(F.col("open_day").isNull(), F.lit(REASON_CLOSED_DAY)))
-    judged = judged.withColumn("reason", reason).drop("open_day")
-    unknown = (matched.filter(F.col("ticker").isNull())
-               .select("ticker", "bar_date", "delivered_at", "bar_id",
-                       bar_value(F.col("close"), F.col("adj_close")).alias("value"),
-                       "open", "high", "low", "volume", "vendor", "symbol", "status",
-                       "file_name", F.lit(REASON_UNKNOWN_SYMBOL).alias("reason")))
-    return judged.unionByName(unknown)
+    return judged.withColumn("reason", reason).drop("open_day")
+
+
+def unknown_symbol_rows(matched: DataFrame) -> DataFrame:
+    """Deliveries naming no instrument, in the judged layout."""
+    return (matched.filter(F.col("ticker").isNull())
+            .select("ticker", "bar_date", *WINNER_FIELDS,
+                    F.lit(REASON_UNKNOWN_SYMBOL).alias("reason")))
+
+
+def judge_deliveries(feed: DataFrame, instruments: DataFrame,
+                     trading_days: DataFrame) -> DataFrame:
+    """Winning delivery of every (ticker, bar_date) with a rejection reason.
+
+    ``reason`` is null for accepted bars. Deliveries whose symbol names no
+    instrument are included with reason ``unknown_symbol``.
+    """
+    matched = matched_deliveries(feed, instruments)
+    judged = validate_winners(delivery_winners(matched), trading_days)
+    return judged.unionByName(unknown_symbol_rows(matched))
 
 
 def accepted_bars(judged: DataFrame) -> DataFrame:
