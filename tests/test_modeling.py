@@ -168,3 +168,88 @@ def test_smote_strict_fails_on_single_row_class():
                         "regime": ["normal", "normal", "crash"]})
     with pytest.raises(ValueError):
         rebalance.smote_frame(pdf, ["a"], "regime", ["universe_id"], seed=1, strict=True)
+
+
+def test_blocked_knn_matches_full_sort():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 4))
+    from tidemark.operators.neighbors import knn_indices
+    got = knn_indices(x, x, 5, same=True, block=37)
+    full = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
+    np.fill_diagonal(full, np.inf)
+    assert (got == np.argsort(full, axis=1, kind="stable")[:, :5]).all()
+
+
+def test_adasyn_and_smote_enn(spark, sf001):
+    ada = md.adasyn(spark, sf001).toPandas()
+    orig = ada[~ada.synthetic]
+    synth = ada[ada.synthetic]
+    assert len(synth) > 0 and synth.bar_date.isna().all()
+    # Synthetic rows only grow classes below the universe's largest class.
+    for uid, g in orig.groupby("universe_id"):
+        biggest = g.regime.value_counts().idxmax()
+        assert biggest not in set(synth[synth.universe_id == uid].regime)
+    # SMOTE-ENN equals SMOTE followed by a brute-force edit on the same draws.
+    enn = md.smote_enn(spark, sf001).toPandas()
+    rows = md._labelled_train(md.impute_from_train(spark, sf001, "mean")).drop("split").toPandas()
+    for uid, g in rows.groupby("universe_id"):
+        grown = rebalance.smote_frame(g.reset_index(drop=True), md.FEATURES, "regime",
+                                      ["universe_id"], 42, 5)
+        xs = np.nan_to_num(grown[md.FEATURES].to_numpy(dtype=float))
+        ys = grown.regime.to_numpy()
+        d = ((xs[:, None, :] - xs[None, :, :]) ** 2).sum(axis=2)
+        np.fill_diagonal(d, np.inf)
+        nn = np.argsort(d, axis=1, kind="stable")[:, :3]
+        keep = (ys[nn] == ys[:, None]).all(axis=1)
+        got = enn[enn.universe_id == uid]
+        assert len(got) == keep.sum()
+        assert sorted(got.regime) == sorted(ys[keep])
+
+
+def test_edited_neighbours_rule():
+    pdf = pd.DataFrame({"a": [0.0, 0.1, 0.2, 0.3, 5.0, 5.1, 5.2, 0.35],
+                        "regime": ["normal"] * 4 + ["rally"] * 4})
+    kept = rebalance.edited_nearest_neighbours(pdf, ["a"], "regime", k=2)
+    assert list(kept.index) == [0, 1, 2, 4, 5, 6]
+
+
+def test_iterative_recovers_linear_relation():
+    rng = np.random.default_rng(5)
+    a = rng.normal(size=400)
+    b = 2.0 * a + 0.5 + rng.normal(scale=0.01, size=400)
+    pdf = pd.DataFrame({"split": ["train"] * 300 + ["val"] * 100, "a": a, "b": b})
+    holes = rng.random(400) < 0.2
+    pdf.loc[holes, "b"] = np.nan
+    out = impute.iterative_fill_frame(pdf, ["a", "b"])
+    assert np.allclose(out.loc[holes, "b"], 2.0 * a[holes] + 0.5, atol=0.05)
+    assert out.loc[~holes, "b"].equals(pdf.loc[~holes, "b"])
+
+
+def test_iterative_and_approx_jobs_fill_everything(spark, odd):
+    for job in (md.impute_iterative, md.approx_knn_impute):
+        out = job(spark, odd).toPandas()
+        base = md._split_rows(spark, odd).toPandas()
+        assert len(out) == len(base)
+        merged = base.merge(out, on=["universe_id", "bar_date"], suffixes=("", "_f"))
+        for c in md.FEATURES:
+            present = merged[c].notna()
+            assert (merged.loc[present, c] == merged.loc[present, c + "_f"]).all()
+
+
+def test_approx_knn_equals_exact_when_reach_covers_all(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(60):
+        v = rng.normal(size=3).tolist()
+        if i % 7 == 3:
+            v[i % 3] = None
+        rows.append((1, dt.date(2020, 1, 1) + dt.timedelta(days=i),
+                     "train" if i < 45 else "val", *v))
+    df = spark.createDataFrame(rows, "universe_id bigint, bar_date date, split string, "
+                                     "a double, b double, c double")
+    exact = impute.impute_knn(df, ["universe_id"], "bar_date", ["a", "b", "c"], 5)
+    approx = impute.impute_knn_approx(df, ["universe_id"], "bar_date", ["a", "b", "c"], 5,
+                                      n_tables=1, reach=100)
+    e = exact.orderBy("bar_date").toPandas()
+    a = approx.orderBy("bar_date").toPandas()
+    assert np.allclose(e[["a", "b", "c"]].to_numpy(), a[["a", "b", "c"]].to_numpy())

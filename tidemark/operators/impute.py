@@ -169,3 +169,159 @@ def missing_flags(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def window_by(keys: list[str]) -> Window:
     return Window.partitionBy(*keys)
+
+
+def bayesian_ridge(x: np.ndarray, y: np.ndarray, max_iter: int = 300, tol: float = 1e-3,
+                   hyper: float = 1e-6) -> tuple[np.ndarray, float]:
+    """Bayesian ridge regression with evidence maximisation (MacKay, 1992).
+
+    Gamma hyperpriors of shape and rate ``hyper`` on the noise precision
+    alpha and the weight precision lambda; the posterior mean is returned as
+    (coefficients, intercept). Inputs are centred, so the intercept is free.
+    """
+    x_mean, y_mean = x.mean(axis=0), y.mean()
+    xc, yc = x - x_mean, y - y_mean
+    n, d = xc.shape
+    alpha = 1.0 / (np.var(yc) + np.finfo(float).eps)
+    lam = 1.0
+    _, s, vt = np.linalg.svd(xc, full_matrices=False)
+    eig = s ** 2
+    xty = vt @ (xc.T @ yc)
+    coef = np.zeros(d)
+    for _ in range(max_iter):
+        coef_new = vt.T @ (alpha * xty / (lam + alpha * eig))
+        rss = float(np.sum((yc - xc @ coef_new) ** 2))
+        gamma = float(np.sum(alpha * eig / (lam + alpha * eig)))
+        lam = (gamma + 2 * hyper) / (float(np.sum(coef_new ** 2)) + 2 * hyper)
+        alpha = (n - gamma + 2 * hyper) / (rss + 2 * hyper)
+        done = np.sum(np.abs(coef_new - coef)) < tol
+        coef = coef_new
+        if done:
+            break
+    return coef, float(y_mean - x_mean @ coef)
+
+
+def iterative_fill_frame(pdf: pd.DataFrame, features: list[str], split_col: str = "split",
+                         max_rounds: int = 10, tol: float = 1e-3) -> pd.DataFrame:
+    """Round-robin regression imputation fitted on train rows, replayed on all rows.
+
+    Start from the train means. Each round visits the features with missing
+    train values, fewest missing first, and regresses each on all the
+    others (Bayesian ridge) over the train rows where it is observed, then
+    predicts its missing train values. Rounds stop after ``max_rounds`` or
+    when the largest change is below ``tol`` times the largest value. The
+    fitted sequence is then replayed in order on val and test rows, so no
+    val or test value shapes any fit.
+    """
+    x = pdf[features].to_numpy(dtype=float)
+    train = (pdf[split_col] == "train").to_numpy()
+    missing = np.isnan(x)
+    xt = x[train]
+    with np.errstate(all="ignore"):
+        train_mean = (np.nanmean(xt, axis=0) if train.any()
+                      else np.full(len(features), np.nan))
+    # A feature with no train value is regressed as 0 and stays null in the output.
+    means = np.where(np.isnan(train_mean), 0.0, train_mean)
+    filled = np.where(missing, means[None, :], x)
+    miss_t = missing[train]
+    order = [j for j in np.argsort(miss_t.sum(axis=0), kind="stable") if miss_t[:, j].any()]
+    sequence = []
+    cur = filled[train].copy()
+    limit = np.max(np.abs(np.nan_to_num(xt))) if xt.size else 0.0
+    for _ in range(max_rounds if order else 0):
+        before = cur.copy()
+        for j in order:
+            obs = ~miss_t[:, j]
+            if obs.sum() < 2:
+                continue
+            others = [i for i in range(len(features)) if i != j]
+            coef, icpt = bayesian_ridge(cur[obs][:, others], cur[obs, j])
+            cur[miss_t[:, j], j] = cur[miss_t[:, j]][:, others] @ coef + icpt
+            sequence.append((j, others, coef, icpt))
+        if np.max(np.abs(cur - before)) < tol * max(limit, 1e-12):
+            break
+    out = filled.copy()
+    out[train] = cur
+    rest = ~train
+    for j, others, coef, icpt in sequence:
+        rows = rest & missing[:, j]
+        out[rows, j] = out[rows][:, others] @ coef + icpt
+    out[:, np.isnan(train_mean)] = np.nan
+    res = pdf.copy()
+    res[features] = np.where(missing, out, x)
+    return res
+
+
+def impute_iterative(df: DataFrame, keys: list[str], features: list[str],
+                     max_rounds: int = 10, tol: float = 1e-3) -> DataFrame:
+    """Iterative regression imputation per series, fitted on its train rows."""
+    schema = df.schema
+    columns = df.columns
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return iterative_fill_frame(pdf, features, max_rounds=max_rounds, tol=tol)[columns]
+
+    return df.groupBy(*keys).applyInPandas(run, schema)
+
+
+def impute_knn_approx(df: DataFrame, keys: list[str], order: str, features: list[str],
+                      k: int = 5, n_tables: int = 4, reach: int = 16, seed: int = 42,
+                      split_col: str = "split") -> DataFrame:
+    """Approximate k-nearest-neighbour imputation for very large series.
+
+    Candidates come from random projections instead of all train rows:
+    every row is projected onto ``n_tables`` random directions of its
+    standardised features (nulls at the train mean), and within each
+    (series, direction) sorted by the projection, the train rows among the
+    ``reach`` rows on either side are its candidates. That is a sort and a
+    bounded window per series -- no pairwise join, and identical or densely
+    packed rows cannot blow it up. Distances over the candidates are exact,
+    as in :func:`impute_knn`: sqrt(d/s x sum of squared differences) over
+    the s shared features. Each null takes the mean of its k nearest
+    candidates that have the feature (ties to the earlier donor), else the
+    train mean. Values present never change.
+    """
+    d = len(features)
+    stats = train_statistics(df, keys, features, "mean")
+    sd = df.filter(F.col(split_col) == "train").groupBy(*keys).agg(
+        *[F.stddev_pop(c).alias(f"_sd_{c}") for c in features])
+    base = (df.join(stats, keys, "left").join(sd, keys, "left")
+            .withColumn("_has_null", F.greatest(*[F.col(c).isNull() for c in features])))
+    z = [F.coalesce(F.try_divide(F.col(c) - F.col(_fill_name(c)), F.col(f"_sd_{c}")),
+                    F.lit(0.0)) for c in features]
+    directions = np.random.default_rng(seed).standard_normal((n_tables, d))
+    proj = F.array(*[sum((F.lit(float(directions[j, i])) * z[i] for i in range(d)),
+                         F.lit(0.0)) for j in range(n_tables)])
+    donor = F.when(F.col(split_col) == "train",
+                   F.struct(F.col(order).alias("d_key"),
+                            F.array(*[F.col(c) for c in features]).alias("dv")))
+    spread = base.select(*keys, order, "_has_null", donor.alias("_donor"),
+                         F.posexplode(proj).alias("_table", "_proj"))
+    frame = (Window.partitionBy(*keys, "_table").orderBy("_proj", order)
+             .rowsBetween(-reach, reach))
+    near = (spread.withColumn("_cands", F.collect_list("_donor").over(frame))
+            .filter("_has_null")
+            .select(*keys, order, F.explode("_cands").alias("c"))
+            .select(*keys, order, "c.d_key", "c.dv")
+            .dropDuplicates([*keys, order, "d_key"]))
+    rows = near.join(df.select(*keys, order, *features), [*keys, order])
+    shared = [F.col(c).isNotNull() & F.col("dv")[i].isNotNull() for i, c in enumerate(features)]
+    s = sum((sh.cast("int") for sh in shared), F.lit(0))
+    sq = sum((F.when(sh, (F.col(c) - F.col("dv")[i]) ** 2).otherwise(0.0)
+              for i, (c, sh) in enumerate(zip(features, shared))), F.lit(0.0))
+    dist = F.when(s > 0, F.sqrt(F.lit(float(d)) / s * sq))
+    wanted = F.array(*[F.when(F.col(c).isNull() & F.col("dv")[i].isNotNull(),
+                              F.struct(F.lit(c).alias("name"), F.col("dv")[i].alias("val")))
+                       for i, c in enumerate(features)])
+    per_feature = (rows.select(*keys, order, "d_key", dist.alias("dist"),
+                               F.explode(F.filter(wanted, lambda x: x.isNotNull())).alias("w"))
+                   .filter(F.col("dist").isNotNull())
+                   .select(*keys, order, "d_key", "dist", "w.name", "w.val"))
+    rank = F.row_number().over(Window.partitionBy(*keys, order, "name")
+                               .orderBy("dist", "d_key"))
+    fills = (per_feature.withColumn("_r", rank).filter(F.col("_r") <= k)
+             .groupBy(*keys, order).pivot("name", features).agg(F.avg("val")))
+    fills = fills.select(*keys, order, *[F.col(c).alias(f"_knn_{c}") for c in features])
+    out = df.join(fills, [*keys, order], "left").join(stats, keys, "left")
+    return out.select(*[F.coalesce(F.col(c), F.col(f"_knn_{c}"), F.col(_fill_name(c))).alias(c)
+                        if c in features else F.col(c) for c in df.columns])

@@ -38,6 +38,19 @@ def impute_knn(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return impute.impute_knn(_split_rows(spark, root), KEY, "bar_date", FEATURES, k)
 
 
+def impute_iterative(spark: SparkSession, root: str, max_rounds: int = 10,
+                     tol: float = 1e-3) -> DataFrame:
+    """Round-robin Bayesian-ridge imputation per universe, fitted on train rows."""
+    return impute.impute_iterative(_split_rows(spark, root), KEY, FEATURES, max_rounds, tol)
+
+
+def approx_knn_impute(spark: SparkSession, root: str, k: int = 5, n_tables: int = 4,
+                      reach: int = 16, seed: int = 42) -> DataFrame:
+    """k-nearest-neighbour fill with random-projection candidates, for large universes."""
+    return impute.impute_knn_approx(_split_rows(spark, root), KEY, "bar_date", FEATURES, k,
+                                    n_tables, reach, seed)
+
+
 def standardize_from_train(spark: SparkSession, root: str) -> DataFrame:
     return impute.standardize_from_train(impute_from_train(spark, root, "mean"), KEY, FEATURES)
 
@@ -68,6 +81,18 @@ def smote(spark: SparkSession, root: str, seed: int = 42, strict: bool = False)
     return rebalance.smote(rows, KEY, FEATURES, seed=seed, strict=strict)
 
 
+def adasyn(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Grow minority classes with more synthetic rows where they border other classes."""
+    rows = _labelled_train(impute_from_train(spark, root, "mean")).drop("split")
+    return rebalance.adasyn(rows, KEY, FEATURES, seed=seed)
+
+
+def smote_enn(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """SMOTE, then drop every row whose three nearest rows are not all of its class."""
+    rows = _labelled_train(impute_from_train(spark, root, "mean")).drop("split")
+    return rebalance.smote_enn(rows, KEY, FEATURES, seed=seed)
+
+
 def classify_majority(spark: SparkSession, root: str) -> DataFrame:
     return classify.classify_majority(_split_rows(spark, root), KEY, "bar_date")
 
