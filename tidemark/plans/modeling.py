@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import classify, impute, rebalance
+from tidemark.operators import classify, impute, rebalance, trees
 from tidemark.plans import regimes
 
 KEY = ["universe_id"]
@@ -119,6 +119,69 @@ def classify_logistic(spark: SparkSession, root: str, c: float = 1.0,
                                          weight_col=weight_col)
 
 
+def _tree_input(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Mean-imputed labelled train rows with class weights, and val / test rows.
+
+    A feature a universe never observes in train stays null after mean
+    imputation; trees need a value, so it becomes 0 (no return).
+    """
+    rows = impute_from_train(spark, root, "mean").fillna(0.0, subset=FEATURES)
+    w = class_weights(spark, root).select(*KEY, "bar_date", "balanced", "cost", "crash_weight")
+    train = _labelled_train(rows).join(w, [*KEY, "bar_date"])
+    held_out = rows.filter(F.col("split").isin("val", "test"))
+    return train, held_out
+
+
+def classify_forest(spark: SparkSession, root: str, num_trees: int = 50, max_depth: int = 8,
+                    min_instances: int = 1, subset: str = "sqrt",
+                    weights: str = "balanced", seed: int = 42) -> DataFrame:
+    """Weighted random forest over the panel's train rows; val and test probabilities."""
+    train, held_out = _tree_input(spark, root)
+    model = trees.fit_forest(train, FEATURES, weight_col=_weight_column(weights),
+                             num_trees=num_trees, max_depth=max_depth,
+                             min_instances=min_instances, subset=subset, seed=seed)
+    return trees.forest_probabilities(model, held_out, FEATURES, [*KEY, "bar_date", "split"])
+
+
+def classify_boosted(spark: SparkSession, root: str, rounds: int = 20, max_depth: int = 4,
+                     step: float = 0.1, subsample: float = 0.9, colsample: float = 0.9,
+                     weights: str = "none", seed: int = 42) -> DataFrame:
+    """One-versus-rest boosted trees over the panel; normalised class probabilities.
+
+    Row subsampling per round and feature subsampling per split regularise
+    the ensemble, with the learning rate; MLlib has no L1 / L2 leaf penalty.
+    """
+    train, held_out = _tree_input(spark, root)
+    models = trees.fit_boosted(train, FEATURES, weight_col=_weight_column(weights),
+                               max_iter=rounds, max_depth=max_depth, step=step,
+                               subsample=subsample, subset=str(colsample), seed=seed)
+    return trees.boosted_probabilities(models, held_out, FEATURES, [*KEY, "bar_date", "split"])
+
+
+def binary_crash_detector(spark: SparkSession, root: str, rounds: int = 20,
+                          max_depth: int = 4, step: float = 0.1, subsample: float = 0.9,
+                          seed: int = 42) -> DataFrame:
+    """Crash-versus-rest boosted trees weighted by the negative / positive ratio.
+
+    Returns each val and test day's crash score with its actual next-day
+    regime, ready for the PR curve and the operating-point search.
+    """
+    train, held_out = _tree_input(spark, root)
+    model = trees.fit_binary(train, FEATURES, F.col("regime") == "crash",
+                             weight_col="crash_weight", max_iter=rounds, max_depth=max_depth,
+                             step=step, subsample=subsample, seed=seed)
+    return trees.binary_scores(model, held_out, FEATURES,
+                               [*KEY, "bar_date", "split", "regime"])
+
+
+def _weight_column(weights: str) -> str | None:
+    if weights == "none":
+        return None
+    if weights not in ("balanced", "cost", "crash_weight"):
+        raise ValueError(f"weights must be none, balanced, cost or crash_weight, not {weights!r}")
+    return weights
+
+
 def coefficient_importance(spark: SparkSession, root: str) -> DataFrame:
     rows, _ = _logistic_input(spark, root, "none")
     coefs = classify.logistic_coefficients(rows, KEY, FEATURES)
