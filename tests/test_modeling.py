@@ -253,3 +253,24 @@ def test_approx_knn_equals_exact_when_reach_covers_all(spark):
     e = exact.orderBy("bar_date").toPandas()
     a = approx.orderBy("bar_date").toPandas()
     assert np.allclose(e[["a", "b", "c"]].to_numpy(), a[["a", "b", "c"]].to_numpy())
+
+
+def test_l1_logistic_reaches_its_optimum():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 3))
+    y = (x[:, 0] + 0.3 * rng.normal(size=300) > 0).astype(int) + (x[:, 1] > 1).astype(int)
+    w = np.ones(300)
+    coef, icpt = classify.fit_multinomial_l1(x, y, w, c=0.5)
+
+    def objective(cf, ic):
+        z = x @ cf.T + ic
+        z = z - z.max(axis=1, keepdims=True)
+        logp = z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+        return np.abs(cf).sum() - 0.5 * logp[np.arange(300), y].sum()
+
+    best = objective(coef, icpt)
+    for _ in range(200):
+        dc = rng.normal(scale=1e-3, size=coef.shape)
+        di = rng.normal(scale=1e-3, size=icpt.shape)
+        assert objective(coef + dc, icpt + di) >= best - 1e-7
+    assert (coef == 0).any()
