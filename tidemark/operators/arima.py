@@ -1,0 +1,201 @@
+"""Regression with ARMA errors, one fit per series, and frozen-parameter forecasts.
+
+Model: y_t = beta x_t + u_t with u_t = sum_i phi_i u_{t-i} + e_t + sum_j theta_j e_{t-j},
+no intercept. Fitted by conditional least squares: a Hannan-Rissanen start
+(long autoregression for the shocks, then one regression on lags of u and of
+the estimated shocks), refined by Gauss-Newton on the conditional sum of
+squares. Estimates are close to, not equal to, exact Gaussian likelihood.
+
+Each series is one group of ``applyInPandas`` (bounded by the calendar), so
+every universe's fit runs in parallel and the driver sees no data; the
+parameter table is then cogrouped with the series to forecast.
+"""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+PARAM_SCHEMA = ("order string, p int, q int, beta double, ar string, ma string, "
+                "sigma2 double, loglik double, aic double, bic double, n_obs int, "
+                "status string")
+
+
+def residuals(params: np.ndarray, y: np.ndarray, x: np.ndarray, p: int, q: int) -> np.ndarray:
+    """Conditional shocks e_t, taking e and u before the sample as 0."""
+    beta, phi, theta = params[0], params[1:1 + p], params[1 + p:1 + p + q]
+    u = y - beta * x
+    v = u - _lags(u, p) @ phi if p else u.copy()
+    if not q:
+        return v
+    e = np.zeros(len(y))
+    th = [float(t) for t in theta]
+    vv = v.tolist()
+    for t in range(len(vv)):
+        acc = vv[t]
+        for j in range(q):
+            if t - 1 - j >= 0:
+                acc -= th[j] * e[t - 1 - j]
+        e[t] = acc
+    return e
+
+
+def _lags(v: np.ndarray, k: int) -> np.ndarray:
+    out = np.zeros((len(v), k))
+    for i in range(k):
+        out[i + 1:, i] = v[:len(v) - i - 1]
+    return out
+
+
+def start_values(y: np.ndarray, x: np.ndarray, p: int, q: int) -> np.ndarray:
+    """Hannan-Rissanen: OLS beta, long AR for shocks, then OLS on both lags."""
+    beta = float(x @ y / (x @ x)) if x @ x > 0 else 0.0
+    u = y - beta * x
+    m = min(20, max(p + q + 1, len(u) // 10))
+    if len(u) <= m + p + q + 2:
+        return np.concatenate([[beta], np.zeros(p + q)])
+    ar_long = np.linalg.lstsq(_lags(u, m)[m:], u[m:], rcond=None)[0]
+    shocks = u - _lags(u, m) @ ar_long
+    shocks[:m] = 0.0
+    design = np.hstack([_lags(u, p), _lags(shocks, q)])[m:]
+    coef = np.linalg.lstsq(design, u[m:], rcond=None)[0] if p + q else np.zeros(0)
+    return np.concatenate([[beta], np.clip(coef, -0.95, 0.95)])
+
+
+def fit_css(y: np.ndarray, x: np.ndarray, p: int, q: int, max_iter: int = 50,
+            tol: float = 1e-8) -> tuple[np.ndarray, float, str]:
+    """Gauss-Newton on the conditional sum of squares from the HR start.
+
+    Returns (params, sigma2, status). The first max(p, q) shocks are left
+    out of the sum, as they depend on pre-sample values.
+    """
+    burn = max(p, q)
+    params = start_values(y, x, p, q)
+    sse = float(np.sum(residuals(params, y, x, p, q)[burn:] ** 2))
+    status = "converged"
+    for it in range(max_iter):
+        e = residuals(params, y, x, p, q)[burn:]
+        jac = np.empty((len(e), len(params)))
+        for k in range(len(params)):
+            h = 1e-6 * max(1.0, abs(params[k]))
+            bumped = params.copy()
+            bumped[k] += h
+            jac[:, k] = (residuals(bumped, y, x, p, q)[burn:] - e) / h
+        step = np.linalg.lstsq(jac, -e, rcond=None)[0]
+        t = 1.0
+        while t > 1e-6:
+            trial = params + t * step
+            new_sse = float(np.sum(residuals(trial, y, x, p, q)[burn:] ** 2))
+            if np.isfinite(new_sse) and new_sse <= sse:
+                break
+            t *= 0.5
+        else:
+            break
+        params, done = trial, sse - new_sse <= tol * max(sse, 1e-300)
+        sse = new_sse
+        if done:
+            break
+    else:
+        status = "max_iter"
+    n = len(y) - burn
+    return params, sse / max(n, 1), status
+
+
+def fit_frame(pdf: pd.DataFrame, y: str, x: str, orders: list[tuple[int, int]]) -> pd.DataFrame:
+    """One parameter row per order for one series' train rows (sorted by date)."""
+    yy = pdf[y].to_numpy(dtype=float)
+    xx = pdf[x].to_numpy(dtype=float)
+    ok = np.isfinite(yy) & np.isfinite(xx)
+    yy, xx = yy[ok], xx[ok]
+    rows = []
+    for p, q in orders:
+        rec = {"order": f"({p},0,{q})", "p": p, "q": q}
+        if len(yy) < 3 * (p + q + 2):
+            rows.append({**rec, "status": "too_short", "n_obs": int(len(yy))})
+            continue
+        params, sigma2, status = fit_css(yy, xx, p, q)
+        n = len(yy) - max(p, q)
+        k = 1 + p + q + 1
+        loglik = -0.5 * n * (np.log(2 * np.pi * sigma2) + 1.0)
+        rows.append({**rec, "beta": float(params[0]),
+                     "ar": json.dumps([float(v) for v in params[1:1 + p]]),
+                     "ma": json.dumps([float(v) for v in params[1 + p:]]),
+                     "sigma2": float(sigma2), "loglik": float(loglik),
+                     "aic": float(-2 * loglik + 2 * k), "bic": float(-2 * loglik + k * np.log(n)),
+                     "n_obs": int(n), "status": status})
+    return pd.DataFrame(rows)
+
+
+def fit_per_series(df: DataFrame, keys: list[str], order: str, y: str, x: str,
+                   orders: list[tuple[int, int]]) -> DataFrame:
+    """Parameter table: one row per (series, order) fitted on the rows given."""
+    key_types = ", ".join(f"`{k}` {t}" for k, t in df.select(*keys).dtypes)
+    cols = ["order", "p", "q", "beta", "ar", "ma", "sigma2", "loglik", "aic", "bic",
+            "n_obs", "status"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = fit_frame(pdf.sort_values(order), y, x, orders)
+        for c in cols:
+            if c not in out:
+                out[c] = None
+        for k in keys:
+            out[k] = pdf[k].iloc[0]
+        return out[[*keys, *cols]]
+
+    return df.select(*keys, order, y, x).groupBy(*keys).applyInPandas(
+        run, f"{key_types}, {PARAM_SCHEMA}")
+
+
+def one_step_forecasts(y: np.ndarray, x_next: np.ndarray, x: np.ndarray, beta: float,
+                       phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Forecast of y_{t+1} made at each t with frozen parameters.
+
+    ``x`` is the covariate aligned with y (for the shocks), ``x_next`` the
+    covariate value used for the forecast step.
+    """
+    p, q = len(phi), len(theta)
+    params = np.concatenate([[beta], phi, theta])
+    e = residuals(params, y, x, p, q)
+    u = y - beta * x
+    out = np.full(len(y), np.nan)
+    for t in range(len(y)):
+        f = beta * x_next[t]
+        for i in range(p):
+            if t - i >= 0:
+                f += phi[i] * u[t - i]
+        for j in range(q):
+            if t - j >= 0:
+                f += theta[j] * e[t - j]
+        out[t] = f
+    return out
+
+
+def forecast_per_series(data: DataFrame, params: DataFrame, keys: list[str], order: str,
+                        y: str, x: str, x_next: str, carry: list[str]) -> DataFrame:
+    """Cogroup each series with its parameter rows; one forecast per row and order."""
+    key_types = ", ".join(f"`{k}` {t}" for k, t in data.select(*keys, order, *carry).dtypes)
+    schema = f"{key_types}, model string, y_pred double"
+
+    def run(pdf: pd.DataFrame, prm: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order).reset_index(drop=True)
+        parts = []
+        for rec in prm.to_dict("records"):
+            if rec["status"] == "too_short" or rec["beta"] is None or pd.isna(rec["beta"]):
+                continue
+            pred = one_step_forecasts(
+                np.nan_to_num(pdf[y].to_numpy(dtype=float)),
+                np.nan_to_num(pdf[x_next].to_numpy(dtype=float)),
+                np.nan_to_num(pdf[x].to_numpy(dtype=float)), float(rec["beta"]),
+                np.array(json.loads(rec["ar"])), np.array(json.loads(rec["ma"])))
+            out = pdf[[*keys, order, *carry]].copy()
+            out["model"] = f"sarimax{rec['order']}"
+            out["y_pred"] = pred
+            parts.append(out)
+        cols = [*keys, order, *carry, "model", "y_pred"]
+        return pd.concat(parts)[cols] if parts else pd.DataFrame(columns=cols)
+
+    return (data.select(*keys, order, y, x, x_next, *carry).groupBy(*keys)
+            .cogroup(params.groupBy(*keys)).applyInPandas(run, schema))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import safe_corr, series_window, trailing
-from tidemark.operators import align, forecast, metrics, pnl
+from tidemark.operators import align, arima, forecast, metrics, pnl, scoring
 from tidemark.operators.split import chronological_split as add_split
 from tidemark.plans.bars import CURATED_BARS_SQL
 from tidemark.session import run_folder
@@ -345,3 +345,102 @@ SELECT universe_id, year(bar_date)::INTEGER AS year, count(*) AS n,
        THEN covar_samp(t_ret, b_ret) / (stddev_samp(t_ret) * stddev_samp(b_ret)) END AS corr
 FROM ({FORECAST_FEATURE_TABLE_SQL}) GROUP BY universe_id, year(bar_date)
 """
+
+
+# ------------------------------------------------------------ model forecasts
+
+SARIMAX_ORDERS = ((1, 1), (2, 2))
+
+
+def _sarimax_table(spark: SparkSession, root: str, known_future: bool) -> DataFrame:
+    """Forecast rows with the covariate used in the fit and in the forecast step.
+
+    By default the return at t is regressed on the yield change at t-1, so
+    the forecast of t+1 uses the change at t, already observed. With
+    ``known_future`` the return is regressed on the same day's change and
+    the forecast uses the next day's change, which must then be known in
+    advance.
+    """
+    table = forecast_table_with_split(spark, root)
+    w = series_window(KEY, "bar_date")
+    if known_future:
+        return table.select("*", F.col("y_chg").alias("_x"),
+                            F.coalesce(F.lead("y_chg").over(w), F.lit(0.0)).alias("_x_next"))
+    return table.select("*", F.col("y_chg_lag1").alias("_x"), F.col("y_chg").alias("_x_next"))
+
+
+def sarimax_fit(spark: SparkSession, root: str, orders=SARIMAX_ORDERS,
+                known_future: bool = False) -> DataFrame:
+    """Regression with ARMA errors per universe on train rows: parameters, AIC, BIC."""
+    table = _sarimax_table(spark, root, known_future).filter(F.col("split") == "train")
+    return arima.fit_per_series(table, KEY, "bar_date", "t_ret", "_x", list(orders))
+
+
+def sarimax_forecast(spark: SparkSession, root: str, orders=SARIMAX_ORDERS,
+                     known_future: bool = False) -> DataFrame:
+    """Rolling one-step forecasts over val and test days with frozen train parameters.
+
+    The shocks are filtered through every earlier row, train included, so
+    each forecast uses all history up to its day and no refit happens.
+    """
+    table = _sarimax_table(spark, root, known_future)
+    params = sarimax_fit(spark, root, orders, known_future)
+    preds = arima.forecast_per_series(table, params, KEY, "bar_date", "t_ret", "_x", "_x_next",
+                                      ["split"])
+    truth = table.select(*KEY, "bar_date", F.col("target").alias("y_true"))
+    return (preds.filter(F.col("split").isin("val", "test")).join(truth, [*KEY, "bar_date"])
+            .select(*KEY, "model", "bar_date", "split", "y_true", "y_pred"))
+
+
+def fit_window_model(windows: DataFrame, reg: float = 1e-3) -> scoring.LinearWindowModel:
+    """Ridge regression of the target on flattened train windows, fitted by MLlib.
+
+    Holdout windows are left out. Only the coefficients reach the driver.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import LinearRegression
+
+    train = windows.filter((F.col("split") == "train") & ~F.col("holdout")).select(
+        array_to_vector(F.flatten("window")).alias("features"),
+        F.col("target").cast("double").alias("label"))
+    model = LinearRegression(regParam=reg, elasticNetParam=0.0, solver="normal",
+                             standardization=True).fit(train)
+    return scoring.LinearWindowModel(model.coefficients.toArray(), model.intercept)
+
+
+def score_windows(spark: SparkSession, root: str, seq_len: int = 20,
+                  batch_size: int = 256) -> DataFrame:
+    """Score every validation and test window with a model trained on train windows.
+
+    The model here is a ridge regression over the flattened window; any
+    object with ``predict(windows) -> forecasts`` can be scored the same
+    way through :func:`tidemark.operators.scoring.score_windows`.
+    """
+    windows = sequence_windows(spark, root, seq_len)
+    model = fit_window_model(windows)
+    held_out = windows.filter(F.col("split").isin("val", "test"))
+    scored = scoring.score_windows(held_out, lambda: model,
+                                   [*KEY, "bar_date", "split", "target"],
+                                   batch_size=batch_size)
+    return scored.select(*KEY, F.lit(f"window_ridge_{seq_len}").alias("model"), "bar_date",
+                         "split", F.col("target").cast("double").alias("y_true"), "y_pred")
+
+
+def compare_forecasters(spark: SparkSession, root: str) -> DataFrame:
+    """Score every forecaster on val and test days and rank them per universe.
+
+    Baselines extend their history by construction (one window over the
+    whole series), the state-space models filter new days through frozen
+    train parameters, and the window model scores each day's trailing
+    window: all are fitted on train only. Ranked by skill on each split.
+    """
+    baselines = baseline_forecasts(spark, root).filter(F.col("split").isin("val", "test"))
+    cols = [*KEY, "model", "bar_date", "split", "y_true", "y_pred"]
+    preds = (baselines.select(*cols)
+             .unionByName(sarimax_forecast(spark, root).select(*cols))
+             .unionByName(score_windows(spark, root).select(*cols)))
+    group = [*KEY, "model", "split"]
+    scores = metrics.forecast_metrics(metrics.complete_pairs(preds), group)
+    rank = F.row_number().over(Window.partitionBy(*KEY, "split").orderBy(
+        F.col("skill").desc_nulls_last(), "model"))
+    return scores.withColumn("rank", rank)
