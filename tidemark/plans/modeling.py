@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import classify, impute, rebalance, trees
+from tidemark.functions.columns import REGIME_CLASSES
+from tidemark.operators import classify, explain, impute, rebalance, trees
 from tidemark.plans import regimes
+from tidemark.session import run_folder
 
 KEY = ["universe_id"]
 FEATURES = regimes.FEATURES
@@ -174,6 +176,26 @@ def binary_crash_detector(spark: SparkSession, root: str, rounds: int = 20,
                                [*KEY, "bar_date", "split", "regime"])
 
 
+def shap_importance(spark: SparkSession, root: str, num_trees: int = 50, max_depth: int = 8,
+                    seed: int = 42) -> DataFrame:
+    """Mean absolute Tree SHAP per universe, feature and class on test rows.
+
+    The forest is the weighted random forest of :func:`classify_forest`;
+    ``mean_over_classes`` averages a feature's importance over the classes.
+    """
+    from pyspark.sql import Window
+
+    train, held_out = _tree_input(spark, root)
+    model = trees.fit_forest(train, FEATURES, weight_col="balanced", num_trees=num_trees,
+                             max_depth=max_depth, seed=seed)
+    leaves, _ = explain.forest_leaves(spark, model, run_folder(spark, "shap_forest"))
+    test = held_out.filter(F.col("split") == "test")
+    imp = explain.mean_abs_shap(test, leaves, FEATURES, REGIME_CLASSES, KEY)
+    mean = F.avg("mean_abs_shap").over(Window.partitionBy(*KEY, "feature"))
+    return imp.select(*KEY, "feature", "regime", "mean_abs_shap",
+                      mean.alias("mean_over_classes"))
+
+
 def _weight_column(weights: str) -> str | None:
     if weights == "none":
         return None
