@@ -72,6 +72,13 @@ def fit_css(y: np.ndarray, x: np.ndarray, p: int, q: int, max_iter: int = 50,
     Returns (params, sigma2, status). The first max(p, q) shocks are left
     out of the sum, as they depend on pre-sample values.
     """
+    with np.errstate(over="ignore", invalid="ignore"):
+        return _gauss_newton(y, x, p, q, max_iter, tol)
+
+
+def _gauss_newton(y: np.ndarray, x: np.ndarray, p: int, q: int, max_iter: int,
+                  tol: float) -> tuple[np.ndarray, float, str]:
+    # Explosive trial steps give non-finite sums of squares and are rejected.
     burn = max(p, q)
     params = start_values(y, x, p, q)
     sse = float(np.sum(residuals(params, y, x, p, q)[burn:] ** 2))
