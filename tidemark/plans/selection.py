@@ -108,8 +108,11 @@ def compare_imputers(spark: SparkSession, root: str) -> DataFrame:
         v = imputed(spark, root, m).withColumn("method", F.lit(m))
         variants = v if variants is None else variants.unionByName(v)
     variants = _checkpointed(spark, variants)
-    weights = modeling.class_weights(spark, root).select(*ROW, "balanced")
-    truth = _truth(spark, root)
+    one = variants.filter(F.col("method") == IMPUTERS[0])
+    labelled = one.filter((F.col("split") == "train") & F.col("regime").isNotNull())
+    weights = rebalance.class_weights(labelled.select(*ROW, "regime"), KEY).select(
+        *ROW, "balanced")
+    truth = one.select(*ROW, "regime")
     scores = _checkpointed(spark, _val_macro_f1(
         _balanced_logistic(variants, keys, FEATURES, weights), truth, keys))
     best = (_ranked(scores, KEY, "method").filter(F.col("rank") == 1)
@@ -144,8 +147,7 @@ def training_rows(spark: SparkSession, root: str, base: DataFrame,
     if strategy in ("none", "shifts"):
         return train.select(*cols), None
     if strategy == "class_weights":
-        w = modeling.class_weights(spark, root).select(*ROW, "balanced")
-        return train.select(*cols).join(w, ROW), "balanced"
+        return rebalance.class_weights(train.select(*cols), KEY), "balanced"
     if strategy == "undersample":
         return rebalance.undersample(train.select(*cols), KEY, "bar_date"), None
     resamplers = {"smote": rebalance.smote, "adasyn": rebalance.adasyn,
@@ -214,9 +216,9 @@ def _prepared(spark: SparkSession, root: str, imputer: str,
 
 
 def logistic_grid_search(spark: SparkSession, root: str, imputer: str = "mean",
-                         strategy: str = "class_weights") -> DataFrame:
+                         strategy: str = "class_weights", prepared=None) -> DataFrame:
     """Val macro-F1 of every (C, penalty) per universe; rank 1 is kept."""
-    train, held_out, weight = _prepared(spark, root, imputer, strategy)
+    train, held_out, weight = prepared or _prepared(spark, root, imputer, strategy)
     keys = KEY
     w = F.col(weight) if weight else F.lit(1.0)
     rows = (train.withColumn("w", w).select(*KEY, "bar_date", "split", *FEATURES, "regime", "w")
@@ -225,7 +227,8 @@ def logistic_grid_search(spark: SparkSession, root: str, imputer: str = "mean",
     scaled = impute.standardize_from_train(rows, keys, FEATURES)
     preds = classify.logistic_grid_predictions(scaled, keys, "bar_date", FEATURES,
                                                weight_col="w")
-    scores = _val_macro_f1(preds, _truth(spark, root), [*KEY, "c", "penalty"])
+    truth = held_out.select(*ROW, "regime")
+    scores = _val_macro_f1(preds, truth, [*KEY, "c", "penalty"])
     rank = F.row_number().over(Window.partitionBy(*KEY).orderBy(
         F.col("val_macro_f1").desc_nulls_last(), "c", F.col("penalty").desc()))
     return scores.withColumn("rank", rank).select(*KEY, "c", "penalty", "val_macro_f1", "rank")
@@ -274,16 +277,20 @@ def _params(trial: dict) -> str:
 
 def random_search_trials(spark: SparkSession, root: str, n_forest: int = 2,
                          n_boosted: int = 1, seed: int = 42, imputer: str = "mean",
-                         strategy: str = "class_weights", parallelism: int = 2) -> DataFrame:
+                         strategy: str = "class_weights", parallelism: int = 2,
+                         prepared=None) -> DataFrame:
     """One row per drawn configuration: family, params and panel val macro-F1.
 
     Trials are independent MLlib fits on the same prepared (checkpointed)
     data, submitted from ``parallelism`` driver threads so their jobs share
     the cluster.
     """
-    train, held_out, weight = _prepared(spark, root, imputer, strategy)
-    train = _checkpointed(spark, train)
-    truth = _truth(spark, root)
+    if prepared is None:
+        train, held_out, weight = _prepared(spark, root, imputer, strategy)
+        train = _checkpointed(spark, train)
+    else:
+        train, held_out, weight = prepared
+    truth = held_out.select(*ROW, "regime")
     trials = draw_trials(n_forest, n_boosted, seed)
 
     def score(trial: dict) -> DataFrame:
@@ -316,14 +323,16 @@ def choose_methods(spark: SparkSession, root: str) -> tuple[str, str]:
 
 def _family_scores(spark: SparkSession, root: str, imputer: str, strategy: str,
                    n_forest: int, n_boosted: int, seed: int) -> DataFrame:
-    grid = logistic_grid_search(spark, root, imputer, strategy)
+    train, held_out, weight = _prepared(spark, root, imputer, strategy)
+    prepared = (_checkpointed(spark, train), held_out, weight)
+    grid = logistic_grid_search(spark, root, imputer, strategy, prepared)
     logistic = (grid.filter(F.col("rank") == 1)
                 .agg(F.avg("val_macro_f1").alias("val_macro_f1"))
                 .select(F.lit("logistic").alias("family"),
                         F.lit(json.dumps({"per_universe": "best (c, penalty)"}))
                         .alias("params"), "val_macro_f1"))
     tree_trials = (random_search_trials(spark, root, n_forest, n_boosted, seed, imputer,
-                                        strategy)
+                                        strategy, prepared=prepared)
                    .filter(F.col("rank") == 1).select("family", "params", "val_macro_f1"))
     return logistic.unionByName(tree_trials)
 
@@ -349,12 +358,16 @@ def select_classifier(spark: SparkSession, root: str, imputer: str | None = None
                     "family", "params", "val_macro_f1", (F.col("_r") == 1).alias("chosen")))
 
 
-def _chosen_predictions(spark: SparkSession, root: str, choice, seed: int = 42) -> DataFrame:
+def _chosen_predictions(spark: SparkSession, root: str, choice, seed: int = 42,
+                        prepared=None, best: DataFrame | None = None) -> DataFrame:
     """Val and test predictions of the chosen family, refitted on train rows."""
-    train, held_out, weight = _prepared(spark, root, choice["imputer"], choice["strategy"])
+    prepared = prepared or _prepared(spark, root, choice["imputer"], choice["strategy"])
+    train, held_out, weight = prepared
     if choice["family"] == "logistic":
-        grid = logistic_grid_search(spark, root, choice["imputer"], choice["strategy"])
-        best = grid.filter(F.col("rank") == 1).select(*KEY, "c", "penalty")
+        if best is None:
+            grid = logistic_grid_search(spark, root, choice["imputer"], choice["strategy"],
+                                        prepared)
+            best = grid.filter(F.col("rank") == 1).select(*KEY, "c", "penalty")
         w = F.col(weight) if weight else F.lit(1.0)
         rows = (train.withColumn("w", w)
                 .select(*KEY, "bar_date", "split", *FEATURES, "regime", "w")
@@ -414,9 +427,8 @@ def cost_sensitive_search(spark: SparkSession, root: str, n_trials: int = 2,
     floor, else 0. No resampling.
     """
     train, held_out, _ = _prepared(spark, root, imputer, "none")
-    w = modeling.class_weights(spark, root).select(*ROW, "cost", "crash_weight")
-    train = _checkpointed(spark, train.join(w, ROW))
-    truth = _truth(spark, root)
+    train = _checkpointed(spark, rebalance.class_weights(train, KEY))
+    truth = held_out.select(*ROW, "regime")
     rng = np.random.default_rng(seed)
     keep = [*KEY, "bar_date", "split"]
     parts = []
@@ -462,16 +474,19 @@ def cost_sensitive_search(spark: SparkSession, root: str, n_trials: int = 2,
 
 
 def save_bundle(spark: SparkSession, root: str, folder: str, imputer: str = "mean",
-                strategy: str = "class_weights") -> dict:
+                strategy: str = "class_weights", prepared=None,
+                best: DataFrame | None = None) -> dict:
     """Save a winning per-universe logistic model with its methods and held-out data.
 
     The bundle holds ``coefficients`` (per universe, class and feature, the
     intercept as feature ``intercept``), the train ``scaling`` statistics,
     ``held_out`` (prepared val and test rows) and ``methods.json``.
     """
-    train, held_out, weight = _prepared(spark, root, imputer, strategy)
-    grid = logistic_grid_search(spark, root, imputer, strategy)
-    best = grid.filter(F.col("rank") == 1).select(*KEY, "c", "penalty")
+    prepared = prepared or _prepared(spark, root, imputer, strategy)
+    train, held_out, weight = prepared
+    if best is None:
+        grid = logistic_grid_search(spark, root, imputer, strategy, prepared)
+        best = grid.filter(F.col("rank") == 1).select(*KEY, "c", "penalty")
     w = F.col(weight) if weight else F.lit(1.0)
     fit_rows = train.withColumn("w", w).select(*KEY, "bar_date", "split", *FEATURES, "regime",
                                                "w")
@@ -513,9 +528,14 @@ def winner_bundle_roundtrip(spark: SparkSession, root: str, imputer: str = "mean
     true when the reloaded bundle reproduces the scores.
     """
     folder = run_folder(spark, "winner_bundle")
-    save_bundle(spark, root, folder, imputer, strategy)
+    train, held_out, weight = _prepared(spark, root, imputer, strategy)
+    prepared = (_checkpointed(spark, train), held_out, weight)
+    grid = _checkpointed(spark, logistic_grid_search(spark, root, imputer, strategy, prepared))
+    best = grid.filter(F.col("rank") == 1).select(*KEY, "c", "penalty")
+    save_bundle(spark, root, folder, imputer, strategy, prepared, best)
     live = _chosen_predictions(spark, root, {"imputer": imputer, "strategy": strategy,
-                                             "family": "logistic", "params": "{}"})
+                                             "family": "logistic", "params": "{}"},
+                               prepared=prepared, best=best)
     again = score_bundle(spark, folder)
     probs = classify.PROB_COLUMNS
     a = live.select(*KEY, "bar_date", "split", "predicted", *probs)
