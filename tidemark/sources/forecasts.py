@@ -24,28 +24,26 @@ def merge_runs(forecasts: DataFrame) -> DataFrame:
                     "n_runs"))
 
 
-def indexed_bars(bars: DataFrame) -> DataFrame:
-    """Curated bars with their 1-based position in the ticker's series."""
-    idx = F.row_number().over(series_window("ticker", "bar_date"))
-    return bars.select("ticker", "bar_date", "close", idx.alias("idx"))
-
-
 def realised_pairs(merged: DataFrame, bars: DataFrame) -> DataFrame:
     """Attach y_true = ln(close h bars after origin / close at origin).
 
-    Two equi-joins on (ticker, position) instead of a range lookup; null
-    when the origin has no bar or the series ends too soon. Keeps rows with
-    a null side; callers drop incomplete pairs.
+    The horizons present are a handful of small integers (read once); each
+    becomes one ``lead`` over the ticker's bars, so the bars are read and
+    shuffled once and joined to the forecasts once on (ticker, origin_date).
+    Null when the origin has no bar or the series ends too soon. Keeps rows
+    with a null side; callers drop incomplete pairs.
     """
-    ib = indexed_bars(bars)
-    origin = ib.select("ticker", F.col("bar_date").alias("origin_date"),
-                       F.col("close").alias("c0"), F.col("idx").alias("i0"))
-    later = ib.select("ticker", F.col("idx").alias("ih"), F.col("close").alias("ch"))
-    with_origin = (merged.join(origin, ["ticker", "origin_date"], "left")
-                   .withColumn("ih", F.col("i0") + F.col("horizon")))
-    with_later = with_origin.join(later, ["ticker", "ih"], "left")
-    return with_later.withColumn("y_true", F.ln(F.col("ch") / F.col("c0"))).drop(
-        "c0", "i0", "ih", "ch")
+    horizons = sorted(r[0] for r in merged.select("horizon").distinct().collect()
+                      if r[0] is not None)
+    w = series_window("ticker", "bar_date")
+    ahead = bars.select(
+        "ticker", F.col("bar_date").alias("origin_date"), F.col("close").alias("c0"),
+        F.create_map(*[x for h in horizons
+                       for x in (F.lit(h), F.lead("close", h).over(w))]).alias("ch")
+        if horizons else F.create_map().alias("ch"))
+    joined = merged.join(ahead, ["ticker", "origin_date"], "left")
+    ch = F.element_at(F.col("ch"), F.col("horizon"))
+    return joined.withColumn("y_true", F.ln(ch / F.col("c0"))).drop("c0", "ch")
 
 
 def point_forecast(quantiles):
