@@ -61,7 +61,7 @@ def test_classification_report_worked_example(spark):
     assert r.accuracy == 0.6
 
 
-def test_platt_matches_newton_reference(spark):
+def test_platt_matches_direct_newton_fit(spark):
     rng = np.random.default_rng(7)
     f = rng.uniform(0, 1, 400)
     y = (rng.uniform(0, 1, 400) < 0.2 + 0.5 * f).astype(int)

@@ -30,7 +30,7 @@ def test_moments_worked_example(spark):
     assert round(r.skew, 6) == 1.975910 and round(r.excess_kurtosis, 6) == 3.985969
 
 
-def test_normal_quantile_matches_reference(spark):
+def test_normal_quantile_matches_statistics_module(spark):
     ps = [1e-10, 0.001, 0.02, 0.3, 0.5, 0.7, 0.975, 0.9999, 1 - 1e-12]
     df = spark.createDataFrame([(p,) for p in ps], "p double")
     from tidemark.functions.columns import normal_quantile
