@@ -274,3 +274,15 @@ def test_l1_logistic_reaches_its_optimum():
         di = rng.normal(scale=1e-3, size=icpt.shape)
         assert objective(coef + dc, icpt + di) >= best - 1e-7
     assert (coef == 0).any()
+
+
+def test_resampling_ignores_row_order():
+    rng = np.random.default_rng(8)
+    pdf = pd.DataFrame({"universe_id": 1, "bar_date": pd.date_range("2020-01-01", periods=60),
+                        "a": rng.normal(size=60), "b": rng.normal(size=60),
+                        "regime": rng.choice(["crash", "normal", "normal", "rally"], size=60)})
+    shuffled = pdf.sample(frac=1.0, random_state=3)
+    for fn in (rebalance.smote_frame, rebalance.adasyn_frame):
+        a = fn(pdf, ["a", "b"], "regime", ["universe_id"], 42)
+        b = fn(shuffled, ["a", "b"], "regime", ["universe_id"], 42)
+        assert a.reset_index(drop=True).equals(b.reset_index(drop=True))

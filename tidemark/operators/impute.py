@@ -213,6 +213,10 @@ def iterative_fill_frame(pdf: pd.DataFrame, features: list[str], split_col: str
     fitted sequence is then replayed in order on val and test rows, so no
     val or test value shapes any fit.
     """
+    # One row order whatever the shuffle delivered, so re-runs agree to the bit;
+    # rows go back in the caller's order at the end.
+    given = pdf.index
+    pdf = pdf.sort_values(list(pdf.columns), kind="mergesort")
     x = pdf[features].to_numpy(dtype=float)
     train = (pdf[split_col] == "train").to_numpy()
     missing = np.isnan(x)
@@ -249,7 +253,7 @@ def iterative_fill_frame(pdf: pd.DataFrame, features: list[str], split_col: str
     out[:, np.isnan(train_mean)] = np.nan
     res = pdf.copy()
     res[features] = np.where(missing, out, x)
-    return res
+    return res.loc[given]
 
 
 def impute_iterative(df: DataFrame, keys: list[str], features: list[str],

@@ -70,6 +70,16 @@ def nearest_same_class(x: np.ndarray, k: int) -> np.ndarray:
     return np.argsort(dist, axis=1, kind="stable")[:, :kk]
 
 
+def in_fixed_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The group's rows sorted on every column.
+
+    Row order inside a group is not fixed after a shuffle; draws by position
+    must see one order, so a task re-run after a lost executor reproduces
+    the same rows.
+    """
+    return pdf.sort_values(list(pdf.columns), kind="mergesort").reset_index(drop=True)
+
+
 def smote_frame(pdf: pd.DataFrame, features: list[str], label: str, key_cols: list[str],
                 seed: int, k: int = 5, strict: bool = False) -> pd.DataFrame:
     """Originals plus synthetic rows growing every class to the majority size.
@@ -77,6 +87,7 @@ def smote_frame(pdf: pd.DataFrame, features: list[str], label: str, key_cols: li
     A class with a single row has no neighbour to interpolate towards: with
     ``strict`` that fails the job, otherwise the class is left as it is.
     """
+    pdf = in_fixed_order(pdf)
     counts = pdf[label].value_counts()
     target = int(counts.max())
     out = [pdf.assign(synthetic=False)]
@@ -164,6 +175,7 @@ def adasyn_frame(pdf: pd.DataFrame, features: list[str], label: str, key_cols: l
     separable already; its rows then share the deficit evenly. A class with
     one row has no same-class neighbour and is left as it is.
     """
+    pdf = in_fixed_order(pdf)
     counts = pdf[label].value_counts()
     target = int(counts.max())
     x_all = np.nan_to_num(pdf[features].to_numpy(dtype=float))
