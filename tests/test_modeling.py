@@ -191,7 +191,7 @@ def test_adasyn_and_smote_enn(spark, sf001):
         assert biggest not in set(synth[synth.universe_id == uid].regime)
     # SMOTE-ENN equals SMOTE followed by a brute-force edit on the same draws.
     enn = md.smote_enn(spark, sf001).toPandas()
-    rows = md._labelled_train(md.impute_from_train(spark, sf001, "mean")).drop("split").toPandas()
+    rows = md.labelled_train(md.impute_from_train(spark, sf001, "mean")).drop("split").toPandas()
     for uid, g in rows.groupby("universe_id"):
         grown = rebalance.smote_frame(g.reset_index(drop=True), md.FEATURES, "regime",
                                       ["universe_id"], 42, 5)
@@ -228,7 +228,7 @@ def test_iterative_recovers_linear_relation():
 def test_iterative_and_approx_jobs_fill_everything(spark, odd):
     for job in (md.impute_iterative, md.approx_knn_impute):
         out = job(spark, odd).toPandas()
-        base = md._split_rows(spark, odd).toPandas()
+        base = md.regime_rows(spark, odd).toPandas()
         assert len(out) == len(base)
         merged = base.merge(out, on=["universe_id", "bar_date"], suffixes=("", "_f"))
         for c in md.FEATURES:

@@ -20,36 +20,37 @@ FEATURES = regimes.FEATURES
 OUT_COLUMNS = ["universe_id", "bar_date", "split", *FEATURES, "regime"]
 
 
-def _split_rows(spark: SparkSession, root: str) -> DataFrame:
+def regime_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Regime table rows with their split: the input of every modeling job."""
     return regimes.regime_table_with_split(spark, root).select(*OUT_COLUMNS)
 
 
 def impute_from_train(spark: SparkSession, root: str, method: str = "mean") -> DataFrame:
-    return impute.impute_from_train(_split_rows(spark, root), KEY, FEATURES, method)
+    return impute.impute_from_train(regime_rows(spark, root), KEY, FEATURES, method)
 
 
 def impute_fill_within_split(spark: SparkSession, root: str) -> DataFrame:
-    return impute.impute_fill_within_split(_split_rows(spark, root), KEY, "bar_date", FEATURES)
+    return impute.impute_fill_within_split(regime_rows(spark, root), KEY, "bar_date", FEATURES)
 
 
 def impute_linear(spark: SparkSession, root: str) -> DataFrame:
-    return impute.impute_linear(_split_rows(spark, root), KEY, "bar_date", FEATURES)
+    return impute.impute_linear(regime_rows(spark, root), KEY, "bar_date", FEATURES)
 
 
 def impute_knn(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return impute.impute_knn(_split_rows(spark, root), KEY, "bar_date", FEATURES, k)
+    return impute.impute_knn(regime_rows(spark, root), KEY, "bar_date", FEATURES, k)
 
 
 def impute_iterative(spark: SparkSession, root: str, max_rounds: int = 10,
                      tol: float = 1e-3) -> DataFrame:
     """Round-robin Bayesian-ridge imputation per universe, fitted on train rows."""
-    return impute.impute_iterative(_split_rows(spark, root), KEY, FEATURES, max_rounds, tol)
+    return impute.impute_iterative(regime_rows(spark, root), KEY, FEATURES, max_rounds, tol)
 
 
 def approx_knn_impute(spark: SparkSession, root: str, k: int = 5, n_tables: int = 4,
                       reach: int = 16, seed: int = 42) -> DataFrame:
     """k-nearest-neighbour fill with random-projection candidates, for large universes."""
-    return impute.impute_knn_approx(_split_rows(spark, root), KEY, "bar_date", FEATURES, k,
+    return impute.impute_knn_approx(regime_rows(spark, root), KEY, "bar_date", FEATURES, k,
                                     n_tables, reach, seed)
 
 
@@ -57,17 +58,17 @@ def standardize_from_train(spark: SparkSession, root: str) -> DataFrame:
     return impute.standardize_from_train(impute_from_train(spark, root, "mean"), KEY, FEATURES)
 
 
-def _labelled_train(df: DataFrame) -> DataFrame:
+def labelled_train(df: DataFrame) -> DataFrame:
     return df.filter((F.col("split") == "train") & F.col("regime").isNotNull())
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
-    rows = _labelled_train(_split_rows(spark, root)).select(*KEY, "bar_date", "regime")
+    rows = labelled_train(regime_rows(spark, root)).select(*KEY, "bar_date", "regime")
     return rebalance.class_weights(rows, KEY)
 
 
 def undersample(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    rows = _labelled_train(impute_from_train(spark, root, "mean"))
+    rows = labelled_train(impute_from_train(spark, root, "mean"))
     return rebalance.undersample(rows, KEY, "bar_date", seed=seed)
 
 
@@ -79,28 +80,28 @@ def smote(spark: SparkSession, root: str, seed: int = 42, strict: bool = False)
     ``strict=True`` fails the job instead. Short universes do have such
     classes, so failing would stop the whole panel for one series.
     """
-    rows = _labelled_train(impute_from_train(spark, root, "mean")).drop("split")
+    rows = labelled_train(impute_from_train(spark, root, "mean")).drop("split")
     return rebalance.smote(rows, KEY, FEATURES, seed=seed, strict=strict)
 
 
 def adasyn(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Grow minority classes with more synthetic rows where they border other classes."""
-    rows = _labelled_train(impute_from_train(spark, root, "mean")).drop("split")
+    rows = labelled_train(impute_from_train(spark, root, "mean")).drop("split")
     return rebalance.adasyn(rows, KEY, FEATURES, seed=seed)
 
 
 def smote_enn(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """SMOTE, then drop every row whose three nearest rows are not all of its class."""
-    rows = _labelled_train(impute_from_train(spark, root, "mean")).drop("split")
+    rows = labelled_train(impute_from_train(spark, root, "mean")).drop("split")
     return rebalance.smote_enn(rows, KEY, FEATURES, seed=seed)
 
 
 def classify_majority(spark: SparkSession, root: str) -> DataFrame:
-    return classify.classify_majority(_split_rows(spark, root), KEY, "bar_date")
+    return classify.classify_majority(regime_rows(spark, root), KEY, "bar_date")
 
 
 def classify_stratified(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    return classify.classify_stratified(_split_rows(spark, root), KEY, "bar_date", seed=seed)
+    return classify.classify_stratified(regime_rows(spark, root), KEY, "bar_date", seed=seed)
 
 
 def _logistic_input(spark: SparkSession, root: str, weights: str) -> tuple[DataFrame, str | None]:
@@ -129,7 +130,7 @@ def _tree_input(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """
     rows = impute_from_train(spark, root, "mean").fillna(0.0, subset=FEATURES)
     w = class_weights(spark, root).select(*KEY, "bar_date", "balanced", "cost", "crash_weight")
-    train = _labelled_train(rows).join(w, [*KEY, "bar_date"])
+    train = labelled_train(rows).join(w, [*KEY, "bar_date"])
     held_out = rows.filter(F.col("split").isin("val", "test"))
     return train, held_out
 

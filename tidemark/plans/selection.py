@@ -55,7 +55,7 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def imputed(spark: SparkSession, root: str, method: str) -> DataFrame:
     """Regime rows with splits, filled by one of :data:`IMPUTERS`."""
-    rows = modeling._split_rows(spark, root)
+    rows = modeling.regime_rows(spark, root)
     if method in ("mean", "median"):
         return impute.impute_from_train(rows, KEY, FEATURES, method)
     if method == "ffill":
@@ -84,7 +84,7 @@ def _ranked(scores: DataFrame, group: list[str], order: str) -> DataFrame:
 
 
 def _truth(spark: SparkSession, root: str) -> DataFrame:
-    return modeling._split_rows(spark, root).select(*ROW, "regime")
+    return modeling.regime_rows(spark, root).select(*ROW, "regime")
 
 
 def _balanced_logistic(rows: DataFrame, keys: list[str], features: list[str],
@@ -117,7 +117,7 @@ def compare_imputers(spark: SparkSession, root: str) -> DataFrame:
         _balanced_logistic(variants, keys, FEATURES, weights), truth, keys))
     best = (_ranked(scores, KEY, "method").filter(F.col("rank") == 1)
             .select(*KEY, "method"))
-    flags = impute.missing_flags(modeling._split_rows(spark, root).select(*ROW, *FEATURES),
+    flags = impute.missing_flags(modeling.regime_rows(spark, root).select(*ROW, *FEATURES),
                                  {c: c for c in FEATURES}).select(*ROW, *FLAGS)
     flagged = (variants.join(best, keys).join(flags, ROW)
                .withColumn("method", F.concat("method", F.lit("+flags"))))
