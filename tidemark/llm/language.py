@@ -164,14 +164,17 @@ def lead(entropy: np.ndarray, letters: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(documents: DataFrame, per_language: int = 1500,
-                    rejected_share: float = 0.001) -> LanguageModel:
+                    rejected_share: float = 0.001, max_languages: int = 1000) -> LanguageModel:
     """Fit the models on a bounded sample of documents with a known language.
 
+    With more than ``max_languages`` different labels the most common ones are
+    learned.
     A fifth of the sample is kept out of the counts to fit the curve and the
     entropy limit, which ``rejected_share`` of those texts exceed.
     """
     known = documents.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sizes = known.groupBy("lang").count()
+    sizes = F.broadcast(known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+                        .limit(max_languages))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
     sample = (known.join(sizes, "lang").where(place * F.col("count") < per_language)
               .select("lang", "text", (F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5)) == 0)
@@ -210,7 +213,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, held_out: Col
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, limit=16 << 20):
+        for block in blocks(batches, limit=6 << 20):
             found = shared.value.predict(block.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), block.column("held_out"),
