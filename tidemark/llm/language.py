@@ -169,6 +169,7 @@ def learn_languages(documents: DataFrame, per_language: int = 1500,
 
     With more than ``max_languages`` different labels the most common ones are
     learned.
+
     A fifth of the sample is kept out of the counts to fit the curve and the
     entropy limit, which ``rejected_share`` of those texts exceed.
     """
