@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import blocks
 from tidemark.llm.tables import read, written
-from tidemark.llm.tokens import WordTokenizer
+from tidemark.llm.tokens import word_tokenizer
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -50,7 +50,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_
     types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(shared.value)
+        encoder = word_tokenizer(shared.value)
         for block in blocks(batches):
             rows, pieces = [], []
             for row, ids in enumerate(encoder.encode(block.column("text").to_pylist())):
