@@ -30,7 +30,8 @@ from tidemark.llm.arrays import blocks, mix, sliding_min
 
 SEGMENT = 1 << 16
 FLUSH = 4_000_000
-RUN_COLUMNS = ("row_key", "owner", "start", "length")
+#: A row is known by its id (``owner``) and a hash of its text (``tag``).
+RUN_COLUMNS = {"owner": np.int64, "tag": np.int32, "start": np.int32, "length": np.int32}
 
 
 def window_anchors(pieces: np.ndarray, width: int) -> np.ndarray:
@@ -124,6 +125,16 @@ def count_anchors(texts: DataFrame, find: Callable[[pa.Array], np.ndarray], cell
     return Sketch(several.ravel(), sum(row["anchors"] for row in merged) // 2)
 
 
+def occurs_twice(hashes: np.ndarray) -> np.ndarray:
+    """Which values are not the only one of their kind."""
+    order = np.argsort(hashes)
+    twin = np.zeros(len(hashes) + 1, dtype=bool)
+    twin[1:-1] = hashes[order[1:]] == hashes[order[:-1]]
+    out = np.zeros(len(hashes), dtype=bool)
+    out[order] = twin[1:] | twin[:-1]
+    return out
+
+
 def runs_of(place: np.ndarray, anchor: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of runs of neighbouring places with the same anchor and text."""
     if not len(place):
@@ -141,55 +152,63 @@ def dealt_runs(part: np.ndarray, columns: dict[str, np.ndarray], payload: np.nda
     ends = np.concatenate(([0], np.cumsum(size)))
     return pa.RecordBatch.from_pydict({
         "part": part[edges[:-1]].astype(np.int64),
-        **{name: binary_pieces(columns[name].astype(np.int64), edges) for name in RUN_COLUMNS},
+        **{name: binary_pieces(columns[name].astype(kind), edges)
+           for name, kind in RUN_COLUMNS.items()},
         "payload": binary_pieces(payload, ends[edges])})
 
 
 DEALT = "part long, " + ", ".join(f"{name} binary" for name in (*RUN_COLUMNS, "payload"))
-SPANS = "row_key long, start long, stop long"
+SPANS = "owner long, tag int, start int, stop int"
 
 
-def gathered(table: pa.Table, payload: type) -> tuple[np.ndarray, ...]:
-    """The runs of one partition: row_key, owner, start, length and payload arrays."""
-    return tuple(np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-                 for name, kind in (*((name, np.int64) for name in RUN_COLUMNS), ("payload", payload)))
+def identified(documents: DataFrame) -> DataFrame:
+    """doc_id, text, and owner and tag, which tell rows apart even if they share an id.
+
+    Null ids count as the largest.
+    """
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    return documents.select(doc_id.alias("doc_id"), text.alias("text"), F.hash(text).alias("tag"),
+                            F.coalesce(doc_id, F.lit((1 << 63) - 1)).alias("owner"))
 
 
-def span_batch(row_key: np.ndarray, start: np.ndarray, width: int) -> pa.RecordBatch:
+def span_batch(owner: np.ndarray, tag: np.ndarray, start: np.ndarray, width: int) -> pa.RecordBatch:
     """Spans covered by windows at the given starts; neighbours in one row become one span."""
-    order = np.lexsort((start, row_key))
-    row_key, start = row_key[order], start[order]
+    order = np.lexsort((start, tag, owner))
+    owner, tag, start = owner[order], tag[order], start[order].astype(np.int32)
     new = np.ones(len(start), dtype=bool)
-    new[1:] = (row_key[1:] != row_key[:-1]) | (start[1:] > start[:-1] + width)
+    new[1:] = ((owner[1:] != owner[:-1]) | (tag[1:] != tag[:-1])
+               | (start[1:] > start[:-1] + width))
     last = np.append(np.flatnonzero(new)[1:] - 1, len(start) - 1)[:int(new.sum())]
-    return pa.RecordBatch.from_pydict(
-        {"row_key": row_key[new], "start": start[new], "stop": start[last] + width})
+    return pa.RecordBatch.from_pydict({"owner": owner[new], "tag": tag[new], "start": start[new],
+                                       "stop": start[last] + np.int32(width)})
 
 
 def settled(spans: pa.RecordBatch, parts: int) -> pa.RecordBatch:
     """Spans that need no more comparison, as runs of the partitions below zero."""
-    row, start, stop = (column.to_numpy() for column in spans.columns)
-    part = -1 - np.mod(row, parts)
+    owner, tag, start, stop = (column.to_numpy() for column in spans.columns)
+    part = -1 - np.mod(tag.astype(np.int64), parts)
     order = np.argsort(part, kind="stable")
-    nothing = np.zeros(len(row), dtype=np.int64)
-    columns = {"row_key": row, "owner": nothing, "start": start, "length": stop - start}
+    columns = {"owner": owner, "tag": tag, "start": start, "length": stop - start}
     return dealt_runs(part[order], {name: x[order] for name, x in columns.items()},
-                      np.zeros(0, np.uint8), nothing)
+                      np.zeros(0, np.uint8), np.zeros(len(part), dtype=np.int64))
 
 
 def compared(runs: DataFrame, payload: type,
              compare: Callable[..., pa.RecordBatch]) -> DataFrame:
-    """Spans to remove, one row per document with any: row_key and its spans.
+    """Spans to remove, one row per document with any: owner, tag and its spans.
 
-    ``compare`` gets the runs of one partition and returns spans.
+    ``compare`` gets the runs of one partition as arrays (owner, tag, start,
+    length and payload) and returns spans.
     """
     def task(table: pa.Table) -> pa.Table:
-        row, owner, start, length, data = gathered(table, payload)
+        owner, tag, start, length, data = (
+            np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+            for name, kind in (*RUN_COLUMNS.items(), ("payload", payload)))
         if table.column("part")[0].as_py() < 0:
-            return pa.table({"row_key": row, "start": start, "stop": start + length})
-        return pa.Table.from_batches([compare(row, owner, start, length, data)])
+            return pa.table({"owner": owner, "tag": tag, "start": start, "stop": start + length})
+        return pa.Table.from_batches([compare(owner, tag, start, length.astype(np.int64), data)])
 
-    return (runs.groupBy("part").applyInArrow(task, SPANS).groupBy("row_key")
+    return (runs.groupBy("part").applyInArrow(task, SPANS).groupBy("owner", "tag")
             .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
 

@@ -31,10 +31,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.anchors import (DEALT, compared, count_anchors, covered, dealt_runs, runs_of,
-                                  settled, span_batch, window_anchors)
-from tidemark.llm.arrays import BYTE_VALUES, Texts, blocks, spread, window_hashes, within
-from tidemark.llm.contamination import row_key
+from tidemark.llm.anchors import (DEALT, compared, count_anchors, covered, dealt_runs, identified,
+                                  occurs_twice, runs_of, settled, span_batch, window_anchors)
+from tidemark.llm.arrays import (BYTE_VALUES, Texts, blocks, range_hashes, spread, window_hashes,
+                                 within)
 from tidemark.llm.tables import read
 
 WIDTH = 50
@@ -52,6 +52,20 @@ def strings_at(data: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(data, width)[start].view(f"S{width}").ravel()
 
 
+def earlier_match(data: np.ndarray, start: np.ndarray, width: int, document: np.ndarray
+                  ) -> np.ndarray:
+    """Which places start a string that a smaller document here also has.
+
+    Strings with a hash of their own occur once and need no place in the
+    suffix order.
+    """
+    out = np.zeros(len(start), dtype=bool)
+    twice = np.flatnonzero(occurs_twice(
+        range_hashes(BYTE_VALUES[data], start, start + width))) if len(start) else start
+    out[twice] = has_earlier_match(strings_at(data, start[twice], width), document[twice])
+    return out
+
+
 def has_earlier_match(suffixes: np.ndarray, document: np.ndarray) -> np.ndarray:
     """Which suffixes also occur in a smaller document, by previous smaller values."""
     by_document = np.argsort(document, kind="stable")
@@ -81,7 +95,7 @@ def text_strings(column: pa.Array, width: int, piece: int
 
 def earlier_spans(documents: DataFrame, width: int = WIDTH, piece: int = PIECE_BYTES,
                   cells: int = SKETCH_CELLS) -> DataFrame:
-    """Spans of bytes to remove, one row per document with any: row_key and spans."""
+    """Spans of bytes to remove, one row per document with any: owner, tag and spans."""
     def anchors(column: pa.Array) -> np.ndarray:
         _, start, anchor, text = text_strings(column, width, piece)
         return anchor[runs_of(start, anchor, text)[0]]
@@ -97,11 +111,12 @@ def earlier_spans(documents: DataFrame, width: int = WIDTH, piece: int = PIECE_B
             maybe = shared.value.repeated(anchor[low])
             kept = spread(low[maybe], length[maybe])
             start, anchor, text = start[kept], anchor[kept], text[kept]
-            row, owner = (block.column(name).to_numpy() for name in ("row_key", "owner"))
-            known = has_earlier_match(strings_at(texts.data, start, width), owner[text])
+            owner, tag = (block.column(name).to_numpy() for name in ("owner", "tag"))
+            known = earlier_match(texts.data, start, width, owner[text])
             place = start - texts.bounds[text]
             if known.any():
-                yield settled(span_batch(row[text[known]], place[known], width), parts)
+                yield settled(
+                    span_batch(owner[text[known]], tag[text[known]], place[known], width), parts)
             start, anchor, text, place = (x[~known] for x in (start, anchor, text, place))
             if len(start):
                 low, length = runs_of(start, anchor, text)
@@ -110,17 +125,18 @@ def earlier_spans(documents: DataFrame, width: int = WIDTH, piece: int = PIECE_B
                 low, length = low[order], length[order]
                 size = length + width - 1
                 yield dealt_runs(part[order], {
-                    "row_key": row[text[low]], "owner": owner[text[low]], "start": place[low],
+                    "owner": owner[text[low]], "tag": tag[text[low]], "start": place[low],
                     "length": length}, texts.data[spread(start[low], size)], size)
 
-    def compare(row: np.ndarray, owner: np.ndarray, start: np.ndarray, length: np.ndarray,
+    def compare(owner: np.ndarray, tag: np.ndarray, start: np.ndarray, length: np.ndarray,
                 data: np.ndarray) -> pa.RecordBatch:
         size = length + width - 1
-        suffixes = strings_at(data, spread(np.cumsum(size) - size, length), width)
-        known = has_earlier_match(suffixes, np.repeat(owner, length))
-        return span_batch(np.repeat(row, length)[known], spread(start, length)[known], width)
+        owners = np.repeat(owner, length)
+        known = earlier_match(data, spread(np.cumsum(size) - size, length), width, owners)
+        return span_batch(owners[known], np.repeat(tag, length)[known],
+                          spread(start, length)[known], width)
 
-    return compared(documents.select("row_key", "owner", "text").mapInArrow(candidates, DEALT),
+    return compared(documents.select("owner", "tag", "text").mapInArrow(candidates, DEALT),
                     np.uint8, compare)
 
 
@@ -131,11 +147,7 @@ def without_earlier_copies(documents: DataFrame, width: int = WIDTH, piece: int
     A removed string can begin or end inside a character, so what is kept is
     binary.
     """
-    doc_id = F.col("doc_id").cast("long")
-    rows = documents.select(doc_id.alias("doc_id"),
-                            F.coalesce(doc_id, F.lit((1 << 63) - 1)).alias("owner"),
-                            row_key(F.col("doc_id"), F.col("text")).alias("row_key"),
-                            F.col("text").cast("string").alias("text"))
+    rows = identified(documents)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -153,7 +165,7 @@ def without_earlier_copies(documents: DataFrame, width: int = WIDTH, piece: int
                 "n_removed": gone, "n_spans": texts.per_text(opens),
                 "kept": [kept[a:b] for a, b in zip(edges[:-1], edges[1:])]})
 
-    return (rows.join(earlier_spans(rows, width, piece, cells), "row_key", "left")
+    return (rows.join(earlier_spans(rows, width, piece, cells), ["owner", "tag"], "left")
             .select("doc_id", "text", "spans")
             .mapInArrow(task, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 

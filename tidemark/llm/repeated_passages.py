@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import (DEALT, anchor_places, compared, count_anchors, covered,
-                                  dealt_runs, runs_of, settled, span_batch, window_anchors)
+                                  dealt_runs, identified, runs_of, settled, span_batch, window_anchors)
 from tidemark.llm.arrays import Texts, Words, blocks, spread, window_hashes, within
-from tidemark.llm.contamination import row_key
 from tidemark.llm.tables import read
 
 WINDOW_WORDS = 35
@@ -56,7 +55,7 @@ def repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS, piece: int = PIECE_WORDS,
                    cells: int = SKETCH_CELLS) -> DataFrame:
-    """Spans of words to remove: row_key, start, stop; they may overlap."""
+    """Spans of words to remove: one row per document with any: owner, tag and spans."""
     def anchors(column: pa.Array) -> np.ndarray:
         _, _, pieces, start, anchor = word_windows(column, width, piece)
         wanted = np.zeros(len(anchor), dtype=bool)
@@ -75,10 +74,11 @@ def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS, piece: int =
             start, anchor = start[maybe], anchor[maybe]
             text, key = words.text_of()[start], window_hashes(hashes, width)[start]
             known, leading = repeated(key)
-            row = block.column("row_key").to_numpy()
+            owner, tag = (block.column(name).to_numpy() for name in ("owner", "tag"))
             place = start - words.first[text]
             if known.any():
-                yield settled(span_batch(row[text[known]], place[known], width), parts)
+                yield settled(
+                    span_batch(owner[text[known]], tag[text[known]], place[known], width), parts)
             start, anchor, text, key, place = (
                 x[leading] for x in (start, anchor, text, key, place))
             if len(start):
@@ -87,24 +87,23 @@ def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS, piece: int =
                 order = np.argsort(part, kind="stable")
                 low, length = low[order], length[order]
                 yield dealt_runs(part[order], {
-                    "row_key": row[text[low]], "owner": text[low], "start": place[low],
+                    "owner": owner[text[low]], "tag": tag[text[low]], "start": place[low],
                     "length": length}, key[spread(low, length)], length)
 
-    def compare(row: np.ndarray, _: np.ndarray, start: np.ndarray, length: np.ndarray,
+    def compare(owner: np.ndarray, tag: np.ndarray, start: np.ndarray, length: np.ndarray,
                 key: np.ndarray) -> pa.RecordBatch:
         known, _ = repeated(key)
-        return span_batch(np.repeat(row, length)[known], spread(start, length)[known], width)
+        return span_batch(np.repeat(owner, length)[known], np.repeat(tag, length)[known],
+                          spread(start, length)[known], width)
 
-    return compared(documents.select("row_key", "text").mapInArrow(candidates, DEALT), np.uint64,
-                    compare)
+    return compared(documents.select("owner", "tag", "text").mapInArrow(candidates, DEALT),
+                    np.uint64, compare)
 
 
 def without_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS,
                               piece: int = PIECE_WORDS, cells: int = SKETCH_CELLS) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed and the kept text."""
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            row_key(F.col("doc_id"), F.col("text")).alias("row_key"),
-                            F.col("text").cast("string").alias("text"))
+    rows = identified(documents)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -123,7 +122,7 @@ def without_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS,
                 "kept": [texts[a:b - 1].decode() if b > a else "" for a, b in
                          zip(edges[:-1], edges[1:])]})
 
-    return (rows.join(repeated_spans(rows, width, piece, cells), "row_key", "left")
+    return (rows.join(repeated_spans(rows, width, piece, cells), ["owner", "tag"], "left")
             .select("doc_id", "text", "spans")
             .mapInArrow(task, "doc_id long, n_words long, n_removed long, kept string"))
 
