@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import Texts, Words, blocks, window_hashes, within
-from tidemark.llm.tables import read
+from tidemark.llm.tables import read, written
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -97,7 +97,7 @@ def row_key(doc_id: Column, text: Column) -> Column:
 def contained_items(documents: DataFrame, items: DataFrame,
                     containment: float = CONTAINMENT) -> DataFrame:
     """Pairs of document and contained item: doc_id, row_key, item_id, n_shared, n_shingles."""
-    shingles = item_shingles(items, containment).persist()
+    shingles = written(item_shingles(items, containment), "item-shingles")
     context = documents.sparkSession.sparkContext
     maps = context.broadcast((bit_map(shingles.where("in_signature"), "shingle"),
                               bit_map(shingles, "shingle")))
