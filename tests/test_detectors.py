@@ -15,6 +15,7 @@ CASES = [
     ("per_class_metrics", dt.PER_CLASS_METRICS_SQL, ["detector", "ticker", "split", "class"]),
     ("reliability_table", dt.RELIABILITY_TABLE_SQL, ["detector", "split", "bin"]),
     ("pr_curve", dt.PR_CURVE_SQL, ["detector", "ticker", "split", "threshold"]),
+    ("pooled_detector_scores", dt.POOLED_DETECTOR_SCORES_SQL, ["detector", "split", "threshold"]),
     ("operating_point", dt.OPERATING_POINT_SQL, ["detector", "ticker"]),
     ("threshold_metrics", dt.THRESHOLD_METRICS_SQL, ["detector", "ticker", "split"]),
     ("select_crash_detector", dt.SELECT_CRASH_DETECTOR_SQL, ["detector", "ticker"]),

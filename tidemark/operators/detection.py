@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import REGIME_CLASSES, argmax_class
+from tidemark.operators.pooled import running_totals
 
 # Reliability bin edges k * 0.1 as double products (0.30000000000000004 ...),
 # so a score of exactly 0.3 falls in bin 2.
@@ -45,6 +46,18 @@ def pr_curve(rows: DataFrame, group: list[str], score: str = "crash_score",
                     (F.col("tp") / F.col("positives")).alias("recall")))
 
 
+def pooled_pr_curve(rows: DataFrame, group: list[str], score: str = "crash_score",
+                    label: str = "is_crash") -> DataFrame:
+    """The curve of :func:`pr_curve` for groups of any size, each spread over many tasks."""
+    per_score = rows.groupBy(*group, F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("n_alarms"), F.sum(label).cast("bigint").alias("tp"))
+    positives = rows.groupBy(*group).agg(F.sum(label).alias("positives")).where("positives > 0")
+    curve = running_totals(per_score, group, "threshold", ["n_alarms", "tp"])
+    return curve.join(positives, group).select(
+        *group, "threshold", "n_alarms", "tp", (F.col("tp") / F.col("n_alarms")).alias("precision"),
+        (F.col("tp") / F.col("positives")).alias("recall"))
+
+
 def operating_point(curve: DataFrame, group: list[str], floor: float = 0.10) -> DataFrame:
     """Highest recall with precision >= floor, else highest precision.
 

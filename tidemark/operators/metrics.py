@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import REGIME_CLASSES, safe_corr, sign_hit
+from tidemark.operators.pooled import with_average_rank
 
 # Probabilities of the 20 coverage-curve quantiles: 0.05 + 0.9 k / 19.
 COVERAGE_PROBS = [0.05 + 0.9 * k / 19 for k in range(20)]
@@ -37,15 +38,20 @@ def direction_aggregates(y: Column, p: Column) -> dict[str, Column]:
     return {"dir_acc": dir_acc, "trivial_acc": trivial, "skill": dir_acc - trivial}
 
 
-def forecast_metrics(pairs: DataFrame, group: list[str]) -> DataFrame:
+def forecast_metrics(pairs: DataFrame, group: list[str], pooled: bool = False) -> DataFrame:
     """n, rmse, mae, dir_acc, trivial_acc, skill, weighted_acc, ic_pearson, ic_spearman.
 
     ``pairs`` must hold complete (y_true, y_pred) pairs. Undefined values
-    (no nonzero truth, zero variance, zero weight) are null.
+    (no nonzero truth, zero variance, zero weight) are null. ``pooled`` is
+    for groups of any size: they are ranked in many tasks instead of one.
     """
-    ranked = pairs.select(*group, "y_true", "y_pred",
-                          average_rank("y_true", group).alias("rank_true"),
-                          average_rank("y_pred", group).alias("rank_pred"))
+    ranked = pairs.select(*group, "y_true", "y_pred")
+    if pooled:
+        for value, name in (("y_true", "rank_true"), ("y_pred", "rank_pred")):
+            ranked = with_average_rank(ranked, group, value, name)
+    else:
+        ranked = ranked.select("*", average_rank("y_true", group).alias("rank_true"),
+                               average_rank("y_pred", group).alias("rank_pred"))
     y, p = F.col("y_true"), F.col("y_pred")
     e = y - p
     d = direction_aggregates(y, p)

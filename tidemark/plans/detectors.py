@@ -63,6 +63,12 @@ def pr_curve(spark: SparkSession, root: str) -> DataFrame:
     return detection.pr_curve(_alarm_rows(spark, root), GROUP)
 
 
+def pooled_detector_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall at every distinct score, all instruments of a panel pooled."""
+    return detection.pooled_pr_curve(
+        _alarm_rows(spark, root).filter(~F.isnan("crash_score")), ["detector", "split"])
+
+
 def operating_point(spark: SparkSession, root: str,
                     floor: float = PRECISION_FLOOR) -> DataFrame:
     val = _alarm_rows(spark, root).filter(F.col("split") == "val")
@@ -124,14 +130,12 @@ def _backtest_days(spark: SparkSession, root: str) -> DataFrame:
 def crash_exit_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Step out to cash on the winning detector's alarms; compare with holding.
 
-    Writes the daily equity table (signal, strategy and buy-and-hold
-    equity per ticker and day) and returns the per-ticker summary.
+    Writes the daily table (signal, label, strategy and buy-and-hold equity
+    and drawdown per ticker and day) and returns its per-ticker summary.
     """
     out_dir = run_folder(spark, "crash_exit_equity")
-    days = _backtest_days(spark, root)
-    (days.select("ticker", "detector", "score_date", "next_ret", "signal", "strat_ret",
-                 "equity_strat", "equity_hold")
-     .write.mode("errorifexists").parquet(out_dir))
+    _backtest_days(spark, root).write.mode("errorifexists").parquet(out_dir)
+    days = spark.read.parquet(out_dir)
     crash = F.col("label") == "crash"
     sig = F.col("signal") == 1
     return days.groupBy("ticker", "detector").agg(
@@ -263,6 +267,9 @@ SELECT detector, ticker, split, threshold, n_alarms::BIGINT AS n_alarms, tp::BIG
 FROM c WHERE positives > 0
 """
 
+# The same curve per detector and split, all tickers pooled.
+POOLED_DETECTOR_SCORES_SQL = PR_CURVE_SQL.replace("detector, ticker, split", "detector, split")
+
 _VAL_PR_SQL = PR_CURVE_SQL.replace(f"FROM {_ALARM_ROWS_SQL} GROUP BY ALL",
                                    f"FROM {_ALARM_ROWS_SQL} WHERE split = 'val' GROUP BY ALL")
 

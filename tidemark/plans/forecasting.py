@@ -58,14 +58,17 @@ def baseline_forecast_metrics(spark: SparkSession, root: str,
                               out_dir: str | None = None) -> DataFrame:
     """Metrics per (universe, model, split) on val and test days.
 
-    Also writes the stacked result tables -- metrics, coverage curve and
-    P&L summary, each with model and split columns -- under ``out_dir``
+    Also writes the scored pairs and the stacked result tables -- metrics,
+    coverage curve and P&L summary, each with model and split columns --
+    under ``out_dir``
     (a new folder under the shared root by default).
     """
-    pairs = _scored_pairs(spark, root, ("val", "test"))
     group = [*KEY, "model", "split"]
-    scores = metrics.forecast_metrics(pairs, group)
     out_dir = out_dir or run_folder(spark, "baseline_results")
+    _scored_pairs(spark, root, ("val", "test")).write.mode("errorifexists").parquet(
+        f"{out_dir}/pairs")
+    pairs = spark.read.parquet(f"{out_dir}/pairs")
+    scores = metrics.forecast_metrics(pairs, group)
     scores.write.mode("errorifexists").parquet(f"{out_dir}/metrics")
     metrics.coverage_curve(pairs, group).write.mode("errorifexists").parquet(
         f"{out_dir}/coverage_curve")

@@ -298,8 +298,9 @@ s AS (SELECT universe_id,
         avg((regime = 'normal')::INT) AS p_normal, avg((regime = 'rally')::INT) AS p_rally
       FROM r WHERE split = 'train' AND regime IS NOT NULL GROUP BY universe_id)
 SELECT r.universe_id, r.bar_date, r.split,
-  ['crash', 'correction', 'normal', 'rally'][list_position([p_crash, p_correction, p_normal, p_rally],
-     greatest(p_crash, p_correction, p_normal, p_rally))] AS predicted,
-  p_crash, p_correction, p_normal, p_rally
-FROM r JOIN s USING (universe_id) WHERE r.split IN ('val', 'test')
+  coalesce(['crash', 'correction', 'normal', 'rally'][list_position([p_crash, p_correction, p_normal, p_rally],
+     greatest(p_crash, p_correction, p_normal, p_rally))], 'crash') AS predicted,
+  coalesce(p_crash, 0) AS p_crash, coalesce(p_correction, 0) AS p_correction,
+  coalesce(p_normal, 0) AS p_normal, coalesce(p_rally, 0) AS p_rally
+FROM r LEFT JOIN s USING (universe_id) WHERE r.split IN ('val', 'test')
 """

@@ -173,19 +173,18 @@ def missing_indicators(spark: SparkSession, root: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered feature pair.
 
-    Each row emits its 64 (a, b) cells inside the map stage; the covariance
-    aggregates combine map-side, so the shuffle carries one partial row per
-    (universe, a, b) and task.
+    One aggregation gives the distinct pairs of each universe side by side;
+    its single row then turns into one row per ordered pair.
     """
-    rows = regime_table(spark, root)
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"),
-                 F.col(b).alias("y"))
-        for a in FEATURES for b in FEATURES]))
-    long = rows.select(*KEY, cells.alias("c")).select(*KEY, "c.a", "c.b", "c.x", "c.y")
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    return long.groupBy(*KEY, "a", "b").agg(
-        F.count_if(both).alias("n"), safe_corr(F.col("x"), F.col("y")).alias("corr"))
+    pairs = [(a, b) for i, a in enumerate(FEATURES) for b in FEATURES[i:]]
+    wide = regime_table(spark, root).groupBy(*KEY).agg(*[
+        F.struct(F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias("n"),
+                 safe_corr(F.col(a), F.col(b)).alias("corr")).alias(f"{a}|{b}")
+        for a, b in pairs])
+    cells = [F.struct(F.lit(x).alias("a"), F.lit(y).alias("b"), F.col(f"{a}|{b}").alias("c"))
+             for a, b in pairs for x, y in {(a, b), (b, a)}]
+    return (wide.select(*KEY, F.explode(F.array(*cells)).alias("cell"))
+            .select(*KEY, "cell.a", "cell.b", "cell.c.n", "cell.c.corr"))
 
 
 # ---------------------------------------------------------------- SQL checks

@@ -85,7 +85,7 @@ def horizon_comparison(spark: SparkSession, root: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Models ranked by pooled skill, Spearman IC, Sharpe and Pearson IC (horizon 1)."""
     pairs = _horizon_one(spark, root)
-    scored = metrics.forecast_metrics(pairs, ["model"])
+    scored = metrics.forecast_metrics(pairs, ["model"], pooled=True)
     r = pnl.position(F.col("y_pred"), 0.0) * F.col("y_true")
     sharpe = pairs.groupBy("model").agg(pnl.sharpe(r).alias("sharpe"))
     board = scored.select("model", "skill", "ic_spearman", "ic_pearson").join(sharpe, "model")

@@ -101,8 +101,9 @@ def validate_winners(winners: DataFrame, trading_days: DataFrame) -> DataFrame:
 
 
 def unknown_symbol_rows(matched: DataFrame) -> DataFrame:
-    """Deliveries naming no instrument, in the judged layout."""
-    return (matched.filter(F.col("ticker").isNull())
+    """Counted deliveries naming no instrument, each once, in the judged layout."""
+    return (matched.filter(F.col("ticker").isNull() & F.col("status").isin(*COUNTED_STATUSES))
+            .dropDuplicates(["bar_id"])
             .select("ticker", "bar_date", *WINNER_FIELDS,
                     F.lit(REASON_UNKNOWN_SYMBOL).alias("reason")))
 

@@ -75,8 +75,7 @@ def quarantine(spark: SparkSession, table_dir: str, trading_days: DataFrame) ->
     rejected = _folded(spark, table_dir, trading_days).filter(F.col("reason").isNotNull())
     unknown_dir = os.path.join(table_dir, UNKNOWN)
     try:
-        unknown = log.read_log(spark, unknown_dir).drop(log.BATCH_COLUMN).dropDuplicates(
-            ["bar_id", "delivered_at", "symbol", "bar_date"])
+        unknown = log.read_log(spark, unknown_dir).drop(log.BATCH_COLUMN).dropDuplicates(["bar_id"])
     except AnalysisException:  # no unknown symbol arrived yet
         return rejected
     return rejected.unionByName(unknown.select(*rejected.columns))
