@@ -286,3 +286,23 @@ def test_resampling_ignores_row_order():
         a = fn(pdf, ["a", "b"], "regime", ["universe_id"], 42)
         b = fn(shuffled, ["a", "b"], "regime", ["universe_id"], 42)
         assert a.reset_index(drop=True).equals(b.reset_index(drop=True))
+
+
+def test_baselines_keep_universes_without_labelled_train_rows(spark):
+    rows = spark.createDataFrame(
+        [(1, day, split, regime) for day, split, regime in
+         ((1, "train", "rally"), (2, "train", "rally"), (3, "train", "crash"), (4, "val", "normal"))]
+        + [(2, 1, "train", None), (2, 2, "val", "normal"), (2, 3, "test", None)],
+        "universe_id int, bar_date int, split string, regime string")
+    found = {(r.universe_id, r.bar_date): r for r in
+             classify.classify_majority(rows, ["universe_id"], "bar_date").collect()}
+    assert set(found) == {(1, 4), (2, 2), (2, 3)}
+    assert found[1, 4].predicted == "rally" and found[2, 2].predicted == "crash"
+    assert [found[2, 3][c] for c in classify.PROB_COLUMNS] == [0.0] * 4
+    drawn = classify.classify_stratified(rows, ["universe_id"], "bar_date").collect()
+    assert {(r.universe_id, r.bar_date) for r in drawn} == set(found)
+    many = rows.limit(0).unionByName(spark.range(2000).selectExpr(
+        "7 as universe_id", "cast(id as int) bar_date", "'val' as split", "'normal' as regime"))
+    shares = classify.classify_stratified(many, ["universe_id"], "bar_date").groupBy(
+        "predicted").count().collect()
+    assert len(shares) == 4 and all(400 < r["count"] < 600 for r in shares)

@@ -1,5 +1,6 @@
 """Model selection: grids rank every configuration, bundles reload identically."""
 
+import inspect
 import json
 
 from pyspark.sql import functions as F
@@ -22,6 +23,35 @@ def test_bundle_reload_scores_identically(spark, odd):
     assert out.filter(~F.col("identical") | F.col("identical").isNull()).count() == 0
 
 
+def test_reloaded_forest_scores_identically(spark, odd):
+    forest = {"num_trees": 5, "max_depth": 4, "min_instances": 1, "subset": "sqrt"}
+    out = sel.winner_bundle_roundtrip(spark, odd, {
+        "imputer": "mean", "strategy": "class_weights", "family": "forest",
+        "params": json.dumps(forest)})
+    assert out.select("family").distinct().collect() == [("forest",)]
+    assert out.filter(~F.col("identical") | F.col("identical").isNull()).count() == 0
+
+
+def test_final_evaluation_writes_all_tables(spark, odd, tmp_path):
+    choice = {"imputer": "mean", "strategy": "none", "family": "logistic", "params": "{}"}
+    report = sel.final_evaluation(spark, odd, choice, str(tmp_path / "out"))
+    tables = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name in
+              ("report", "per_class", "confusion", "reliability", "importance")}
+    assert all(table.count() for table in tables.values())
+    assert report.count() == tables["report"].count()
+    assert {row.feature for row in tables["importance"].collect()} == set(sel.FEATURES)
+
+
+def test_searches_draw_the_full_number_of_trials():
+    trials = sel.draw_trials()
+    assert [t["family"] for t in trials].count("forest") == 50
+    assert [t["family"] for t in trials].count("boosted") == 200
+    assert all(200 <= t["rounds"] <= 800 for t in trials if t["family"] == "boosted")
+    for job, name in ((sel.random_search_trials, "n_boosted"), (sel.select_classifier, "n_boosted"),
+                      (sel.cost_sensitive_search, "n_trials")):
+        assert inspect.signature(job).parameters[name].default == 200
+
+
 def test_trial_draws_are_seeded_and_inside_the_spaces():
     a, b = sel.draw_trials(5, 5, seed=3), sel.draw_trials(5, 5, seed=3)
     assert a == b
@@ -35,7 +65,7 @@ def test_trial_draws_are_seeded_and_inside_the_spaces():
 
 
 def test_cost_sensitive_score_rule(spark, odd):
-    out = sel.cost_sensitive_search(spark, odd, n_trials=2).toPandas()
+    out = sel.cost_sensitive_search(spark, odd, n_trials=2, rounds=(2, 4)).toPandas()
     assert set(out["mode"]) <= {"cost", "binary"}
     for r in out.itertuples():
         want = r.recall if r.precision >= sel.PRECISION_FLOOR else 0.0

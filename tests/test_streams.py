@@ -16,7 +16,7 @@ from tests.oracle import assert_same
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_bar_stream_matches_curation(spark, odd):
@@ -94,3 +94,34 @@ def test_replayed_batches_change_nothing(spark, odd):
         _rows(bar_source.curated_bars(spark, odd))
     assert _rows(forecast_stream.current_forecasts(spark, fc_dir)) == \
         _rows(stored_forecasts.merge_forecast_runs(spark, odd))
+
+
+def test_batch_and_stream_quarantine_the_same_rows_across_compactions(spark, odd):
+    feed = tables.read_bar_feed(spark, odd)
+    # Made-up deliveries of an unknown symbol: each sent twice, half of them provisional.
+    strange = feed.where("status = 'final'").limit(20).withColumns({
+        "symbol": F.lit("NOSUCH"), "bar_id": F.col("bar_id") + 10 ** 9,
+        "status": F.expr("if(bar_id % 2 = 0, 'final', 'provisional')")})
+    strange = spark.createDataFrame(strange.collect(), feed.schema)
+    feed = feed.unionByName(strange).unionByName(strange)
+    instruments, days = tables.read_instruments(spark, odd), tables.read_trading_days(spark, odd)
+    scratch = tempfile.mkdtemp(prefix="bar-compaction-")
+    landing, table_dir = os.path.join(scratch, "landing"), os.path.join(scratch, "table")
+    columns = ["bar_id", "bar_date", "ticker", "delivered_at", "reason"]
+    for turn in range(3):
+        feed.where(F.pmod(F.xxhash64("bar_id"), F.lit(3)) == turn).repartition(2).write.mode(
+            "append").parquet(landing)
+        stream = log.read_landing(spark, landing, schemas.BAR_FEED, max_files_per_trigger=1)
+        bar_stream.start_bar_upsert(stream, instruments, table_dir,
+                                    available_now=True).awaitTermination()
+        before = [_rows(read(spark, table_dir, days).select(*cut)) for read, cut in
+                  ((bar_stream.current_bars, ["*"]), (bar_stream.quarantine, columns))]
+        assert bar_stream.compact_bar_table(spark, table_dir).number == turn + 1
+        assert bar_stream.compact_bar_table(spark, table_dir).number == turn + 1
+        after = [_rows(read(spark, table_dir, days).select(*cut)) for read, cut in
+                 ((bar_stream.current_bars, ["*"]), (bar_stream.quarantine, columns))]
+        assert after == before
+    judged = bar_source.judge_deliveries(feed, instruments, days)
+    assert after[0] == _rows(bar_source.accepted_bars(judged))
+    assert after[1] == _rows(judged.where("reason is not null").select(*columns))
+    assert sum(row[2] is None for row in after[1]) == strange.where("status = 'final'").count()

@@ -135,10 +135,13 @@ def _tree_input(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return train, held_out
 
 
-def classify_forest(spark: SparkSession, root: str, num_trees: int = 50, max_depth: int = 8,
+def classify_forest(spark: SparkSession, root: str, num_trees: int = 400, max_depth: int = 30,
                     min_instances: int = 1, subset: str = "sqrt",
                     weights: str = "balanced", seed: int = 42) -> DataFrame:
-    """Weighted random forest over the panel's train rows; val and test probabilities."""
+    """Weighted random forest over the panel's train rows; val and test probabilities.
+
+    Trees grow to MLlib's greatest depth unless told otherwise.
+    """
     train, held_out = _tree_input(spark, root)
     model = trees.fit_forest(train, FEATURES, weight_col=_weight_column(weights),
                              num_trees=num_trees, max_depth=max_depth,
@@ -146,7 +149,7 @@ def classify_forest(spark: SparkSession, root: str, num_trees: int = 50, max_dep
     return trees.forest_probabilities(model, held_out, FEATURES, [*KEY, "bar_date", "split"])
 
 
-def classify_boosted(spark: SparkSession, root: str, rounds: int = 20, max_depth: int = 4,
+def classify_boosted(spark: SparkSession, root: str, rounds: int = 400, max_depth: int = 6,
                      step: float = 0.1, subsample: float = 0.9, colsample: float = 0.9,
                      weights: str = "none", seed: int = 42) -> DataFrame:
     """One-versus-rest boosted trees over the panel; normalised class probabilities.
@@ -161,8 +164,8 @@ def classify_boosted(spark: SparkSession, root: str, rounds: int = 20, max_depth
     return trees.boosted_probabilities(models, held_out, FEATURES, [*KEY, "bar_date", "split"])
 
 
-def binary_crash_detector(spark: SparkSession, root: str, rounds: int = 20,
-                          max_depth: int = 4, step: float = 0.1, subsample: float = 0.9,
+def binary_crash_detector(spark: SparkSession, root: str, rounds: int = 400,
+                          max_depth: int = 6, step: float = 0.1, subsample: float = 0.9,
                           seed: int = 42) -> DataFrame:
     """Crash-versus-rest boosted trees weighted by the negative / positive ratio.
 
@@ -181,7 +184,8 @@ def shap_importance(spark: SparkSession, root: str, num_trees: int = 50, max_dep
                     seed: int = 42) -> DataFrame:
     """Mean absolute Tree SHAP per universe, feature and class on test rows.
 
-    The forest is the weighted random forest of :func:`classify_forest`;
+    The forest is a smaller one than that of :func:`classify_forest`: exact
+    attributions visit every leaf of every tree, which deep trees forbid.
     ``mean_over_classes`` averages a feature's importance over the classes.
     """
     from pyspark.sql import Window

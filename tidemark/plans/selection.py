@@ -19,6 +19,8 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,13 +38,16 @@ REBALANCERS = ("none", "class_weights", "undersample", "smote", "adasyn", "smote
                "shifts")
 PRECISION_FLOOR = 0.10
 
-# Random-search spaces. Forest: the published grid. Boosted: learning rate,
-# depth, row and feature sampling as published; rounds are fewer, because
-# MLlib runs Spark jobs for every boosting round of every class.
+# Random-search spaces and the number of draws from each. MLlib runs Spark jobs
+# for every boosting round of every class, so the full boosted search takes a
+# cluster many hours; callers with less time pass fewer draws.
 FOREST_SPACE = {"num_trees": [200, 400, 800], "max_depth": [30, 6, 10, 20],
                 "min_instances": [1, 2, 5, 10], "subset": ["sqrt", "log2", "0.5"]}
-BOOSTED_SPACE = {"step": (0.01, 0.30), "max_depth": (3, 10), "rounds": (10, 40),
+BOOSTED_SPACE = {"step": (0.01, 0.30), "max_depth": (3, 10), "rounds": (200, 800),
                  "subsample": (0.6, 1.0), "colsample": (0.6, 1.0)}
+FOREST_DRAWS = 50
+BOOSTED_DRAWS = 200
+COST_SENSITIVE_DRAWS = 200
 
 
 def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -215,6 +220,11 @@ def _prepared(spark: SparkSession, root: str, imputer: str,
     return train, held_out, weight
 
 
+def _fitted_truth(train: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Actual classes of the universes with train rows, where every family has a fit."""
+    return held_out.select(*ROW, "regime").join(train.select(*KEY).distinct(), KEY, "left_semi")
+
+
 def logistic_grid_search(spark: SparkSession, root: str, imputer: str = "mean",
                          strategy: str = "class_weights", prepared=None) -> DataFrame:
     """Val macro-F1 of every (C, penalty) per universe; rank 1 is kept."""
@@ -227,14 +237,15 @@ def logistic_grid_search(spark: SparkSession, root: str, imputer: str = "mean",
     scaled = impute.standardize_from_train(rows, keys, FEATURES)
     preds = classify.logistic_grid_predictions(scaled, keys, "bar_date", FEATURES,
                                                weight_col="w")
-    truth = held_out.select(*ROW, "regime")
+    truth = _fitted_truth(train, held_out)
     scores = _val_macro_f1(preds, truth, [*KEY, "c", "penalty"])
     rank = F.row_number().over(Window.partitionBy(*KEY).orderBy(
         F.col("val_macro_f1").desc_nulls_last(), "c", F.col("penalty").desc()))
     return scores.withColumn("rank", rank).select(*KEY, "c", "penalty", "val_macro_f1", "rank")
 
 
-def draw_trials(n_forest: int, n_boosted: int, seed: int = 42) -> list[dict]:
+def draw_trials(n_forest: int = FOREST_DRAWS, n_boosted: int = BOOSTED_DRAWS,
+                seed: int = 42) -> list[dict]:
     """Seeded draws, with replacement, from the forest and boosted spaces."""
     rng = np.random.default_rng(seed)
     out = []
@@ -254,19 +265,24 @@ def draw_trials(n_forest: int, n_boosted: int, seed: int = 42) -> list[dict]:
     return out
 
 
-def _tree_predictions(trial: dict, train: DataFrame, held_out: DataFrame,
-                      weight: str | None, seed: int = 42) -> DataFrame:
-    keep = [*KEY, "bar_date", "split"]
+def _tree_models(trial: dict, train: DataFrame, weight: str | None,
+                 seed: int = 42) -> dict[str, Model]:
+    """The fitted models of a trial by name: one forest, or one boosted model per class."""
     if trial["family"] == "forest":
-        model = trees.fit_forest(train, FEATURES, weight_col=weight,
-                                 num_trees=trial["num_trees"], max_depth=trial["max_depth"],
-                                 min_instances=trial["min_instances"], subset=trial["subset"],
-                                 seed=seed)
-        return trees.forest_probabilities(model, held_out, FEATURES, keep)
-    models = trees.fit_boosted(train, FEATURES, weight_col=weight, max_iter=trial["rounds"],
-                               max_depth=trial["max_depth"], step=trial["step"],
-                               subsample=trial["subsample"],
-                               subset=f"{trial['colsample']:.4f}", seed=seed)
+        return {"forest": trees.fit_forest(
+            train, FEATURES, weight_col=weight, num_trees=trial["num_trees"],
+            max_depth=trial["max_depth"], min_instances=trial["min_instances"],
+            subset=trial["subset"], seed=seed)}
+    return trees.fit_boosted(train, FEATURES, weight_col=weight, max_iter=trial["rounds"],
+                             max_depth=trial["max_depth"], step=trial["step"],
+                             subsample=trial["subsample"],
+                             subset=f"{trial['colsample']:.4f}", seed=seed)
+
+
+def _tree_scores(models: dict[str, Model], held_out: DataFrame) -> DataFrame:
+    keep = [*KEY, "bar_date", "split"]
+    if "forest" in models:
+        return trees.forest_probabilities(models["forest"], held_out, FEATURES, keep)
     return trees.boosted_probabilities(models, held_out, FEATURES, keep)
 
 
@@ -275,8 +291,8 @@ def _params(trial: dict) -> str:
                       sort_keys=True)
 
 
-def random_search_trials(spark: SparkSession, root: str, n_forest: int = 2,
-                         n_boosted: int = 1, seed: int = 42, imputer: str = "mean",
+def random_search_trials(spark: SparkSession, root: str, n_forest: int = FOREST_DRAWS,
+                         n_boosted: int = BOOSTED_DRAWS, seed: int = 42, imputer: str = "mean",
                          strategy: str = "class_weights", parallelism: int = 2,
                          prepared=None) -> DataFrame:
     """One row per drawn configuration: family, params and panel val macro-F1.
@@ -290,11 +306,11 @@ def random_search_trials(spark: SparkSession, root: str, n_forest: int = 2,
         train = _checkpointed(spark, train)
     else:
         train, held_out, weight = prepared
-    truth = held_out.select(*ROW, "regime")
+    truth = _fitted_truth(train, held_out)
     trials = draw_trials(n_forest, n_boosted, seed)
 
     def score(trial: dict) -> DataFrame:
-        preds = _tree_predictions(trial, train, held_out, weight, seed)
+        preds = _tree_scores(_tree_models(trial, train, weight, seed), held_out)
         per_universe = _checkpointed(spark, _val_macro_f1(preds, truth, KEY))
         return per_universe.agg(F.avg("val_macro_f1").alias("val_macro_f1")).select(
             F.lit(trial["family"]).alias("family"), F.lit(trial["trial"]).alias("trial"),
@@ -338,14 +354,15 @@ def _family_scores(spark: SparkSession, root: str, imputer: str, strategy: str,
 
 
 def select_classifier(spark: SparkSession, root: str, imputer: str | None = None,
-                      strategy: str | None = None, n_forest: int = 2, n_boosted: int = 1,
-                      seed: int = 42) -> DataFrame:
+                      strategy: str | None = None, n_forest: int = FOREST_DRAWS,
+                      n_boosted: int = BOOSTED_DRAWS, seed: int = 42) -> DataFrame:
     """Tune logistic (grid), forest and boosted (random search); keep the best family.
 
     Data are prepared with the winning imputer and rebalancer (computed
-    unless given). A class-shift winner fits untouched data; its shifts
-    apply to predictions. One row per family with ``chosen`` marking the
-    winner; the model is not refitted on validation rows.
+    unless given); a class-shift winner means untouched data. Families are
+    compared on the universes with labelled train rows. One row per family
+    with ``chosen`` marking the winner; the model is not refitted on
+    validation rows.
     """
     if imputer is None or strategy is None:
         imp, reb = choose_methods(spark, root)
@@ -358,6 +375,28 @@ def select_classifier(spark: SparkSession, root: str, imputer: str | None = None
                     "family", "params", "val_macro_f1", (F.col("_r") == 1).alias("chosen")))
 
 
+DEFAULT_FOREST = {"num_trees": 400, "max_depth": 30, "min_instances": 1, "subset": "sqrt"}
+
+
+def default_choice(spark: SparkSession, root: str, imputer: str = "mean",
+                   strategy: str = "class_weights") -> dict:
+    """The better of two models that need no long search, by mean validation macro-F1.
+
+    The best logistic model of the grid competes with the default forest, in
+    the form of a chosen row of :func:`select_classifier`.
+    """
+    train, held_out, weight = _prepared(spark, root, imputer, strategy)
+    train = _checkpointed(spark, train)
+    grid = logistic_grid_search(spark, root, prepared=(train, held_out, weight))
+    choices = [{"imputer": imputer, "strategy": strategy, "family": family, "params": params}
+               for family, params in (("logistic", "{}"), ("forest", json.dumps(DEFAULT_FOREST)))]
+    forest = _tree_scores(_tree_models(_trial(choices[1]), train, weight), held_out)
+    scores = [table.agg(F.avg("val_macro_f1")).first()[0] or 0.0 for table in (
+        grid.filter(F.col("rank") == 1),
+        _val_macro_f1(forest, _fitted_truth(train, held_out), KEY))]
+    return choices[int(scores[1] > scores[0])]
+
+
 def _chosen_predictions(spark: SparkSession, root: str, choice, seed: int = 42,
                         prepared=None, best: DataFrame | None = None) -> DataFrame:
     """Val and test predictions of the chosen family, refitted on train rows."""
@@ -377,27 +416,48 @@ def _chosen_predictions(spark: SparkSession, root: str, choice, seed: int = 42,
         preds = classify.logistic_grid_predictions(scaled, KEY, "bar_date", FEATURES,
                                                    weight_col="w")
         return preds.join(best, [*KEY, "c", "penalty"]).drop("c", "penalty")
-    trial = {"family": choice["family"], **json.loads(choice["params"])}
-    return _tree_predictions(trial, train, held_out, weight, seed)
+    return _tree_scores(_tree_models(_trial(choice), train, weight, seed), held_out)
 
 
-def final_evaluation(spark: SparkSession, root: str, imputer: str | None = None,
-                     strategy: str | None = None, seed: int = 42) -> DataFrame:
-    """Test-split report of the chosen classifier per universe.
+def _trial(choice: dict) -> dict:
+    return {"family": choice["family"], **json.loads(choice["params"])}
 
-    Macro-F1, balanced accuracy, MCC, G-mean, accuracy and per-class
-    recall, from the dense confusion counts; the per-class table,
-    confusion and reliability of the same predictions are
-    :func:`evaluation_tables`.
-    """
-    return evaluation_tables(spark, root, imputer, strategy, seed)["report"]
 
+def final_evaluation(spark: SparkSession, root: str, choice: dict | None = None,
+                     out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Test-split report of the chosen classifier per universe.
 
-def evaluation_tables(spark: SparkSession, root: str, imputer: str | None = None,
-                      strategy: str | None = None, seed: int = 42) -> dict[str, DataFrame]:
-    choice = select_classifier(spark, root, imputer, strategy, seed=seed) \
-        .filter("chosen").first().asDict()
-    preds = _checkpointed(spark, _chosen_predictions(spark, root, choice, seed))
+    Macro-F1, balanced accuracy, MCC, G-mean, accuracy and per-class recall.
+    The report, the per-class table, confusion counts, reliability and
+    feature importance are all written under ``out_dir``. ``choice`` is the
+    chosen row of :func:`select_classifier`, or that of
+    :func:`default_choice` if it is not given.
+    """
+    choice = choice or default_choice(spark, root)
+    out_dir = out_dir or run_folder(spark, "final_evaluation")
+    for name, table in evaluation_tables(spark, root, choice, seed).items():
+        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/report")
+
+
+def _importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance per feature of a saved model: coefficient size, or the trees' impurity gain."""
+    methods = _methods(spark, folder)
+    if methods["family"] == "logistic":
+        coefs = spark.read.parquet(f"{folder}/coefficients").filter(F.col("feature").isin(FEATURES))
+        return coefs.groupBy("feature").agg(F.avg(F.abs("coef")).alias("importance"))
+    models = _load_models(folder, methods)
+    gains = np.mean([model.featureImportances.toArray() for model in models.values()], axis=0)
+    return spark.createDataFrame([(name, float(gain)) for name, gain in zip(FEATURES, gains)],
+                                 "feature string, importance double")
+
+
+def evaluation_tables(spark: SparkSession, root: str, choice: dict,
+                      seed: int = 42) -> dict[str, DataFrame]:
+    """The five tables of :func:`final_evaluation`, from one fit of the chosen model."""
+    folder = run_folder(spark, "evaluated_model")
+    save_bundle(spark, root, folder, choice, seed=seed)
+    preds = _checkpointed(spark, score_bundle(spark, folder))
     test = (preds.filter(F.col("split") == "test").join(_truth(spark, root), ROW)
             .filter(F.col("regime").isNotNull()).withColumnRenamed("regime", "actual"))
     confusion = metrics.confusion_counts(test, KEY)
@@ -410,14 +470,16 @@ def evaluation_tables(spark: SparkSession, root: str, imputer: str | None = None
         "confusion": confusion.select(label, "*"),
         "reliability": detection.reliability_table(crash_rows, KEY, "crash_score",
                                                    "is_crash").select(label, "*"),
+        "importance": _importance(spark, folder).select(label, "*"),
     }
 
 
 # --------------------------------------------------------- cost-sensitive
 
 
-def cost_sensitive_search(spark: SparkSession, root: str, n_trials: int = 2,
-                          imputer: str = "mean", seed: int = 42) -> DataFrame:
+def cost_sensitive_search(spark: SparkSession, root: str, n_trials: int = COST_SENSITIVE_DRAWS,
+                          imputer: str = "mean", seed: int = 42,
+                          rounds: tuple[int, int] = BOOSTED_SPACE["rounds"]) -> DataFrame:
     """Boosted crash detectors retuned with fixed class costs or crash weights.
 
     Trials alternate between a four-class model weighted by the fixed costs
@@ -436,9 +498,9 @@ def cost_sensitive_search(spark: SparkSession, root: str, n_trials: int = 2,
         mode = "cost" if t % 2 == 0 else "binary"
         lo, hi = BOOSTED_SPACE["step"]
         p = {"step": float(np.exp(rng.uniform(np.log(lo), np.log(hi)))),
-             "max_depth": int(rng.integers(3, 7)),
-             "rounds": int(rng.integers(BOOSTED_SPACE["rounds"][0],
-                                        BOOSTED_SPACE["rounds"][1] + 1)),
+             "max_depth": int(rng.integers(BOOSTED_SPACE["max_depth"][0],
+                                           BOOSTED_SPACE["max_depth"][1] + 1)),
+             "rounds": int(rng.integers(rounds[0], rounds[1] + 1)),
              "subsample": float(rng.uniform(*BOOSTED_SPACE["subsample"]))}
         if mode == "cost":
             models = trees.fit_boosted(train, FEATURES, weight_col="cost", max_iter=p["rounds"],
@@ -456,8 +518,7 @@ def cost_sensitive_search(spark: SparkSession, root: str, n_trials: int = 2,
                .filter(F.col("regime").isNotNull())
                .select(F.lit(t).alias("trial"), "crash_score",
                        (F.col("regime") == "crash").cast("int").alias("is_crash")))
-        op = detection.operating_point(detection.pr_curve(val, ["trial"], "crash_score",
-                                                          "is_crash"), ["trial"],
+        op = detection.operating_point(detection.pooled_pr_curve(val, ["trial"]), ["trial"],
                                        PRECISION_FLOOR)
         parts.append(_checkpointed(spark, op.select(
             "trial", F.lit(mode).alias("mode"), F.lit(json.dumps(p, sort_keys=True))
@@ -473,17 +534,27 @@ def cost_sensitive_search(spark: SparkSession, root: str, n_trials: int = 2,
 # ------------------------------------------------------------------- bundle
 
 
-def save_bundle(spark: SparkSession, root: str, folder: str, imputer: str = "mean",
-                strategy: str = "class_weights", prepared=None,
-                best: DataFrame | None = None) -> dict:
-    """Save a winning per-universe logistic model with its methods and held-out data.
+def save_bundle(spark: SparkSession, root: str, folder: str, choice: dict, prepared=None,
+                best: DataFrame | None = None, seed: int = 42) -> dict:
+    """Fit the chosen model and save it with its methods and held-out data.
 
-    The bundle holds ``coefficients`` (per universe, class and feature, the
-    intercept as feature ``intercept``), the train ``scaling`` statistics,
-    ``held_out`` (prepared val and test rows) and ``methods.json``.
+    The bundle holds ``methods`` (the choice, as JSON text), ``held_out``
+    (prepared val and test rows) and the model: for a logistic winner its
+    ``coefficients`` (per universe, class and feature, the intercept as
+    feature ``intercept``) and train ``scaling`` statistics, for a tree
+    winner one MLlib model folder per name in ``methods``.
     """
+    imputer, strategy = choice["imputer"], choice["strategy"]
     prepared = prepared or _prepared(spark, root, imputer, strategy)
     train, held_out, weight = prepared
+    methods = {"imputer": imputer, "strategy": strategy, "family": choice["family"],
+               "params": choice["params"], "features": FEATURES, "classes": list(REGIME_CLASSES)}
+    held_out.write.parquet(os.path.join(folder, "held_out"))
+    if choice["family"] != "logistic":
+        models = _tree_models(_trial(choice), train, weight, seed)
+        for name, model in models.items():
+            model.write().save(os.path.join(folder, f"model_{name}"))
+        return _write_methods(spark, folder, methods | {"models": list(models)})
     if best is None:
         grid = logistic_grid_search(spark, root, imputer, strategy, prepared)
         best = grid.filter(F.col("rank") == 1).select(*KEY, "c", "penalty")
@@ -498,20 +569,32 @@ def save_bundle(spark: SparkSession, root: str, folder: str, imputer: str = "mea
                                                weight_col="w")
     coefs.write.parquet(os.path.join(folder, "coefficients"))
     stats.write.parquet(os.path.join(folder, "scaling"))
-    held_out.write.parquet(os.path.join(folder, "held_out"))
-    methods = {"imputer": imputer, "strategy": strategy, "family": "logistic",
-               "features": FEATURES, "classes": list(REGIME_CLASSES)}
-    with open(os.path.join(folder, "methods.json"), "w") as fh:
-        json.dump(methods, fh)
+    return _write_methods(spark, folder, methods)
+
+
+def _write_methods(spark: SparkSession, folder: str, methods: dict) -> dict:
+    spark.createDataFrame([(json.dumps(methods),)], "value string").coalesce(1).write.text(
+        os.path.join(folder, "methods"))
     return methods
 
 
+def _methods(spark: SparkSession, folder: str) -> dict:
+    return json.loads(spark.read.text(os.path.join(folder, "methods")).first()["value"])
+
+
+def _load_models(folder: str, methods: dict) -> dict[str, Model]:
+    kind = (RandomForestClassificationModel if methods["family"] == "forest"
+            else GBTClassificationModel)
+    return {name: kind.load(os.path.join(folder, f"model_{name}")) for name in methods["models"]}
+
+
 def score_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Reload a bundle and score its held-out rows; nothing is refitted."""
-    with open(os.path.join(folder, "methods.json")) as fh:
-        methods = json.load(fh)
+    methods = _methods(spark, folder)
     feats = methods["features"]
     held_out = spark.read.parquet(os.path.join(folder, "held_out"))
+    if methods["family"] != "logistic":
+        return _tree_scores(_load_models(folder, methods), held_out)
     stats = spark.read.parquet(os.path.join(folder, "scaling"))
     coefs = spark.read.parquet(os.path.join(folder, "coefficients"))
     scaled = classify.scale_with(held_out, stats, KEY, feats)
@@ -519,23 +602,26 @@ def score_bundle(spark: SparkSession, folder: str) -> DataFrame:
                                             [*KEY, "bar_date", "split"])
 
 
-def winner_bundle_roundtrip(spark: SparkSession, root: str, imputer: str = "mean",
-                            strategy: str = "class_weights") -> DataFrame:
+def winner_bundle_roundtrip(spark: SparkSession, root: str,
+                            choice: dict | None = None) -> DataFrame:
     """Save the winning model bundle, reload it, and score held-out rows both ways.
 
-    One row per val and test day with the in-session and reloaded
-    predictions and the largest probability difference; ``identical`` is
-    true when the reloaded bundle reproduces the scores.
+    ``choice`` is the chosen row of :func:`select_classifier`, or that of
+    :func:`default_choice` if it is not given. One row per val and test day
+    with the in-session and reloaded predictions and the largest probability
+    difference; ``identical`` is true when the reloaded bundle reproduces the
+    scores.
     """
+    choice = choice or default_choice(spark, root)
     folder = run_folder(spark, "winner_bundle")
-    train, held_out, weight = _prepared(spark, root, imputer, strategy)
+    train, held_out, weight = _prepared(spark, root, choice["imputer"], choice["strategy"])
     prepared = (_checkpointed(spark, train), held_out, weight)
-    grid = _checkpointed(spark, logistic_grid_search(spark, root, imputer, strategy, prepared))
-    best = grid.filter(F.col("rank") == 1).select(*KEY, "c", "penalty")
-    save_bundle(spark, root, folder, imputer, strategy, prepared, best)
-    live = _chosen_predictions(spark, root, {"imputer": imputer, "strategy": strategy,
-                                             "family": "logistic", "params": "{}"},
-                               prepared=prepared, best=best)
+    best = None
+    if choice["family"] == "logistic":
+        best = _checkpointed(spark, logistic_grid_search(spark, root, prepared=prepared).filter(
+            F.col("rank") == 1).select(*KEY, "c", "penalty"))
+    save_bundle(spark, root, folder, choice, prepared, best)
+    live = _chosen_predictions(spark, root, choice, prepared=prepared, best=best)
     again = score_bundle(spark, folder)
     probs = classify.PROB_COLUMNS
     a = live.select(*KEY, "bar_date", "split", "predicted", *probs)
@@ -543,7 +629,7 @@ def winner_bundle_roundtrip(spark: SparkSession, root: str, imputer: str = "mean
                                          ["predicted", *probs]])
     diff = F.greatest(*[F.abs(F.col(c) - F.col(f"{c}_reloaded")) for c in probs])
     return (a.join(b, ROW, "left")
-            .select(*KEY, "bar_date", "split", "predicted", "predicted_reloaded",
+            .select(*KEY, "bar_date", F.lit(choice["family"]).alias("family"), "split", "predicted", "predicted_reloaded",
                     diff.alias("max_prob_diff"),
                     ((F.col("predicted") == F.col("predicted_reloaded"))
                      & (diff < 1e-9)).alias("identical")))

@@ -15,13 +15,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources import bars as bar_source
-from tidemark.streaming import log
+from tidemark.streaming import log, snapshots
 
 WINNERS = "winners"
 UNKNOWN = "unknown_symbols"
@@ -29,10 +28,10 @@ CHECKPOINT = "_checkpoint"
 
 
 def _batch_writer(instruments: DataFrame, table_dir: str):
-    winners_dir = os.path.join(table_dir, WINNERS)
-    unknown_dir = os.path.join(table_dir, UNKNOWN)
-
     def write(batch: DataFrame, batch_id: int) -> None:
+        number = snapshots.newest(batch.sparkSession, table_dir).number
+        winners_dir, unknown_dir = (snapshots.log_dir(table_dir, name, number)
+                                    for name in (WINNERS, UNKNOWN))
         matched = bar_source.matched_deliveries(
             batch.filter(F.col("status").isin(*bar_source.COUNTED_STATUSES)), instruments)
         matched = matched.persist()
@@ -61,7 +60,7 @@ def start_bar_upsert(deliveries: DataFrame, instruments: DataFrame, table_dir: s
 
 
 def _folded(spark: SparkSession, table_dir: str, trading_days: DataFrame) -> DataFrame:
-    partial = log.read_log(spark, os.path.join(table_dir, WINNERS))
+    partial = snapshots.read(spark, table_dir, WINNERS)
     return bar_source.validate_winners(bar_source.fold_winners(partial), trading_days)
 
 
@@ -73,9 +72,18 @@ def current_bars(spark: SparkSession, table_dir: str, trading_days: DataFrame) -
 def quarantine(spark: SparkSession, table_dir: str, trading_days: DataFrame) -> DataFrame:
     """Rejected winners and unknown-symbol deliveries, each once, with a reason."""
     rejected = _folded(spark, table_dir, trading_days).filter(F.col("reason").isNotNull())
-    unknown_dir = os.path.join(table_dir, UNKNOWN)
-    try:
-        unknown = log.read_log(spark, unknown_dir).drop(log.BATCH_COLUMN).dropDuplicates(["bar_id"])
-    except AnalysisException:  # no unknown symbol arrived yet
+    unknown = snapshots.read(spark, table_dir, UNKNOWN)
+    if unknown is None:  # no unknown symbol arrived yet
         return rejected
+    unknown = unknown.dropDuplicates(["bar_id"])
     return rejected.unionByName(unknown.select(*rejected.columns))
+
+
+def compact_bar_table(spark: SparkSession, table_dir: str) -> snapshots.Snapshot:
+    """Fold the bar table's logs into a snapshot; the table and quarantine stay the same.
+
+    Winners are kept whether accepted or rejected, so a later delivery is
+    still judged against the one that decided its bar.
+    """
+    return snapshots.compact(spark, table_dir, {
+        WINNERS: bar_source.fold_winners, UNKNOWN: lambda rows: rows.dropDuplicates(["bar_id"])})
