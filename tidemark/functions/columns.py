@@ -74,10 +74,6 @@ def safe_corr(x: Column, y: Column) -> Column:
     return F.when(den > 0, F.try_divide(F.covar_samp(xs, ys), den))
 
 
-def nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
 def sign_hit(y_true: Column, y_pred: Column) -> Column:
     """1 when the signs agree; a zero forecast never hits a nonzero truth."""
     return (F.signum(y_true) == F.signum(y_pred)).cast("double")

@@ -131,19 +131,26 @@ def knn_fill_frame(pdf: pd.DataFrame, features: list[str], order: str, k: int =
         a = x[idx]
         a_ok = ~np.isnan(a)
         a_filled = np.where(a_ok, a, 0.0)
-        shared = a_ok[:, None, :] & donor_ok[None, :, :]
-        sq = np.where(shared, (a_filled[:, None, :] - donor_filled[None, :, :]) ** 2, 0.0)
-        s = shared.sum(axis=2)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            dist = np.where(s > 0, np.sqrt(d / np.maximum(s, 1) * sq.sum(axis=2)), np.inf)
-        for r_pos, r in enumerate(idx):
-            for f in np.nonzero(~a_ok[r_pos])[0]:
-                cand = np.nonzero(donor_ok[:, f] & np.isfinite(dist[r_pos]))[0]
-                if len(cand) == 0:
-                    out[r, f] = train_mean[f]
-                    continue
-                nearest = cand[np.argsort(dist[r_pos, cand], kind="stable")[:k]]
-                out[r, f] = donors[nearest, f].mean()
+        sq, s = np.zeros((len(idx), len(donors))), np.zeros((len(idx), len(donors)))
+        for f in range(d):
+            both = a_ok[:, f, None] & donor_ok[:, f]
+            s += both
+            sq += np.where(both, (a_filled[:, f, None] - donor_filled[:, f]) ** 2, 0.0)
+        dist = np.where(s > 0, np.sqrt(d / np.maximum(s, 1) * sq), np.inf)
+        for f in range(d):
+            gaps = np.nonzero(~a_ok[:, f])[0]
+            usable = np.nonzero(donor_ok[:, f])[0]
+            if not len(gaps) or not len(usable):
+                out[idx[gaps], f] = train_mean[f]
+                continue
+            near = dist[np.ix_(gaps, usable)]
+            last = min(k, len(usable)) - 1
+            furthest = np.partition(near, last, axis=1)[:, last]
+            for gap, row, limit in zip(gaps, near, furthest):
+                # The k nearest with all ties of the k-th, in donor order.
+                cand = np.nonzero((row <= limit) & np.isfinite(row))[0]
+                nearest = usable[cand[np.argsort(row[cand], kind="stable")[:k]]]
+                out[idx[gap], f] = donors[nearest, f].mean() if len(nearest) else train_mean[f]
     res = pdf.copy()
     res[features] = out
     return res
@@ -167,10 +174,6 @@ def missing_flags(df: DataFrame, columns: dict[str, str]) -> DataFrame:
                             for n, c in columns.items() if c in df.columns])
 
 
-def window_by(keys: list[str]) -> Window:
-    return Window.partitionBy(*keys)
-
-
 def bayesian_ridge(x: np.ndarray, y: np.ndarray, max_iter: int = 300, tol: float = 1e-3,
                    hyper: float = 1e-6) -> tuple[np.ndarray, float]:
     """Bayesian ridge regression with evidence maximisation (MacKay, 1992).

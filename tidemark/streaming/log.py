@@ -26,14 +26,12 @@ BATCH_COLUMN = "batch_id"
 
 
 def landing_path(path: str) -> str:
-    """Path for the file stream source: a folder as is, a single file as a glob.
+    """A glob that matches exactly ``path``.
 
-    The file source lists a folder (new files are new deliveries); a single
-    Parquet file is turned into a glob that matches exactly that file.
+    The file source takes a folder, whose new files are new deliveries, or a
+    glob; as a glob, a single Parquet file works too, in any file system.
     """
-    if os.path.isdir(path):
-        return path
-    head, tail = os.path.split(path)
+    head, tail = os.path.split(path.rstrip("/"))
     return os.path.join(head, glob.escape(tail[:-1]) + f"[{tail[-1]}]")
 
 
