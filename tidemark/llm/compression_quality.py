@@ -27,7 +27,7 @@ from tidemark.llm.arrays import Texts, blocks
 from tidemark.llm.logistic import apply_curve, fit_curve
 from tidemark.llm.tables import fold, labelled_sample, read
 
-PIECE_BYTES = 2048
+PIECE_BYTES = 512
 DICTIONARY_BYTES = 64 << 10
 RESULT = "doc_id long, held_out boolean, score double, predicted int"
 
