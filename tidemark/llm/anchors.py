@@ -197,6 +197,8 @@ def compared(runs: DataFrame, payload: type,
              compare: Callable[..., pa.RecordBatch]) -> DataFrame:
     """Spans to remove, one row per document with any: owner, tag and its spans.
 
+    A span is one number, its start times 2**32 plus its stop.
+
     ``compare`` gets the runs of one partition as arrays (owner, tag, start,
     length and payload) and returns spans.
     """
@@ -209,16 +211,17 @@ def compared(runs: DataFrame, payload: type,
         return pa.Table.from_batches([compare(owner, tag, start, length.astype(np.int64), data)])
 
     return (runs.groupBy("part").applyInArrow(task, SPANS).groupBy("owner", "tag")
-            .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+            .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop"))
+                 .alias("spans")))
 
 
 def covered(spans: pa.Array, first: np.ndarray) -> np.ndarray:
     """Which items of a block lie in a span; ``first`` has every text's first item."""
     count = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
     text = np.repeat(np.arange(len(spans)), count)
-    flat = spans.flatten()
+    flat = spans.flatten().to_numpy()
     steps = np.zeros(int(first[-1]) + 1, dtype=np.int64)
-    np.add.at(steps, first[text] + flat.field("start").to_numpy(), 1)
-    np.add.at(steps, first[text] + flat.field("stop").to_numpy(), -1)
+    np.add.at(steps, first[text] + (flat >> 32), 1)
+    np.add.at(steps, first[text] + (flat & 0xFFFFFFFF), -1)
     return np.cumsum(steps[:-1]) > 0
 

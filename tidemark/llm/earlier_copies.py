@@ -38,7 +38,7 @@ from tidemark.llm.arrays import (BYTE_VALUES, Texts, blocks, range_hashes, sprea
 from tidemark.llm.tables import read
 
 WIDTH = 50
-PIECE_BYTES = 12
+PIECE_BYTES = 16
 SKETCH_CELLS = 28
 PART_ANCHORS = 100_000
 #: Suffixes are copied out to be ordered, ``WIDTH`` bytes for each one of text.
