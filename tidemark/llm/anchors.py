@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrays import blocks, mix, sliding_min
 
 SEGMENT = 1 << 16
-FLUSH = 4_000_000
+FLUSH = 2_000_000
+#: Hashing every place of a text takes some 70 bytes for each byte of it.
+BLOCK_BYTES = 1 << 20
 #: A row is known by its id (``owner``) and a hash of its text (``tag``).
 RUN_COLUMNS = {"owner": np.int64, "tag": np.int32, "start": np.int32, "length": np.int32}
 
@@ -93,7 +95,7 @@ def count_anchors(texts: DataFrame, find: Callable[[pa.Array], np.ndarray], cell
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
-        for block in blocks(batches):
+        for block in blocks(batches, limit=BLOCK_BYTES):
             found = find(block.column("text"))
             if len(found):
                 waiting.append(found)
