@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators import metrics, pnl
+from tidemark.operators import metrics, pnl, significance
 from tidemark.plans.bars import CURATED_BARS_SQL
 from tidemark.session import run_folder
 from tidemark.sources import bars as bar_source
@@ -102,6 +102,14 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
                         rank("ic_pearson").alias("rank_pearson"))
 
 
+def forecast_skill_test(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame:
+    """Which model has directional skill on which ticker, beyond drift and luck (horizon 1)."""
+    out_dir = run_folder(spark, "skill_tests")
+    significance.directional_tests(_horizon_one(spark, root), ["model", "ticker"]).write.mode(
+        "errorifexists").parquet(out_dir)
+    return significance.with_discovery_rate(spark.read.parquet(out_dir), alpha)
+
+
 def quantile_point_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Median of each merged quantile forecast."""
     merged = merged_forecasts(spark, root).filter(
