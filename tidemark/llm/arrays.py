@@ -1,6 +1,6 @@
 """Texts of Arrow batches as NumPy arrays: words, lines, hashes and windows.
 
-Tasks handle texts in blocks of a few megabytes, so their memory follows the
+Tasks handle texts in blocks of about a megabyte, so their memory follows the
 longest text and not the size of a partition. Words are runs of bytes other
 than the six ASCII white-space characters; UTF-8 never uses those bytes
 inside a longer character.
@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+#: Hashing every place of a text takes some 70 bytes for each byte of it.
+BLOCK_BYTES = 1 << 20
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
