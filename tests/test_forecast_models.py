@@ -1,37 +1,65 @@
 """State-space fits recover planted parameters; scorers match direct formulas."""
 
-import datetime as dt
-
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidemark.operators import arima, scoring
+from tidemark.operators import sarimax, scoring
+from tests.oracle import assert_same
+from tidemark.operators.forecast import BASELINE_MODELS
 from tidemark.plans import forecasting as fc
 
 
-def _arma(n, beta, phi, theta, seed=0):
+def _series(n, beta, phi, theta, seed=0):
     rng = np.random.default_rng(seed)
     x = rng.normal(size=n)
     e = rng.normal(scale=0.5, size=n)
     u = np.zeros(n)
     for t in range(n):
-        u[t] = (phi * u[t - 1] if t else 0.0) + e[t] + (theta * e[t - 1] if t else 0.0)
+        u[t] = e[t] + sum(c * u[t - k] for k, c in phi.items() if t >= k) \
+            + sum(c * e[t - k] for k, c in theta.items() if t >= k)
     return beta * x + u, x
 
 
-def test_css_recovers_planted_arma():
-    y, x = _arma(4000, 0.8, 0.6, 0.3)
-    params, sigma2, status = arima.fit_css(y, x, 1, 1)
-    assert status == "converged"
-    assert np.allclose(params, [0.8, 0.6, 0.3], atol=0.05)
-    assert abs(sigma2 - 0.25) < 0.02
+def test_fit_recovers_planted_terms():
+    y, x = _series(4000, 0.8, {1: 0.6}, {1: 0.3})
+    found = sarimax.fit(y, x, sarimax.ErrorModel("m", (1, 1)))
+    assert np.allclose([found["beta"], *found["ar"], *found["ma"]], [0.8, 0.6, 0.3], atol=0.05)
+    assert abs(found["sigma2"] - 0.25) < 0.02
+
+
+def test_fit_recovers_planted_seasonal_terms():
+    # (1 - 0.5 L)(1 - 0.4 L^5) = 1 - 0.5 L - 0.4 L^5 + 0.2 L^6
+    y, x = _series(4000, 0.0, {1: 0.5, 5: 0.4, 6: -0.2}, {})
+    model = sarimax.ErrorModel("weekly", (1, 0), (1, 0, 5), covariate=False)
+    found = sarimax.fit(y, x, model)
+    assert found["beta"] is None
+    assert np.allclose(found["ar"], [0.5, 0, 0, 0, 0.4, -0.2], atol=0.05)
+
+
+def test_likelihood_equals_the_normal_density_of_the_whole_series():
+    y, x = _series(40, 0.5, {1: 0.6, 2: -0.3}, {1: 0.4}, seed=3)
+    fits = sarimax.fit_all(y, x, [sarimax.ErrorModel("small", (1, 1)),
+                                  sarimax.ErrorModel("large", (2, 2))])
+    for found in fits:
+        u = y - found["beta"] * x
+        gamma = sarimax.autocovariances(np.array(found["ar"]), np.array(found["ma"]), 40)
+        cov = found["sigma2"] * gamma[np.abs(np.subtract.outer(np.arange(40), np.arange(40)))]
+        density = -0.5 * (40 * np.log(2 * np.pi) + np.linalg.slogdet(cov)[1]
+                          + u @ np.linalg.solve(cov, u))
+        assert np.isclose(found["loglik"], density)
+    assert fits[1]["loglik"] >= fits[0]["loglik"] - 1e-6
+
+
+def test_short_and_constant_series_are_not_fitted():
+    model = sarimax.ErrorModel("m", (1, 1))
+    assert sarimax.fit(np.ones(4), np.ones(4), model) == {"config": "m", "n_train": 4, "k": 4}
+    assert "loglik" not in sarimax.fit(np.zeros(50), np.ones(50), model)
 
 
 def test_ar1_forecast_is_a_lag_expression():
-    y, x = _arma(300, 0.5, 0.4, 0.0, seed=2)
-    x_next = np.roll(x, -1)
-    got = arima.one_step_forecasts(y, x_next, x, 0.5, np.array([0.4]), np.array([]))
-    assert np.allclose(got, 0.5 * x_next + 0.4 * (y - 0.5 * x))
+    y, x = _series(300, 0.5, {1: 0.4}, {}, seed=2)
+    got = sarimax.one_step_forecasts(y, x, 0.7, 0.5, np.array([0.4]), np.array([]))
+    assert np.allclose(got, 0.5 * np.append(x[1:], 0.7) + 0.4 * (y - 0.5 * x))
 
 
 def test_window_scoring_matches_numpy(spark):
@@ -46,11 +74,23 @@ def test_window_scoring_matches_numpy(spark):
     assert np.allclose(got.y_pred.to_numpy(), want)
 
 
-def test_sarimax_jobs_on_odd_tables(spark, odd):
-    params = fc.sarimax_fit(spark, odd).toPandas()
-    assert set(params.order) == {"(1,0,1)", "(2,0,2)"}
-    ok = params[params.status != "too_short"]
-    assert (ok.aic < ok.bic + 1e-9).all() or len(ok) == 0
-    preds = fc.sarimax_forecast(spark, odd)
-    assert preds.filter(~F.col("split").isin("val", "test")).count() == 0
-    assert preds.filter(F.col("y_pred").isNull()).count() == 0
+def test_sarimax_comparison_on_odd_tables(spark, odd):
+    found = fc.sarimax_comparison(spark, odd).toPandas()
+    wide = found.pivot(index="universe_id", columns="config", values="loglik").dropna()
+    assert len(wide)
+    assert (wide["sarimax_101_yield"] >= wide["sarimax_101"] - 0.01).all()
+    assert (wide["sarimax_202_yield"] >= wide["sarimax_101_yield"] - 0.01).all()
+    assert found[found.config == "sarimax_101"].beta.isna().all()
+    unfitted = found[found.n_train <= found.k]
+    assert unfitted.loglik.isna().all() and unfitted.test_rmse.isna().all()
+
+
+def test_baseline_backtest_matches_sql(spark, odd):
+    found = fc.forecaster_backtest(spark, odd)
+    baselines = found.filter(F.col("model").isin(*BASELINE_MODELS))
+    assert assert_same(baselines, fc.BASELINE_BACKTEST_SQL, odd,
+                       ["universe_id", "model", "split"]) > 0
+    held = found.groupBy("universe_id", "split").agg(
+        F.count_distinct("model").alias("models"),
+        (F.max("hold_equity") - F.min("hold_equity")).alias("spread"))
+    assert held.filter("models <> 6 OR spread > 1e-9").count() == 0

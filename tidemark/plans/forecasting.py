@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import safe_corr, series_window, trailing
-from tidemark.operators import align, arima, forecast, metrics, pnl, scoring
+from tidemark.functions.columns import running, safe_corr, series_window, trailing
+from tidemark.operators import align, forecast, metrics, pnl, sarimax, scoring
 from tidemark.operators.split import chronological_split as add_split
 from tidemark.plans.bars import CURATED_BARS_SQL
 from tidemark.session import run_folder
@@ -352,7 +352,10 @@ FROM ({FORECAST_FEATURE_TABLE_SQL}) GROUP BY universe_id, year(bar_date)
 
 # ------------------------------------------------------------ model forecasts
 
-SARIMAX_ORDERS = ((1, 1), (2, 2))
+# Regressions with ARMA errors that are compared; the first has no covariate.
+SARIMAX_MODELS = (sarimax.ErrorModel("sarimax_101", (1, 1), covariate=False),
+                  sarimax.ErrorModel("sarimax_101_yield", (1, 1)),
+                  sarimax.ErrorModel("sarimax_202_yield", (2, 2)))
 
 
 def _sarimax_table(spark: SparkSession, root: str, known_future: bool) -> DataFrame:
@@ -372,27 +375,52 @@ def _sarimax_table(spark: SparkSession, root: str, known_future: bool) -> DataFr
     return table.select("*", F.col("y_chg_lag1").alias("_x"), F.col("y_chg").alias("_x_next"))
 
 
-def sarimax_fit(spark: SparkSession, root: str, orders=SARIMAX_ORDERS,
+def sarimax_fit(spark: SparkSession, root: str, models=SARIMAX_MODELS[1:],
                 known_future: bool = False) -> DataFrame:
-    """Regression with ARMA errors per universe on train rows: parameters, AIC, BIC."""
+    """Regression with (seasonal) ARMA errors per universe on train rows: parameters, AIC, BIC."""
     table = _sarimax_table(spark, root, known_future).filter(F.col("split") == "train")
-    return arima.fit_per_series(table, KEY, "bar_date", "t_ret", "_x", list(orders))
+    return sarimax.fit_per_series(table, KEY, "bar_date", "t_ret", "_x", list(models))
 
 
-def sarimax_forecast(spark: SparkSession, root: str, orders=SARIMAX_ORDERS,
+def _sarimax_forecasts(table: DataFrame, fits: DataFrame) -> DataFrame:
+    preds = sarimax.forecast_per_series(table, fits, KEY, "bar_date", "t_ret", "_x", "_x_next",
+                                        ["split", "target"])
+    return preds.filter(F.col("split").isin("val", "test")).select(
+        *KEY, F.col("config").alias("model"), "bar_date", "split",
+        F.col("target").alias("y_true"), "y_pred")
+
+
+def sarimax_forecast(spark: SparkSession, root: str, models=SARIMAX_MODELS[1:],
                      known_future: bool = False) -> DataFrame:
     """Rolling one-step forecasts over val and test days with frozen train parameters.
 
     The shocks are filtered through every earlier row, train included, so
     each forecast uses all history up to its day and no refit happens.
     """
-    table = _sarimax_table(spark, root, known_future)
-    params = sarimax_fit(spark, root, orders, known_future)
-    preds = arima.forecast_per_series(table, params, KEY, "bar_date", "t_ret", "_x", "_x_next",
-                                      ["split"])
-    truth = table.select(*KEY, "bar_date", F.col("target").alias("y_true"))
-    return (preds.filter(F.col("split").isin("val", "test")).join(truth, [*KEY, "bar_date"])
-            .select(*KEY, "model", "bar_date", "split", "y_true", "y_pred"))
+    return _sarimax_forecasts(_sarimax_table(spark, root, known_future),
+                              sarimax_fit(spark, root, models, known_future))
+
+
+def sarimax_comparison(spark: SparkSession, root: str, models=SARIMAX_MODELS,
+                       out_dir: str | None = None) -> DataFrame:
+    """Likelihood criteria and held-out forecast error of each error model per universe.
+
+    Seasonal orders are part of the models. Writes ``fits`` and the held-out
+    ``forecasts`` under ``out_dir`` (a new folder under the shared root by
+    default). A universe with too few train rows for a model has only its
+    row and parameter counts.
+    """
+    out_dir = out_dir or run_folder(spark, "sarimax_comparison")
+    sarimax_fit(spark, root, models).write.mode("errorifexists").parquet(f"{out_dir}/fits")
+    fits = spark.read.parquet(f"{out_dir}/fits")
+    _sarimax_forecasts(_sarimax_table(spark, root, False), fits).write.mode(
+        "errorifexists").parquet(f"{out_dir}/forecasts")
+    error = F.col("y_true") - F.col("y_pred")
+    errors = spark.read.parquet(f"{out_dir}/forecasts").groupBy(
+        *KEY, F.col("model").alias("config")).agg(
+        *[F.sqrt(F.avg(F.when(F.col("split") == split, error * error))).alias(f"{split}_rmse")
+          for split in ("val", "test")])
+    return fits.join(errors, [*KEY, "config"], "left")
 
 
 def fit_window_model(windows: DataFrame, reg: float = 1e-3) -> scoring.LinearWindowModel:
@@ -447,3 +475,86 @@ def compare_forecasters(spark: SparkSession, root: str) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*KEY, "split").orderBy(
         F.col("skill").desc_nulls_last(), "model"))
     return scores.withColumn("rank", rank)
+
+
+BACKTEST_MODELS = (*forecast.BASELINE_MODELS, "sarimax", "sequence")
+
+
+def _backtest_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    cols = [*KEY, "model", "bar_date", "y_pred"]
+    return (baseline_forecasts(spark, root).filter(F.col("split").isin("val", "test")).select(*cols)
+            .unionByName(sarimax_forecast(spark, root, models=SARIMAX_MODELS[1:2])
+                         .withColumn("model", F.lit("sarimax")).select(*cols))
+            .unionByName(score_windows(spark, root)
+                         .withColumn("model", F.lit("sequence")).select(*cols)))
+
+
+def forecaster_backtest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Trade each forecaster's val and test forecasts long or short, beside buy-and-hold.
+
+    One row per universe, model and split; a model without forecasts in a
+    split stays in cash there. Holding is measured over all days of the
+    split, so it is the same for every model. Writes ``forecasts``,
+    ``coverage_curve`` and the daily ``equity`` under ``out_dir`` (a new
+    folder under the shared root by default).
+    """
+    out_dir = out_dir or run_folder(spark, "forecaster_backtest")
+    group = [*KEY, "model", "split"]
+    w = running(series_window([*KEY, "split"], "bar_date"))
+    days = (forecast_table_with_split(spark, root).filter(F.col("split").isin("val", "test"))
+            .select(*KEY, "bar_date", "split", F.col("target").alias("y_true"),
+                    F.exp(F.sum("target").over(w)).alias("hold")))
+    models = F.explode(F.array(*[F.lit(m) for m in BACKTEST_MODELS])).alias("model")
+    (days.select("*", models).join(_backtest_forecasts(spark, root), [*KEY, "model", "bar_date"],
+                                   "left")
+     .write.mode("errorifexists").parquet(f"{out_dir}/forecasts"))
+    rows = spark.read.parquet(f"{out_dir}/forecasts")
+    pairs = metrics.complete_pairs(rows)
+    metrics.coverage_curve(pairs, group).write.mode("errorifexists").parquet(
+        f"{out_dir}/coverage_curve")
+    (pnl.equity_curve(pairs, group, "bar_date").drop("hold_equity")
+     .join(rows.select(*group, "bar_date", F.col("hold").alias("hold_equity")),
+           [*group, "bar_date"])
+     .write.mode("errorifexists").parquet(f"{out_dir}/equity"))
+    traded = pnl.pnl_summary(spark.read.parquet(f"{out_dir}/equity"), group)
+    held = rows.groupBy(*group).agg(F.exp(F.sum("y_true")).alias("hold_equity"))
+    idle = {c: 0 for c in traded.columns if c not in (*group, "hit_rate", "final_equity")}
+    idle["final_equity"] = 1
+    no_trades = F.col("n_days").isNull()
+    return held.join(traded, group, "left").select(
+        *group, *[F.when(no_trades, F.lit(idle[c]).cast(t)).otherwise(F.col(c)).alias(c)
+                  if c in idle else F.col(c)
+                  for c, t in traded.dtypes if c not in group],
+        "hold_equity")
+
+
+# Long/short results of the four baselines on val and test days, beside holding.
+BASELINE_BACKTEST_SQL = f"""
+WITH b AS ({BASELINE_FORECASTS_SQL}),
+h AS (SELECT universe_id, model, split, exp(sum(y_true)) AS hold_equity
+      FROM b WHERE split IN ('val', 'test') GROUP BY ALL),
+p AS (SELECT *, CASE WHEN y_pred > 0 THEN 1 WHEN y_pred < 0 THEN -1 ELSE 0 END AS position
+      FROM b WHERE y_pred IS NOT NULL),
+e AS (SELECT *, position * y_true AS r,
+             exp(sum(position * y_true) OVER (PARTITION BY universe_id, model, split
+                                              ORDER BY bar_date)) AS equity FROM p),
+d AS (SELECT *, equity / max(equity) OVER (PARTITION BY universe_id, model, split
+                                           ORDER BY bar_date) - 1 AS drawdown FROM e),
+s AS (SELECT universe_id, model, split, count(*) AS n_days, 100 * avg((position <> 0)::INT) AS active_pct,
+             avg((r > 0)::INT) FILTER (WHERE position <> 0) AS hit_rate,
+             (exp(sum(r)) - 1) * 100 AS total_return_pct,
+             (exp(sum(r)) ^ (252 / count(*)) - 1) * 100 AS ann_return_pct,
+             stddev_samp(r) * sqrt(252) * 100 AS ann_vol_pct,
+             CASE WHEN stddev_samp(r) > 0 THEN avg(r) / stddev_samp(r) * sqrt(252) ELSE 0 END AS sharpe,
+             100 * min(drawdown) AS max_drawdown_pct, exp(sum(r)) AS final_equity
+      FROM d GROUP BY ALL)
+SELECT universe_id, model, split, coalesce(n_days, 0) AS n_days,
+       CASE WHEN n_days IS NULL THEN 0 ELSE active_pct END AS active_pct, hit_rate,
+       CASE WHEN n_days IS NULL THEN 0 ELSE total_return_pct END AS total_return_pct,
+       CASE WHEN n_days IS NULL THEN 0 ELSE ann_return_pct END AS ann_return_pct,
+       CASE WHEN n_days IS NULL THEN 0 ELSE ann_vol_pct END AS ann_vol_pct,
+       CASE WHEN n_days IS NULL THEN 0 ELSE sharpe END AS sharpe,
+       CASE WHEN n_days IS NULL THEN 0 ELSE max_drawdown_pct END AS max_drawdown_pct,
+       coalesce(final_equity, 1) AS final_equity, hold_equity
+FROM h LEFT JOIN s USING (universe_id, model, split)
+"""

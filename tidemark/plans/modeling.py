@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import REGIME_CLASSES
-from tidemark.operators import classify, explain, impute, rebalance, trees
+from tidemark.operators import (calibration, classify, detection, explain, impute, rebalance,
+                                trees)
 from tidemark.plans import regimes
 from tidemark.session import run_folder
 
@@ -215,6 +216,51 @@ def coefficient_importance(spark: SparkSession, root: str) -> DataFrame:
     return classify.coefficient_importance(coefs, KEY)
 
 
+def calibrate_classifier(spark: SparkSession, root: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Calibrated regime probabilities of the logistic classifier on val and test days.
+
+    Each universe's sigmoids are fitted on its val rows, never on test rows.
+    Saves the model (``coefficients`` and ``sigmoids``, read by
+    :func:`score_calibrated`) and the test-day ``reliability`` of its crash
+    probability before and after calibration under ``out_dir`` (a new folder
+    under the shared root by default).
+    """
+    out_dir = out_dir or run_folder(spark, "calibrated_classifier")
+    rows, _ = _logistic_input(spark, root, "none")
+    rows.fillna(0.0, subset=FEATURES).write.mode("errorifexists").parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    fit_rows = rows.select("*", F.lit(1.0).alias("c"), F.lit("l2").alias("penalty"))
+    classify.logistic_coefficients_for(fit_rows, KEY, FEATURES).write.mode(
+        "errorifexists").parquet(f"{out_dir}/coefficients")
+    keep = [*KEY, "bar_date", "split", "regime"]
+    held_out = rows.filter(F.col("split").isin("val", "test"))
+    base = classify.score_with_coefficients(
+        held_out, spark.read.parquet(f"{out_dir}/coefficients"), KEY, FEATURES, keep)
+    val = base.filter((F.col("split") == "val") & F.col("p_crash").isNotNull())
+    calibration.fit_class_sigmoids(val, KEY).write.mode("errorifexists").parquet(
+        f"{out_dir}/sigmoids")
+    scored = score_calibrated(spark, held_out, out_dir, keep)
+    before_after = (base.withColumn("stage", F.lit("before")).join(
+        scored.select(*KEY).distinct(), KEY, "left_semi")
+        .unionByName(scored.withColumn("stage", F.lit("after"))))
+    crash = before_after.filter(F.col("split") == "test").select(
+        "stage", F.col("p_crash").alias("crash_score"),
+        (F.col("regime") == "crash").cast("int").alias("is_crash"))
+    detection.reliability_table(crash, ["stage"]).write.mode("errorifexists").parquet(
+        f"{out_dir}/reliability")
+    return scored.drop("regime")
+
+
+def score_calibrated(spark: SparkSession, rows: DataFrame, model_dir: str,
+                     keep: list[str]) -> DataFrame:
+    """Class probabilities of standardised rows from a saved calibrated classifier."""
+    base = classify.score_with_coefficients(
+        rows, spark.read.parquet(f"{model_dir}/coefficients"), KEY, FEATURES, keep)
+    return calibration.calibrated_probabilities(
+        base, spark.read.parquet(f"{model_dir}/sigmoids"), KEY, keep)
+
+
 # ---------------------------------------------------------------- SQL checks
 
 _SPLIT_ROWS_SQL = f"(SELECT {', '.join(OUT_COLUMNS)} FROM {regimes.REGIME_TABLE_WITH_SPLIT_SQL})"
