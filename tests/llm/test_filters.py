@@ -137,6 +137,19 @@ def test_crowded_shards_split_at_vantage_points_lose_no_link(spark):
     assert len({find(int(x)) for x in marks}) == 300
 
 
+def test_a_crowded_key_in_one_batch_leaves_links_of_other_keys(spark):
+    random = np.random.default_rng(4)
+    crowd, others = random.integers(0, 2 ** 47, (2, 400), dtype=np.uint64) << np.uint64(16)
+    # These two share their lowest 16 bits alone; the last rows form a batch without the crowd.
+    first = 0x123456789ABC0009
+    second = first ^ (1 << 16 | 1 << 32 | 1 << 48)
+    marks = [first, *(crowd | np.uint64(7)), *(others | np.arange(10, 410, dtype=np.uint64)), second]
+    table = spark.createDataFrame([(int(x),) for x in marks], "fingerprint long")
+    assert table.rdd.getNumPartitions() > 2
+    links = simhash.fingerprint_links(table, shard_limit=50).collect()
+    assert {first, second} in [set(link) for link in links]
+
+
 def test_vantage_point_tree_finds_all_pairs():
     random = np.random.default_rng(5)
     points = random.integers(0, 2 ** 12, 900, dtype=np.uint64)

@@ -139,9 +139,10 @@ def shard_rows(points: np.ndarray, block: int, levels: np.ndarray, max_bits: int
         far = distance(points[row], VANTAGE_POINTS[level]).astype(int) - 32
         split = levels[row] > level
         both = split & (far > -max_bits) & (far <= max_bits)
-        side = np.where(split, 1 + (far > 0), 0)
-        shard = np.concatenate((mix(shard + side.astype(np.uint64)),
-                                mix(shard[both] + (3 - side[both]).astype(np.uint64))))
+        side = (1 + (far > 0)).astype(np.uint64)
+        # Other keys keep their number, whatever else is in the batch.
+        shard = np.concatenate((np.where(split, mix(shard + side), shard),
+                                mix(shard[both] + np.uint64(3) - side[both])))
         row = np.concatenate((row, row[both]))
     return shard, row
 
