@@ -71,6 +71,16 @@ def test_site_lines_match_a_direct_count(spark):
     assert got[5]["n_removed"] == 2 and got[60]["n_lines"] == 0
 
 
+def test_site_lines_go_by_share_on_small_sites_too(spark):
+    sites = {"single": (1, 1), "nine": (9, 9), "fifty": (50, 9), "hundred": (100, 5), "pair": (2, 2)}
+    rows = [(i, f"menu\n{site} {i}" if i < repeats else f"{site} {i}", "en", site, 0)
+            for site, (pages, repeats) in sites.items() for i in range(pages)]
+    left = site_lines.without_boilerplate(spark.createDataFrame(rows, SCHEMA))
+    kept = {row["source"] for row in left.where("text like '%menu%'").collect()}
+    assert kept == {"single", "hundred"}
+    assert left.count() == len(rows)
+
+
 def test_contained_items_match_brute_force(spark, documents):
     inside = words(prose(5, 3000))
     items = [(0, " ".join(inside[100:140])), (1, " ".join(inside[2000:2020])), (2, prose(77, 40)),

@@ -1,8 +1,9 @@
 """Boilerplate lines: text that a large share of a site's pages repeat.
 
 For every site the number of pages with a line is divided by the site's
-number of pages. Lines above ``ratio`` that are on at least ``min_pages``
-pages are removed from all of that site's pages.
+number of pages. Lines above ``ratio`` are removed from all of that site's
+pages, on small sites as on large ones. ``min_pages`` only tells a repeated
+line from one that stands on a single page.
 
 A site has at most (lines per page / ``ratio``) such lines, so its list fits
 one row and joins to the pages by site; a site with a large share of all
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import read
 
 RATIO = 0.05
-MIN_PAGES = 10
+MIN_PAGES = 2
 
 
 def line_key(line: Column) -> Column:
