@@ -3,7 +3,7 @@
 import math
 import os
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +149,18 @@ def test_packing_is_gapless_near_the_bound_and_gives_the_texts_back(documents, d
     assert max(end.values()) <= 256 and len(end) <= -(-sum(end.values()) // 256) + 1
 
 
+def test_packed_sequences_hold_the_token_ids_of_every_piece(documents, definition):
+    rows = packing.pack_documents(documents, definition, capacity=256).collect()
+    pieces = packing.token_pieces(documents, definition, capacity=256, with_ids=True).collect()
+    assert Counter((r["doc_id"], r["piece"], tuple(r["ids"])) for r in rows) == Counter(
+        (r["doc_id"], r["piece"], tuple(r["ids"])) for r in pieces)
+    sequences = defaultdict(list)
+    for row in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert row["offset"] == len(sequences[row["sequence_id"]])
+        sequences[row["sequence_id"]] += row["ids"]
+    assert max(map(len, sequences.values())) <= 256
+
+
 @settings(max_examples=200, deadline=None)
 @given(lengths=st.lists(st.integers(1, 50), min_size=1, max_size=60), seed=st.integers(0, 9))
 def test_evolved_packings_hold_every_piece(lengths, seed):

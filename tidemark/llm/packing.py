@@ -208,11 +208,17 @@ def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.js
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None,
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every document's pieces and their places in the packed sequences."""
-    pieces = token_pieces(documents, tokenizer or tokenizer_definition(), capacity)
-    return pack_pieces(written(pieces, "pieces"), capacity)
+    """Every document's pieces with their token ids and places in the packed sequences.
+
+    A sequence is the ids of its pieces, one after the other by offset. The
+    ids are written once and stay out of the packing, which needs only lengths.
+    """
+    pieces = token_pieces(documents, tokenizer or tokenizer_definition(), capacity, with_ids=True)
+    pieces = written(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    placed = pack_pieces(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("number", "ids"), "number").drop("number")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of at most 4096 tokens."""
-    return pack_documents(read(spark, root, "documents"))
+    """Where each document is in sequences of at most 4096 tokens, with checksums for its ids."""
+    return pack_documents(read(spark, root, "documents")).drop("ids")
