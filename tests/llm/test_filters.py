@@ -124,6 +124,13 @@ def test_near_duplicate_groups_match_brute_force(documents):
         (doc_id, mark, None if low == 10 ** 9 else low) for (doc_id, mark), low in zip(rows, group))
 
 
+def test_one_row_stays_of_rows_that_repeat_id_and_text(spark):
+    rows = [(1, prose(1, 60), "en", "site", 0)] * 3 + [(None, prose(2, 60), "en", "site", 0)] * 2 \
+        + [(2, prose(1, 60), "en", "site", 0)] * 2 + [(3, prose(3, 60), "en", "site", 0)]
+    left = simhash.without_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert Counter(tuple(x) for x in left.collect()) == Counter(set(rows) - {rows[5]})
+
+
 def test_crowded_shards_split_at_vantage_points_lose_no_link(spark):
     random = np.random.default_rng(3)
     base = random.integers(0, 2 ** 63, 300, dtype=np.uint64)

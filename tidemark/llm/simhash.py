@@ -228,14 +228,20 @@ def without_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS,
                             max_bits: int = MAX_BITS) -> DataFrame:
     """The first document of every group, with the same columns.
 
-    Rows that repeat both id and text are one document and stay or go together.
+    Of rows that repeat both id and text, one stays at most.
     """
-    later = (near_duplicate_groups(documents, width, max_bits)
-             .where("row_key <> first_key").select("row_key").distinct())
+    keys = written(near_duplicate_groups(documents, width, max_bits).groupBy("row_key").agg(
+        F.min("first_key").alias("first_key"), F.count("*").alias("copies")), "row_keys")
     rows = documents.select(F.struct("*").alias("row"),
                             row_key(F.col("doc_id"), F.col("text")).alias("row_key"))
-    return rows.join(later, "row_key", "left_anti").select(
-        *(F.col(f"row.`{name}`") for name in documents.columns))
+    kept = rows.join(keys.where("row_key <> first_key or copies > 1").select("row_key"),
+                     "row_key", "left_anti").select("row")
+    repeated = keys.where("row_key = first_key and copies > 1").select("row_key")
+    if not repeated.isEmpty():
+        # Copies are combined inside a task first, so many of them do not meet in one.
+        kept = kept.union(rows.join(repeated, "row_key", "left_semi").groupBy("row_key")
+                          .agg(F.first("row").alias("row")).select("row"))
+    return kept.select(*(F.col(f"row.`{name}`") for name in documents.columns))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
