@@ -9,7 +9,7 @@ linked: the distinct texts count with their number of copies. At last the
 measures of every text are joined to the ids of its documents.
 
 Both tokenizers end a token before a blank that follows a word, so texts are
-cut there and every distinct word is aligned once per worker process. Pairs
+cut there, and a worker process encodes every distinct word once. Pairs
 that make up at least ``FREQUENT_SHARE`` of all pairs of documents and token
 ids are looked up in memory (there are at most 1 / ``FREQUENT_SHARE`` of them,
 however large the corpus is); the texts' other pairs are joined to the table of
@@ -24,10 +24,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +44,9 @@ from tidemark.llm.tables import read, written
 FREQUENT_SHARE = 2.0 ** -20
 #: A pair is the first tokenizer's id times this, plus the second's id.
 PAIR = 1 << 32
+#: Of groups with more links than this, equal pairs are counted instead of listed.
+LARGE_GROUP = 10_000
+ID_DIGITS = 7
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -60,117 +62,173 @@ def byte_letters() -> dict[str, int]:
         chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-class WordAligner(dict):
-    """Alignments of words by hash, for up to ``memory`` bytes of words.
+class WordTokens(dict):
+    """The ids of words by both tokenizers, by hash, for up to ``memory`` words.
 
-    A word is a blank and what follows it up to the next word. Its alignment
-    is (tokens of each side, groups, links, groups as text, pairs, how often
-    each pair is linked), or None if the tokens do not spell the word.
+    A word is a blank and what follows it up to the next word. Its record is
+    32-bit numbers: how many ids the first tokenizer gives, those ids, and the
+    ids of the second. A word that its tokens do not spell has a single zero.
     """
 
-    def __init__(self, definition: str, model: bytes, memory: int = 8_000_000):
+    def __init__(self, definition: str, model: bytes, memory: int = 1_000_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.first = Tokenizer.from_str(definition)
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_proto=model)
         letters = byte_letters()
-        self.first_bytes = {i: bytes(letters[x] for x in entry) for entry, i in
-                            self.first.get_vocab(with_added_tokens=False).items()}
+        entries = self.first.get_vocab(with_added_tokens=False)
+        self.first_bytes = [b""] * (max(entries.values()) + 1)
+        for entry, i in entries.items():
+            self.first_bytes[i] = bytes(letters[x] for x in entry)
         pieces = [(i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
-        self.second_bytes = {i: bytes([int(piece[3:5], 16)]) if self.second.is_byte(i)
-                             else piece.replace("▁", " ").encode() for i, piece in pieces}
-        self.memory, self.held = memory, 0
+        self.second_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i)
+                             else piece.replace("▁", " ").encode() for i, piece in pieces]
+        self.sizes = [np.array(list(map(len, x))) for x in (self.first_bytes, self.second_bytes)]
+        self.memory = memory
 
     def learn(self, keys: list[int], words: list[bytes]) -> None:
-        """Encode and align words never met before."""
+        """Encode words never met before."""
         for low in range(0, len(words), 1000):
             some = words[low:low + 1000]
             texts = [word.decode() for word in some]
             first = self.first.encode_batch_fast(texts, add_special_tokens=False)
             # The second tokenizer adds the blank before a text itself, but not to an empty one.
             second = self.second.encode([text[1:] for text in texts], num_threads=1)
-            second = [ids or [self.second.piece_to_id("▁")] for ids in second]
-            for key, word, a, b in zip(keys[low:low + 1000], some, first, second):
-                self[key] = self.align(word, a.ids, b)
-        self.held += sum(map(len, words))
-
-    def align(self, word: bytes, a: list[int], b: list[int]) -> tuple | None:
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(a_bytes) != word or b"".join(b_bytes) != word:
-            return None
-        groups, pairs = [], Counter()
-        a_end = b_end = a_from = b_from = b_to = 0
-        for a_to, token in enumerate(a_bytes, 1):
-            a_end += len(token)
-            while b_end < a_end:
-                b_end += len(b_bytes[b_to])
-                b_to += 1
-            if a_end == b_end:
-                left, right = a[a_from:a_to], b[b_from:b_to]
-                groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-                if len(left) == len(right) == 1:
-                    pairs[left[0] * PAIR + right[0]] += 1
-                else:
-                    seen = Counter(right)
-                    for x, n in Counter(left).items():
-                        for y, m in seen.items():
-                            pairs[x * PAIR + y] += n * m
-                a_from, b_from = a_to, b_to
-        return (len(a), len(b), len(groups), sum(pairs.values()), ";".join(groups).encode(),
-                list(pairs), list(pairs.values()))
-
-    def find(self, parts: Parts) -> tuple[list[tuple | None], np.ndarray]:
-        """The alignments of a block's distinct words, and the number of each word's own."""
+            for key, word, found, b in zip(keys[low:low + 1000], some, first, second):
+                a, b = found.ids, b or [self.second.piece_to_id("▁")]
+                spelt = (b"".join([self.first_bytes[i] for i in a]) == word
+                         == b"".join([self.second_bytes[i] for i in b]))
+                self[key] = array("I", [len(a), *a, *b] if spelt else [0]).tobytes()
+
+    def find(self, parts: Parts) -> tuple[list[bytes], np.ndarray]:
+        """The records of a block's distinct words, and the number of each word's own."""
         hashes, first, number = np.unique(parts.hashes, return_index=True, return_inverse=True)
         keys = hashes.tolist()
-        if self.held > self.memory:
+        if len(self) > self.memory:
             self.clear()
-            self.held = 0
         new = [i for i, key in enumerate(keys) if key not in self]
         self.learn([keys[i] for i in new], [parts[part] for part in first[new]])
         return [self[key] for key in keys], number
 
 
 @lru_cache(maxsize=1)
-def word_aligner(definition: str, model: bytes) -> WordAligner:
-    """The process's aligner, which keeps its words from task to task."""
-    return WordAligner(definition, model)
+def word_tokens(definition: str, model: bytes) -> WordTokens:
+    """The process's words, which stay known from task to task."""
+    return WordTokens(definition, model)
 
 
-def align_block(texts: pa.Array, aligner: WordAligner) -> dict[str, object]:
+class AlignedWords:
+    """The groups and links of many words at once.
+
+    ``counts`` has a column per word with its tokens of each side, groups and
+    links, ``spelt`` tells whether it has tokens. ``pairs`` are its linked
+    pairs, from ``first_pair`` on, each with the number of links it stands for.
+    """
+
+    def __init__(self, records: list[bytes], sizes: list[np.ndarray]):
+        flat = np.frombuffer(b"".join(records), np.uint32).astype(np.int64)
+        length = np.array([len(x) // 4 for x in records], dtype=np.int64)
+        start = np.cumsum(length) - length
+        n_a = flat[start]
+        n_b = length - 1 - n_a
+        self.spelt = n_a > 0
+        ids = [flat[spread(start + 1, n_a)], flat[spread(start + 1 + n_a, n_b)]]
+        # Both sides spell the same words, so their tokens end at places of the same bytes.
+        ends = [np.cumsum(size[x]) for x, size in zip(ids, sizes)]
+        n_bytes = int(ends[0][-1]) if len(ends[0]) else 0
+        cut = np.zeros(n_bytes + 1, dtype=np.int8)
+        for end in ends:
+            cut[end] += 1
+        before = np.cumsum(cut == 2)
+        groups = [before[end - 1] for end in ends]
+        n_groups = int(before[-1])
+        held = [np.bincount(x, minlength=n_groups) for x in groups]
+        word = np.zeros(n_groups, dtype=np.int64)
+        word[groups[0]] = np.repeat(np.arange(len(records)), n_a)
+        links = held[0] * held[1]
+        sums = [np.bincount(word, x, len(records)).astype(np.int64) for x in (None, links)]
+        self.counts = np.array([n_a, n_b, *sums])
+        self.shown = self._shown(ids, groups, word, len(records))
+
+        large = links > LARGE_GROUP
+        first = [np.cumsum(x) - x for x in held]
+        number = np.where(large, 0, links)
+        owner = np.repeat(np.arange(n_groups), number)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)
+        a, b = np.divmod(place, held[1][owner])
+        pairs = ids[0][first[0][owner] + a] * PAIR + ids[1][first[1][owner] + b]
+        times = None
+        if large.any():
+            times = np.ones(len(pairs), dtype=np.int64)
+            for group in np.flatnonzero(large):
+                (a, n), (b, m) = (np.unique(x[low[group]:low[group] + size[group]],
+                                            return_counts=True)
+                                  for x, low, size in zip(ids, first, held))
+                pairs = np.append(pairs, np.add.outer(a * PAIR, b))
+                times = np.append(times, np.outer(n, m))
+                owner = np.append(owner, np.full(len(a) * len(b), group))
+            order = np.argsort(owner, kind="stable")
+            pairs, times, owner = pairs[order], times[order], owner[order]
+        self.pairs, self.times = pairs, times
+        self.first_pair = np.searchsorted(word[owner], np.arange(len(records) + 1))
+
+    @staticmethod
+    def _shown(ids: list[np.ndarray], groups: list[np.ndarray], word: np.ndarray,
+               n_words: int) -> list[bytes]:
+        """Every word's groups as text: ids joined by commas, sides by bars, groups by semicolons."""
+        side = np.concatenate([2 * groups[0], 2 * groups[1] + 1])
+        order = np.argsort(side, kind="stable")  # merges two sorted runs
+        side, number = side[order], np.concatenate(ids)[order]
+        owner = word[side // 2]
+        letters = np.zeros((len(side), ID_DIGITS + 1), dtype=np.uint8)
+        rest = number
+        for place in range(ID_DIGITS - 1, -1, -1):
+            letters[:, place] = np.where((rest > 0) | (place == ID_DIGITS - 1), rest % 10 + 48, 0)
+            rest = rest // 10
+        same, near = side[1:] == side[:-1], side[1:] // 2 == side[:-1] // 2
+        letters[:-1, -1] = np.where(same, ord(","), np.where(near, ord("|"), np.where(
+            owner[1:] == owner[:-1], ord(";"), 0)))
+        used = letters > 0
+        text = letters[used].tobytes()
+        ends = np.append(0, np.cumsum(used.sum(axis=1)))
+        bounds = ends[np.searchsorted(owner, np.arange(n_words + 1))].tolist()
+        return [text[low:high] for low, high in zip(bounds[:-1], bounds[1:])]
+
+
+def align_block(texts: pa.Array, known: WordTokens) -> dict[str, object]:
     """Measures, groups_sha256, and the distinct pairs of every text with their numbers of links."""
     block = Texts.of(pc.binary_join_element_wise("", texts.cast(pa.string()), " "))
     parts = Parts(block, word_starts(block))
-    found, number = aligner.find(parts)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(parts.first))
-    spelt = np.array([x is not None for x in found], dtype=bool)
-    kept = np.bincount(text_of, ~spelt[number], len(texts)) == 0
+    records, number = known.find(parts)
+    words = AlignedWords(records, known.sizes)
+    n = len(texts)
+    text_of = np.repeat(np.arange(n), np.diff(parts.first))
+    kept = np.bincount(text_of, ~words.spelt[number], n) == 0
     kept &= np.diff(block.bounds) > 1
-    found = [x or (0, 0, 0, 0, b"", [], []) for x in found]
-    counts = np.array([x[:4] for x in found], dtype=np.int64).reshape(-1, 4)[number]
-    out = {name: np.where(kept, np.bincount(text_of, counts[:, i], len(texts)), 0).astype(np.int64)
-           for i, name in enumerate(MEASURES)}
-    shown = [x[4] for x in found]
+    out = {name: np.where(kept, np.bincount(text_of, count[number], n), 0).astype(np.int64)
+           for name, count in zip(MEASURES, words.counts)}
     order = number.tolist()
     out["groups_sha256"] = [
-        hashlib.sha256(b";".join([shown[i] for i in order[low:high]])).hexdigest() if keep else ""
+        hashlib.sha256(b";".join([words.shown[i] for i in order[low:high]])).hexdigest()
+        if keep else ""
         for keep, low, high in zip(kept, parts.first[:-1].tolist(), parts.first[1:].tolist())]
 
-    length = np.array([len(x[5]) for x in found], dtype=np.int64)
-    before = np.cumsum(length) - length
     used = np.flatnonzero(kept[text_of])
-    place = spread(before[number[used]], length[number[used]])
-    pairs = np.fromiter(chain.from_iterable(x[5] for x in found), np.int64, length.sum())[place]
-    links = np.fromiter(chain.from_iterable(x[6] for x in found), np.int64, length.sum())[place]
-    owner = np.repeat(text_of[used], length[number[used]])
-    order = np.lexsort((pairs, owner))
-    pairs, links, owner = pairs[order], links[order], owner[order]
-    start = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1]))
-                           if len(pairs) else [])
-    links = np.add.reduceat(links, start) if len(pairs) else links
-    ends = pa.array(np.searchsorted(owner[start], np.arange(len(texts) + 1)), pa.int32())
-    out["pairs"] = pa.ListArray.from_arrays(ends, pa.array(pairs[start]))
+    length = np.diff(words.first_pair)[number[used]]
+    place = spread(words.first_pair[:-1][number[used]], length)
+    distinct, pair = np.unique(words.pairs, return_inverse=True)
+    # Sorting single numbers brings equal pairs of a text together.
+    key = np.repeat(text_of[used], length) * len(distinct) + pair[place]
+    if words.times is None:
+        key, links = np.unique(key, return_counts=True)
+    else:
+        order = np.argsort(key)
+        key, first = np.unique(key[order], return_index=True)
+        links = np.add.reduceat(words.times[place][order], first)
+    owner, pair = np.divmod(key, max(len(distinct), 1))
+    ends = pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32())
+    out["pairs"] = pa.ListArray.from_arrays(ends, pa.array(distinct[pair]))
     out["links"] = pa.ListArray.from_arrays(ends, pa.array(links))
     return out
 
@@ -185,11 +243,11 @@ def align_texts(documents: DataFrame, definition: str, model: bytes) -> DataFram
     shared = documents.sparkSession.sparkContext.broadcast((definition, model))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = word_aligner(*shared.value)
+        known = word_tokens(*shared.value)
         for block in blocks(batches):
             yield pa.RecordBatch.from_pydict(
                 {"text_key": block.column("text_key"), "copies": block.column("copies")}
-                | align_block(block.column("text"), aligner))
+                | align_block(block.column("text"), known))
 
     return (documents.where("text <> ''").groupBy("text").agg(F.count("*").alias("copies"))
             .select(text_key("text").alias("text_key"), "copies", "text")
