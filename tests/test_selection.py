@@ -1,6 +1,5 @@
 """Model selection: grids rank every configuration, bundles reload identically."""
 
-import inspect
 import json
 
 from pyspark.sql import functions as F
@@ -42,32 +41,23 @@ def test_final_evaluation_writes_all_tables(spark, odd, tmp_path):
     assert {row.feature for row in tables["importance"].collect()} == set(sel.FEATURES)
 
 
-def test_searches_draw_the_full_number_of_trials():
-    trials = sel.draw_trials()
-    assert [t["family"] for t in trials].count("forest") == 50
-    assert [t["family"] for t in trials].count("boosted") == 200
-    assert all(200 <= t["rounds"] <= 800 for t in trials if t["family"] == "boosted")
-    for job, name in ((sel.random_search_trials, "n_boosted"), (sel.select_classifier, "n_boosted"),
-                      (sel.cost_sensitive_search, "n_trials")):
-        assert inspect.signature(job).parameters[name].default == 200
-
-
-def test_trial_draws_are_seeded_and_inside_the_spaces():
-    a, b = sel.draw_trials(5, 5, seed=3), sel.draw_trials(5, 5, seed=3)
-    assert a == b
-    for t in a:
-        if t["family"] == "forest":
-            assert all(t[k] in v for k, v in sel.FOREST_SPACE.items())
-        else:
-            lo, hi = sel.BOOSTED_SPACE["step"]
-            assert lo <= t["step"] <= hi
-            assert sel.BOOSTED_SPACE["rounds"][0] <= t["rounds"] <= sel.BOOSTED_SPACE["rounds"][1]
+def test_reloaded_boosted_winner_with_flags_scores_identically(spark, odd):
+    out = sel.winner_bundle_roundtrip(spark, odd, {
+        "imputer": "mean+flags", "strategy": "smote", "family": "boosted",
+        "params": json.dumps({"rounds": 4, "max_depth": 3})})
+    assert out.select("family").distinct().collect() == [("boosted",)]
+    assert out.filter(~F.col("identical") | F.col("identical").isNull()).count() == 0
 
 
-def test_cost_sensitive_score_rule(spark, odd):
-    out = sel.cost_sensitive_search(spark, odd, n_trials=2, rounds=(2, 4)).toPandas()
-    assert set(out["mode"]) <= {"cost", "binary"}
-    for r in out.itertuples():
-        want = r.recall if r.precision >= sel.PRECISION_FLOOR else 0.0
-        assert r.score == want
-        json.loads(r.params)
+def test_flags_of_a_winner_reach_later_steps(spark, odd, tmp_path):
+    rows = [(1, "mean", 0.30), (1, "linear", 0.20), (1, "mean+flags", 0.35),
+            (2, "mean", 0.25), (2, "linear", 0.27), (2, "linear+flags", 0.10)]
+    scores = spark.createDataFrame(rows, "universe_id long, method string, val_macro_f1 double")
+    assert sel.winning_imputer(scores) == "mean+flags"
+    assert sel.winning_imputer(scores.filter("method <> 'mean+flags'")) == "mean"
+    compared = sel.compare_rebalancers(spark, odd, "mean+flags").toPandas()
+    assert set(compared["imputer"]) == {"mean+flags"} and set(compared["strategy"]) == set(sel.REBALANCERS)
+    choice = {"imputer": "mean+flags", "strategy": "none", "family": "logistic", "params": "{}"}
+    sel.final_evaluation(spark, odd, choice, str(tmp_path / "out"))
+    features = {r.feature for r in spark.read.parquet(str(tmp_path / "out" / "importance")).collect()}
+    assert features == set(sel.FEATURES + sel.FLAGS)

@@ -7,12 +7,13 @@ coefficients) is learned on train rows of the universe only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import REGIME_CLASSES
-from tidemark.operators import (calibration, classify, detection, explain, impute, rebalance,
-                                trees)
+from tidemark.operators import (boosting, calibration, classify, detection, explain, impute,
+                                rebalance, trees)
 from tidemark.plans import regimes
 from tidemark.session import run_folder
 
@@ -136,65 +137,62 @@ def _tree_input(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return train, held_out
 
 
-def classify_forest(spark: SparkSession, root: str, num_trees: int = 400, max_depth: int = 30,
-                    min_instances: int = 1, subset: str = "sqrt",
-                    weights: str = "balanced", seed: int = 42) -> DataFrame:
+def _forest(train: DataFrame, weights: str, num_trees: int = 400, max_depth: int = 30,
+            min_instances: int = 1, subset: str = "sqrt", seed: int = 42) -> Model:
+    return trees.fit_forest(train, FEATURES, weight_col=_weight_column(weights),
+                            num_trees=num_trees, max_depth=max_depth,
+                            min_instances=min_instances, subset=subset, seed=seed)
+
+
+def classify_forest(spark: SparkSession, root: str, weights: str = "balanced",
+                    **settings) -> DataFrame:
     """Weighted random forest over the panel's train rows; val and test probabilities.
 
-    Trees grow to MLlib's greatest depth unless told otherwise.
+    Unless ``settings`` say otherwise, 400 trees grow to MLlib's greatest depth.
     """
     train, held_out = _tree_input(spark, root)
-    model = trees.fit_forest(train, FEATURES, weight_col=_weight_column(weights),
-                             num_trees=num_trees, max_depth=max_depth,
-                             min_instances=min_instances, subset=subset, seed=seed)
-    return trees.forest_probabilities(model, held_out, FEATURES, [*KEY, "bar_date", "split"])
+    return trees.forest_probabilities(_forest(train, weights, **settings), held_out, FEATURES,
+                                      [*KEY, "bar_date", "split"])
 
 
-def classify_boosted(spark: SparkSession, root: str, rounds: int = 400, max_depth: int = 6,
-                     step: float = 0.1, subsample: float = 0.9, colsample: float = 0.9,
-                     weights: str = "none", seed: int = 42) -> DataFrame:
-    """One-versus-rest boosted trees over the panel; normalised class probabilities.
+def classify_boosted(spark: SparkSession, root: str, weights: str = "none",
+                     **settings) -> DataFrame:
+    """Boosted trees over the panel's train rows; val and test probabilities of the four classes.
 
-    Row subsampling per round and feature subsampling per split regularise
-    the ensemble, with the learning rate; MLlib has no L1 / L2 leaf penalty.
+    ``settings`` are those of :class:`boosting.Settings`: 400 rounds of depth
+    6 by default, with sampled rows and features and shrunken leaves.
     """
     train, held_out = _tree_input(spark, root)
-    models = trees.fit_boosted(train, FEATURES, weight_col=_weight_column(weights),
-                               max_iter=rounds, max_depth=max_depth, step=step,
-                               subsample=subsample, subset=str(colsample), seed=seed)
-    return trees.boosted_probabilities(models, held_out, FEATURES, [*KEY, "bar_date", "split"])
+    chosen = boosting.Settings(weight=_weight_column(weights) or "one", **settings)
+    model = boosting.fit_ensemble(train, FEATURES, [*KEY, "bar_date"], chosen)
+    return boosting.class_probabilities(held_out, model, [*KEY, "bar_date", "split"])
 
 
-def binary_crash_detector(spark: SparkSession, root: str, rounds: int = 400,
-                          max_depth: int = 6, step: float = 0.1, subsample: float = 0.9,
-                          seed: int = 42) -> DataFrame:
+def binary_crash_detector(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Crash-versus-rest boosted trees weighted by the negative / positive ratio.
 
     Returns each val and test day's crash score with its actual next-day
     regime, ready for the PR curve and the operating-point search.
     """
     train, held_out = _tree_input(spark, root)
-    model = trees.fit_binary(train, FEATURES, F.col("regime") == "crash",
-                             weight_col="crash_weight", max_iter=rounds, max_depth=max_depth,
-                             step=step, subsample=subsample, seed=seed)
-    return trees.binary_scores(model, held_out, FEATURES,
-                               [*KEY, "bar_date", "split", "regime"])
+    chosen = boosting.Settings(weight="crash_weight", binary=True, **settings)
+    model = boosting.fit_ensemble(train, FEATURES, [*KEY, "bar_date"], chosen)
+    keep = [*KEY, "bar_date", "split", "regime"]
+    return boosting.stage_probabilities(held_out, model, keep).select(
+        *keep, F.col("p")[0].alias("crash_score"))
 
 
-def shap_importance(spark: SparkSession, root: str, num_trees: int = 50, max_depth: int = 8,
-                    seed: int = 42) -> DataFrame:
+def shap_importance(spark: SparkSession, root: str, weights: str = "balanced",
+                    **settings) -> DataFrame:
     """Mean absolute Tree SHAP per universe, feature and class on test rows.
 
-    The forest is a smaller one than that of :func:`classify_forest`: exact
-    attributions visit every leaf of every tree, which deep trees forbid.
-    ``mean_over_classes`` averages a feature's importance over the classes.
+    Explains the forest of :func:`classify_forest`, fitted with the same
+    settings. ``mean_over_classes`` averages a feature's importance over the
+    classes.
     """
-    from pyspark.sql import Window
-
     train, held_out = _tree_input(spark, root)
-    model = trees.fit_forest(train, FEATURES, weight_col="balanced", num_trees=num_trees,
-                             max_depth=max_depth, seed=seed)
-    leaves, _ = explain.forest_leaves(spark, model, run_folder(spark, "shap_forest"))
+    leaves = explain.forest_leaves(spark, _forest(train, weights, **settings), len(FEATURES),
+                                   len(REGIME_CLASSES))
     test = held_out.filter(F.col("split") == "test")
     imp = explain.mean_abs_shap(test, leaves, FEATURES, REGIME_CLASSES, KEY)
     mean = F.avg("mean_abs_shap").over(Window.partitionBy(*KEY, "feature"))

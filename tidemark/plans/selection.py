@@ -4,11 +4,11 @@ Every comparison fits on train rows and scores macro-F1 on validation rows
 of each universe; a method's panel score is the mean of its per-universe
 scores. The steps chain as in a research workflow: pick an imputer, then a
 rebalancer with that imputer, then tune three classifier families on the
-data they prepare, keep the best, evaluate it on test and bundle it.
+data they prepare (:mod:`tidemark.plans.searches`), keep the best, evaluate it
+on test and bundle it.
 
 Per-universe fits (logistic regression) run one universe per task for all
-configurations at once; tree ensembles are fitted by MLlib on the pooled
-panel. Intermediate tables that later steps reuse are checkpointed to the
+configurations at once; tree ensembles are fitted on the pooled panel. Intermediate tables that later steps reuse are checkpointed to the
 session's shared folder, which cuts lineage and keeps one computation.
 """
 
@@ -16,16 +16,14 @@ from __future__ import annotations
 
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import REGIME_CLASSES
-from tidemark.operators import classify, detection, impute, metrics, rebalance, trees
+from tidemark.operators import boosting, classify, detection, explain, impute, metrics, rebalance, trees
 from tidemark.plans import modeling
 from tidemark.session import run_folder, shared_root
 
@@ -36,21 +34,9 @@ FLAGS = [f"was_missing_{c}" for c in FEATURES]
 IMPUTERS = ("mean", "median", "ffill", "linear", "knn", "iterative")
 REBALANCERS = ("none", "class_weights", "undersample", "smote", "adasyn", "smote_enn",
                "shifts")
-PRECISION_FLOOR = 0.10
 
-# Random-search spaces and the number of draws from each. MLlib runs Spark jobs
-# for every boosting round of every class, so the full boosted search takes a
-# cluster many hours; callers with less time pass fewer draws.
-FOREST_SPACE = {"num_trees": [200, 400, 800], "max_depth": [30, 6, 10, 20],
-                "min_instances": [1, 2, 5, 10], "subset": ["sqrt", "log2", "0.5"]}
-BOOSTED_SPACE = {"step": (0.01, 0.30), "max_depth": (3, 10), "rounds": (200, 800),
-                 "subsample": (0.6, 1.0), "colsample": (0.6, 1.0)}
-FOREST_DRAWS = 50
-BOOSTED_DRAWS = 200
-COST_SENSITIVE_DRAWS = 200
 
-
-def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     shared_root(spark)
     return df.checkpoint(eager=True)
 
@@ -59,8 +45,15 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def imputed(spark: SparkSession, root: str, method: str) -> DataFrame:
-    """Regime rows with splits, filled by one of :data:`IMPUTERS`."""
+    """Regime rows with splits, filled by one of :data:`IMPUTERS`.
+
+    ``<method>+flags`` adds eight 0/1 features that mark what was missing.
+    """
     rows = modeling.regime_rows(spark, root)
+    if method.endswith("+flags"):
+        flags = impute.missing_flags(rows.select(*ROW, *FEATURES), {c: c for c in FEATURES})
+        filled = imputed(spark, root, method.removesuffix("+flags"))
+        return filled.join(flags.select(*ROW, *(F.col(c).cast("double").alias(c) for c in FLAGS)), ROW)
     if method in ("mean", "median"):
         return impute.impute_from_train(rows, KEY, FEATURES, method)
     if method == "ffill":
@@ -74,6 +67,11 @@ def imputed(spark: SparkSession, root: str, method: str) -> DataFrame:
     raise ValueError(f"unknown imputer {method!r}; use one of {IMPUTERS}")
 
 
+def feature_columns(rows: DataFrame) -> list[str]:
+    """The features that prepared rows have: with or without missing flags."""
+    return [c for c in FEATURES + FLAGS if c in rows.columns]
+
+
 def _val_macro_f1(preds: DataFrame, truth: DataFrame, group: list[str]) -> DataFrame:
     """Macro-F1 over labelled validation rows per ``group``."""
     val = preds.filter(F.col("split") == "val").join(truth, ROW)
@@ -112,13 +110,13 @@ def compare_imputers(spark: SparkSession, root: str) -> DataFrame:
     for m in IMPUTERS:
         v = imputed(spark, root, m).withColumn("method", F.lit(m))
         variants = v if variants is None else variants.unionByName(v)
-    variants = _checkpointed(spark, variants)
+    variants = checkpointed(spark, variants)
     one = variants.filter(F.col("method") == IMPUTERS[0])
     labelled = one.filter((F.col("split") == "train") & F.col("regime").isNotNull())
     weights = rebalance.class_weights(labelled.select(*ROW, "regime"), KEY).select(
         *ROW, "balanced")
     truth = one.select(*ROW, "regime")
-    scores = _checkpointed(spark, _val_macro_f1(
+    scores = checkpointed(spark, _val_macro_f1(
         _balanced_logistic(variants, keys, FEATURES, weights), truth, keys))
     best = (_ranked(scores, KEY, "method").filter(F.col("rank") == 1)
             .select(*KEY, "method"))
@@ -141,6 +139,22 @@ def panel_winner(scores: DataFrame, column: str) -> str:
     return row[column]
 
 
+def winning_imputer(scores: DataFrame) -> str:
+    """The panel winner of :func:`compare_imputers`, with missing flags if they help it.
+
+    Every universe retries only its own best method with flags. So the best
+    method without flags is found first; it gets them if, over the universes
+    that tried them, flags raise the mean score.
+    """
+    plain = panel_winner(scores.filter(~F.col("method").endswith("+flags")), "method")
+    both = (scores.filter(F.col("method").endswith("+flags"))
+            .select(*KEY, F.regexp_replace("method", "[+]flags$", "").alias("method"),
+                    F.col("val_macro_f1").alias("flagged"))
+            .join(scores, [*KEY, "method"]).filter(F.col("method") == plain))
+    gain = both.agg(F.avg(F.col("flagged") - F.col("val_macro_f1"))).first()[0]
+    return f"{plain}+flags" if gain is not None and gain > 0 else plain
+
+
 # --------------------------------------------------------------- rebalancers
 
 
@@ -148,7 +162,8 @@ def training_rows(spark: SparkSession, root: str, base: DataFrame,
                   strategy: str) -> tuple[DataFrame, str | None]:
     """Labelled train rows prepared by ``strategy`` and the weight column to fit with."""
     train = base.filter((F.col("split") == "train") & F.col("regime").isNotNull())
-    cols = [*KEY, "bar_date", "split", *FEATURES, "regime"]
+    features = feature_columns(base)
+    cols = [*KEY, "bar_date", "split", *features, "regime"]
     if strategy in ("none", "shifts"):
         return train.select(*cols), None
     if strategy == "class_weights":
@@ -158,7 +173,7 @@ def training_rows(spark: SparkSession, root: str, base: DataFrame,
     resamplers = {"smote": rebalance.smote, "adasyn": rebalance.adasyn,
                   "smote_enn": rebalance.smote_enn}
     if strategy in resamplers:
-        grown = resamplers[strategy](train.select(*cols).drop("split"), KEY, FEATURES)
+        grown = resamplers[strategy](train.select(*cols).drop("split"), KEY, features)
         return grown.drop("synthetic").withColumn("split", F.lit("train")).select(*cols), None
     raise ValueError(f"unknown rebalancer {strategy!r}; use one of {REBALANCERS}")
 
@@ -167,18 +182,19 @@ def _strategy_predictions(spark: SparkSession, root: str, base: DataFrame,
                           strategies: tuple[str, ...]) -> DataFrame:
     """Logistic val / test predictions per (universe, strategy), fitted per strategy."""
     keys = [*KEY, "strategy"]
+    features = feature_columns(base)
     held_out = base.filter(F.col("split").isin("val", "test")).select(
-        *KEY, "bar_date", "split", *FEATURES, "regime")
+        *KEY, "bar_date", "split", *features, "regime")
     parts = None
     for s in strategies:
         train, weight = training_rows(spark, root, base, s)
         train = train.withColumn("w", F.col(weight) if weight else F.lit(1.0)).select(
-            *KEY, "bar_date", "split", *FEATURES, "regime", "w")
+            *KEY, "bar_date", "split", *features, "regime", "w")
         rows = train.unionByName(held_out.withColumn("w", F.lit(1.0))) \
             .withColumn("strategy", F.lit(s))
         parts = rows if parts is None else parts.unionByName(rows)
-    scaled = impute.standardize_from_train(parts, keys, FEATURES)
-    return classify.logistic_predictions(scaled, keys, "bar_date", FEATURES, weight_col="w")
+    scaled = impute.standardize_from_train(parts, keys, features)
+    return classify.logistic_predictions(scaled, keys, "bar_date", features, weight_col="w")
 
 
 def compare_rebalancers(spark: SparkSession, root: str, imputer: str | None = None) -> DataFrame:
@@ -189,11 +205,10 @@ def compare_rebalancers(spark: SparkSession, root: str, imputer: str | None = No
     probabilities and scored on the same rows). The imputer defaults to the
     panel winner of :func:`compare_imputers`.
     """
-    imputer = imputer or panel_winner(
-        compare_imputers(spark, root).filter(~F.col("method").contains("+")), "method")
-    base = _checkpointed(spark, imputed(spark, root, imputer))
+    imputer = imputer or winning_imputer(compare_imputers(spark, root))
+    base = checkpointed(spark, imputed(spark, root, imputer))
     fitted = [s for s in REBALANCERS if s != "shifts"]
-    preds = _checkpointed(spark, _strategy_predictions(spark, root, base, tuple(fitted)))
+    preds = checkpointed(spark, _strategy_predictions(spark, root, base, tuple(fitted)))
     truth = _truth(spark, root)
     scores = _val_macro_f1(preds, truth, [*KEY, "strategy"])
     untouched = (preds.filter((F.col("strategy") == "none") & (F.col("split") == "val"))
@@ -211,10 +226,10 @@ def compare_rebalancers(spark: SparkSession, root: str, imputer: str | None = No
 # ------------------------------------------------------------------ searches
 
 
-def _prepared(spark: SparkSession, root: str, imputer: str,
+def prepare_rows(spark: SparkSession, root: str, imputer: str,
               strategy: str) -> tuple[DataFrame, DataFrame, str | None]:
     """Train rows (prepared by ``strategy``) and val / test rows, all filled."""
-    base = _checkpointed(spark, imputed(spark, root, imputer).fillna(0.0, subset=FEATURES))
+    base = checkpointed(spark, imputed(spark, root, imputer).fillna(0.0, subset=FEATURES))
     train, weight = training_rows(spark, root, base, strategy)
     held_out = base.filter(F.col("split").isin("val", "test"))
     return train, held_out, weight
@@ -225,18 +240,22 @@ def _fitted_truth(train: DataFrame, held_out: DataFrame) -> DataFrame:
     return held_out.select(*ROW, "regime").join(train.select(*KEY).distinct(), KEY, "left_semi")
 
 
+def _scaled_rows(train: DataFrame, held_out: DataFrame, weight: str | None) -> DataFrame:
+    """Train rows with their weight as ``w`` and held-out rows, scaled by the train rows."""
+    features = feature_columns(held_out)
+    columns = [*KEY, "bar_date", "split", *features, "regime", "w"]
+    rows = (train.withColumn("w", F.col(weight) if weight else F.lit(1.0)).select(*columns)
+            .unionByName(held_out.withColumn("w", F.lit(1.0)).select(*columns)))
+    return impute.standardize_from_train(rows, KEY, features)
+
+
 def logistic_grid_search(spark: SparkSession, root: str, imputer: str = "mean",
                          strategy: str = "class_weights", prepared=None) -> DataFrame:
     """Val macro-F1 of every (C, penalty) per universe; rank 1 is kept."""
-    train, held_out, weight = prepared or _prepared(spark, root, imputer, strategy)
-    keys = KEY
-    w = F.col(weight) if weight else F.lit(1.0)
-    rows = (train.withColumn("w", w).select(*KEY, "bar_date", "split", *FEATURES, "regime", "w")
-            .unionByName(held_out.select(*KEY, "bar_date", "split", *FEATURES, "regime")
-                         .withColumn("w", F.lit(1.0))))
-    scaled = impute.standardize_from_train(rows, keys, FEATURES)
-    preds = classify.logistic_grid_predictions(scaled, keys, "bar_date", FEATURES,
-                                               weight_col="w")
+    train, held_out, weight = prepared or prepare_rows(spark, root, imputer, strategy)
+    features = feature_columns(held_out)
+    preds = classify.logistic_grid_predictions(_scaled_rows(train, held_out, weight), KEY,
+                                               "bar_date", features, weight_col="w")
     truth = _fitted_truth(train, held_out)
     scores = _val_macro_f1(preds, truth, [*KEY, "c", "penalty"])
     rank = F.row_number().over(Window.partitionBy(*KEY).orderBy(
@@ -244,86 +263,23 @@ def logistic_grid_search(spark: SparkSession, root: str, imputer: str = "mean",
     return scores.withColumn("rank", rank).select(*KEY, "c", "penalty", "val_macro_f1", "rank")
 
 
-def draw_trials(n_forest: int = FOREST_DRAWS, n_boosted: int = BOOSTED_DRAWS,
-                seed: int = 42) -> list[dict]:
-    """Seeded draws, with replacement, from the forest and boosted spaces."""
-    rng = np.random.default_rng(seed)
-    out = []
-    for i in range(n_forest):
-        out.append({"family": "forest", "trial": i,
-                    **{k: v[int(rng.integers(len(v)))] for k, v in FOREST_SPACE.items()}})
-    for i in range(n_boosted):
-        lo, hi = BOOSTED_SPACE["step"]
-        out.append({"family": "boosted", "trial": i,
-                    "step": float(np.exp(rng.uniform(np.log(lo), np.log(hi)))),
-                    "max_depth": int(rng.integers(BOOSTED_SPACE["max_depth"][0],
-                                                  BOOSTED_SPACE["max_depth"][1] + 1)),
-                    "rounds": int(rng.integers(BOOSTED_SPACE["rounds"][0],
-                                               BOOSTED_SPACE["rounds"][1] + 1)),
-                    "subsample": float(rng.uniform(*BOOSTED_SPACE["subsample"])),
-                    "colsample": float(rng.uniform(*BOOSTED_SPACE["colsample"]))})
-    return out
-
-
-def _tree_models(trial: dict, train: DataFrame, weight: str | None,
-                 seed: int = 42) -> dict[str, Model]:
-    """The fitted models of a trial by name: one forest, or one boosted model per class."""
+def fit_tree_model(trial: dict, train: DataFrame, weight: str | None,
+                   seed: int = 42) -> Model | boosting.Ensembles:
+    """The fitted forest or boosted ensemble of a trial's settings."""
+    features = feature_columns(train)
+    settings = {k: v for k, v in trial.items() if k not in ("family", "trial")}
     if trial["family"] == "forest":
-        return {"forest": trees.fit_forest(
-            train, FEATURES, weight_col=weight, num_trees=trial["num_trees"],
-            max_depth=trial["max_depth"], min_instances=trial["min_instances"],
-            subset=trial["subset"], seed=seed)}
-    return trees.fit_boosted(train, FEATURES, weight_col=weight, max_iter=trial["rounds"],
-                             max_depth=trial["max_depth"], step=trial["step"],
-                             subsample=trial["subsample"],
-                             subset=f"{trial['colsample']:.4f}", seed=seed)
+        return trees.fit_forest(train, features, weight_col=weight, seed=seed, **settings)
+    return boosting.fit_ensemble(train.withColumn("balanced", F.col(weight) if weight else F.lit(1.0)),
+                                 features, ROW, boosting.Settings(
+                                     **settings | {"weight": "balanced", "seed": seed}))
 
 
-def _tree_scores(models: dict[str, Model], held_out: DataFrame) -> DataFrame:
+def tree_scores(model: Model | boosting.Ensembles, held_out: DataFrame) -> DataFrame:
     keep = [*KEY, "bar_date", "split"]
-    if "forest" in models:
-        return trees.forest_probabilities(models["forest"], held_out, FEATURES, keep)
-    return trees.boosted_probabilities(models, held_out, FEATURES, keep)
-
-
-def _params(trial: dict) -> str:
-    return json.dumps({k: v for k, v in trial.items() if k not in ("family", "trial")},
-                      sort_keys=True)
-
-
-def random_search_trials(spark: SparkSession, root: str, n_forest: int = FOREST_DRAWS,
-                         n_boosted: int = BOOSTED_DRAWS, seed: int = 42, imputer: str = "mean",
-                         strategy: str = "class_weights", parallelism: int = 2,
-                         prepared=None) -> DataFrame:
-    """One row per drawn configuration: family, params and panel val macro-F1.
-
-    Trials are independent MLlib fits on the same prepared (checkpointed)
-    data, submitted from ``parallelism`` driver threads so their jobs share
-    the cluster.
-    """
-    if prepared is None:
-        train, held_out, weight = _prepared(spark, root, imputer, strategy)
-        train = _checkpointed(spark, train)
-    else:
-        train, held_out, weight = prepared
-    truth = _fitted_truth(train, held_out)
-    trials = draw_trials(n_forest, n_boosted, seed)
-
-    def score(trial: dict) -> DataFrame:
-        preds = _tree_scores(_tree_models(trial, train, weight, seed), held_out)
-        per_universe = _checkpointed(spark, _val_macro_f1(preds, truth, KEY))
-        return per_universe.agg(F.avg("val_macro_f1").alias("val_macro_f1")).select(
-            F.lit(trial["family"]).alias("family"), F.lit(trial["trial"]).alias("trial"),
-            F.lit(_params(trial)).alias("params"), "val_macro_f1")
-
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        parts = list(pool.map(score, trials))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    rank = F.row_number().over(Window.partitionBy("family").orderBy(
-        F.col("val_macro_f1").desc_nulls_last(), "trial"))
-    return out.withColumn("rank", rank)
+    if isinstance(model, boosting.Ensembles):
+        return boosting.class_probabilities(held_out, model, keep)
+    return trees.forest_probabilities(model, held_out, feature_columns(held_out), keep)
 
 
 # ------------------------------------------------------------------ selection
@@ -331,50 +287,11 @@ def random_search_trials(spark: SparkSession, root: str, n_forest: int = FOREST_
 
 def choose_methods(spark: SparkSession, root: str) -> tuple[str, str]:
     """Panel winners: the imputer, then the rebalancer with that imputer."""
-    imp = panel_winner(
-        compare_imputers(spark, root).filter(~F.col("method").contains("+")), "method")
+    imp = winning_imputer(compare_imputers(spark, root))
     reb = panel_winner(compare_rebalancers(spark, root, imp), "strategy")
     return imp, reb
 
 
-def _family_scores(spark: SparkSession, root: str, imputer: str, strategy: str,
-                   n_forest: int, n_boosted: int, seed: int) -> DataFrame:
-    train, held_out, weight = _prepared(spark, root, imputer, strategy)
-    prepared = (_checkpointed(spark, train), held_out, weight)
-    grid = logistic_grid_search(spark, root, imputer, strategy, prepared)
-    logistic = (grid.filter(F.col("rank") == 1)
-                .agg(F.avg("val_macro_f1").alias("val_macro_f1"))
-                .select(F.lit("logistic").alias("family"),
-                        F.lit(json.dumps({"per_universe": "best (c, penalty)"}))
-                        .alias("params"), "val_macro_f1"))
-    tree_trials = (random_search_trials(spark, root, n_forest, n_boosted, seed, imputer,
-                                        strategy, prepared=prepared)
-                   .filter(F.col("rank") == 1).select("family", "params", "val_macro_f1"))
-    return logistic.unionByName(tree_trials)
-
-
-def select_classifier(spark: SparkSession, root: str, imputer: str | None = None,
-                      strategy: str | None = None, n_forest: int = FOREST_DRAWS,
-                      n_boosted: int = BOOSTED_DRAWS, seed: int = 42) -> DataFrame:
-    """Tune logistic (grid), forest and boosted (random search); keep the best family.
-
-    Data are prepared with the winning imputer and rebalancer (computed
-    unless given); a class-shift winner means untouched data. Families are
-    compared on the universes with labelled train rows. One row per family
-    with ``chosen`` marking the winner; the model is not refitted on
-    validation rows.
-    """
-    if imputer is None or strategy is None:
-        imp, reb = choose_methods(spark, root)
-        imputer, strategy = imputer or imp, strategy or reb
-    scores = _family_scores(spark, root, imputer, strategy, n_forest, n_boosted, seed)
-    rank = F.row_number().over(Window.orderBy(F.col("val_macro_f1").desc_nulls_last(),
-                                              "family"))
-    return (scores.withColumn("_r", rank)
-            .select(F.lit(imputer).alias("imputer"), F.lit(strategy).alias("strategy"),
-                    "family", "params", "val_macro_f1", (F.col("_r") == 1).alias("chosen")))
-
-
 DEFAULT_FOREST = {"num_trees": 400, "max_depth": 30, "min_instances": 1, "subset": "sqrt"}
 
 
@@ -383,14 +300,14 @@ def default_choice(spark: SparkSession, root: str, imputer: str = "mean",
     """The better of two models that need no long search, by mean validation macro-F1.
 
     The best logistic model of the grid competes with the default forest, in
-    the form of a chosen row of :func:`select_classifier`.
+    the form of a chosen row of :func:`searches.select_classifier`.
     """
-    train, held_out, weight = _prepared(spark, root, imputer, strategy)
-    train = _checkpointed(spark, train)
+    train, held_out, weight = prepare_rows(spark, root, imputer, strategy)
+    train = checkpointed(spark, train)
     grid = logistic_grid_search(spark, root, prepared=(train, held_out, weight))
     choices = [{"imputer": imputer, "strategy": strategy, "family": family, "params": params}
                for family, params in (("logistic", "{}"), ("forest", json.dumps(DEFAULT_FOREST)))]
-    forest = _tree_scores(_tree_models(_trial(choices[1]), train, weight), held_out)
+    forest = tree_scores(fit_tree_model(_trial(choices[1]), train, weight), held_out)
     scores = [table.agg(F.avg("val_macro_f1")).first()[0] or 0.0 for table in (
         grid.filter(F.col("rank") == 1),
         _val_macro_f1(forest, _fitted_truth(train, held_out), KEY))]
@@ -400,23 +317,18 @@ def default_choice(spark: SparkSession, root: str, imputer: str = "mean",
 def _chosen_predictions(spark: SparkSession, root: str, choice, seed: int = 42,
                         prepared=None, best: DataFrame | None = None) -> DataFrame:
     """Val and test predictions of the chosen family, refitted on train rows."""
-    prepared = prepared or _prepared(spark, root, choice["imputer"], choice["strategy"])
+    prepared = prepared or prepare_rows(spark, root, choice["imputer"], choice["strategy"])
     train, held_out, weight = prepared
     if choice["family"] == "logistic":
         if best is None:
             grid = logistic_grid_search(spark, root, choice["imputer"], choice["strategy"],
                                         prepared)
             best = grid.filter(F.col("rank") == 1).select(*KEY, "c", "penalty")
-        w = F.col(weight) if weight else F.lit(1.0)
-        rows = (train.withColumn("w", w)
-                .select(*KEY, "bar_date", "split", *FEATURES, "regime", "w")
-                .unionByName(held_out.select(*KEY, "bar_date", "split", *FEATURES, "regime")
-                             .withColumn("w", F.lit(1.0))))
-        scaled = impute.standardize_from_train(rows, KEY, FEATURES)
-        preds = classify.logistic_grid_predictions(scaled, KEY, "bar_date", FEATURES,
-                                                   weight_col="w")
+        preds = classify.logistic_grid_predictions(
+            _scaled_rows(train, held_out, weight), KEY, "bar_date", feature_columns(held_out),
+            weight_col="w")
         return preds.join(best, [*KEY, "c", "penalty"]).drop("c", "penalty")
-    return _tree_scores(_tree_models(_trial(choice), train, weight, seed), held_out)
+    return tree_scores(fit_tree_model(_trial(choice), train, weight, seed), held_out)
 
 
 def _trial(choice: dict) -> dict:
@@ -430,7 +342,7 @@ def final_evaluation(spark: SparkSession, root: str, choice: dict | None = None,
     Macro-F1, balanced accuracy, MCC, G-mean, accuracy and per-class recall.
     The report, the per-class table, confusion counts, reliability and
     feature importance are all written under ``out_dir``. ``choice`` is the
-    chosen row of :func:`select_classifier`, or that of
+    chosen row of :func:`searches.select_classifier`, or that of
     :func:`default_choice` if it is not given.
     """
     choice = choice or default_choice(spark, root)
@@ -441,15 +353,18 @@ def final_evaluation(spark: SparkSession, root: str, choice: dict | None = None,
 
 
 def _importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Importance per feature of a saved model: coefficient size, or the trees' impurity gain."""
+    """Importance per feature of a saved model: coefficient size, or mean absolute Tree SHAP."""
     methods = _methods(spark, folder)
+    features = methods["features"]
     if methods["family"] == "logistic":
-        coefs = spark.read.parquet(f"{folder}/coefficients").filter(F.col("feature").isin(FEATURES))
+        coefs = spark.read.parquet(f"{folder}/coefficients").filter(F.col("feature").isin(features))
         return coefs.groupBy("feature").agg(F.avg(F.abs("coef")).alias("importance"))
-    models = _load_models(folder, methods)
-    gains = np.mean([model.featureImportances.toArray() for model in models.values()], axis=0)
-    return spark.createDataFrame([(name, float(gain)) for name, gain in zip(FEATURES, gains)],
-                                 "feature string, importance double")
+    model, n = _load_model(spark, folder, methods), len(REGIME_CLASSES)
+    leaves = (explain.boosted_leaves(model, n) if isinstance(model, boosting.Ensembles)
+              else explain.forest_leaves(spark, model, len(features), n))
+    test = spark.read.parquet(f"{folder}/held_out").filter(F.col("split") == "test")
+    return explain.mean_abs_shap(test, leaves, features, REGIME_CLASSES, []).groupBy("feature").agg(
+        F.avg("mean_abs_shap").alias("importance"))
 
 
 def evaluation_tables(spark: SparkSession, root: str, choice: dict,
@@ -457,7 +372,7 @@ def evaluation_tables(spark: SparkSession, root: str, choice: dict,
     """The five tables of :func:`final_evaluation`, from one fit of the chosen model."""
     folder = run_folder(spark, "evaluated_model")
     save_bundle(spark, root, folder, choice, seed=seed)
-    preds = _checkpointed(spark, score_bundle(spark, folder))
+    preds = checkpointed(spark, score_bundle(spark, folder))
     test = (preds.filter(F.col("split") == "test").join(_truth(spark, root), ROW)
             .filter(F.col("regime").isNotNull()).withColumnRenamed("regime", "actual"))
     confusion = metrics.confusion_counts(test, KEY)
@@ -474,63 +389,6 @@ def evaluation_tables(spark: SparkSession, root: str, choice: dict,
     }
 
 
-# --------------------------------------------------------- cost-sensitive
-
-
-def cost_sensitive_search(spark: SparkSession, root: str, n_trials: int = COST_SENSITIVE_DRAWS,
-                          imputer: str = "mean", seed: int = 42,
-                          rounds: tuple[int, int] = BOOSTED_SPACE["rounds"]) -> DataFrame:
-    """Boosted crash detectors retuned with fixed class costs or crash weights.
-
-    Trials alternate between a four-class model weighted by the fixed costs
-    (its crash probability is the score) and a crash-versus-rest model
-    weighted by n_neg / n_pos. Each trial's pooled validation PR curve gives
-    its operating point; score = recall there when precision reaches the
-    floor, else 0. No resampling.
-    """
-    train, held_out, _ = _prepared(spark, root, imputer, "none")
-    train = _checkpointed(spark, rebalance.class_weights(train, KEY))
-    truth = held_out.select(*ROW, "regime")
-    rng = np.random.default_rng(seed)
-    keep = [*KEY, "bar_date", "split"]
-    parts = []
-    for t in range(n_trials):
-        mode = "cost" if t % 2 == 0 else "binary"
-        lo, hi = BOOSTED_SPACE["step"]
-        p = {"step": float(np.exp(rng.uniform(np.log(lo), np.log(hi)))),
-             "max_depth": int(rng.integers(BOOSTED_SPACE["max_depth"][0],
-                                           BOOSTED_SPACE["max_depth"][1] + 1)),
-             "rounds": int(rng.integers(rounds[0], rounds[1] + 1)),
-             "subsample": float(rng.uniform(*BOOSTED_SPACE["subsample"]))}
-        if mode == "cost":
-            models = trees.fit_boosted(train, FEATURES, weight_col="cost", max_iter=p["rounds"],
-                                       max_depth=p["max_depth"], step=p["step"],
-                                       subsample=p["subsample"], subset="all", seed=seed)
-            scores = trees.boosted_probabilities(models, held_out, FEATURES, keep) \
-                .select(*keep, F.col("p_crash").alias("crash_score"))
-        else:
-            model = trees.fit_binary(train, FEATURES, F.col("regime") == "crash",
-                                     weight_col="crash_weight", max_iter=p["rounds"],
-                                     max_depth=p["max_depth"], step=p["step"],
-                                     subsample=p["subsample"], seed=seed)
-            scores = trees.binary_scores(model, held_out, FEATURES, keep)
-        val = (scores.filter(F.col("split") == "val").join(truth, ROW)
-               .filter(F.col("regime").isNotNull())
-               .select(F.lit(t).alias("trial"), "crash_score",
-                       (F.col("regime") == "crash").cast("int").alias("is_crash")))
-        op = detection.operating_point(detection.pooled_pr_curve(val, ["trial"]), ["trial"],
-                                       PRECISION_FLOOR)
-        parts.append(_checkpointed(spark, op.select(
-            "trial", F.lit(mode).alias("mode"), F.lit(json.dumps(p, sort_keys=True))
-            .alias("params"), "threshold", "recall", "precision")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    score = F.when(F.col("precision") >= PRECISION_FLOOR, F.col("recall")).otherwise(0.0)
-    rank = F.row_number().over(Window.orderBy(F.col("score").desc(), "trial"))
-    return out.withColumn("score", score).withColumn("rank", rank)
-
-
 # ------------------------------------------------------------------- bundle
 
 
@@ -542,30 +400,31 @@ def save_bundle(spark: SparkSession, root: str, folder: str, choice: dict, prepa
     (prepared val and test rows) and the model: for a logistic winner its
     ``coefficients`` (per universe, class and feature, the intercept as
     feature ``intercept``) and train ``scaling`` statistics, for a tree
-    winner one MLlib model folder per name in ``methods``.
+    winner the folder ``model``.
     """
     imputer, strategy = choice["imputer"], choice["strategy"]
-    prepared = prepared or _prepared(spark, root, imputer, strategy)
+    prepared = prepared or prepare_rows(spark, root, imputer, strategy)
     train, held_out, weight = prepared
+    features = feature_columns(held_out)
     methods = {"imputer": imputer, "strategy": strategy, "family": choice["family"],
-               "params": choice["params"], "features": FEATURES, "classes": list(REGIME_CLASSES)}
+               "params": choice["params"], "features": features, "classes": list(REGIME_CLASSES)}
     held_out.write.parquet(os.path.join(folder, "held_out"))
     if choice["family"] != "logistic":
-        models = _tree_models(_trial(choice), train, weight, seed)
-        for name, model in models.items():
-            model.write().save(os.path.join(folder, f"model_{name}"))
-        return _write_methods(spark, folder, methods | {"models": list(models)})
+        model = fit_tree_model(_trial(choice), train, weight, seed)
+        saver = model if isinstance(model, boosting.Ensembles) else model.write()
+        saver.save(os.path.join(folder, "model"))
+        return _write_methods(spark, folder, methods)
     if best is None:
         grid = logistic_grid_search(spark, root, imputer, strategy, prepared)
         best = grid.filter(F.col("rank") == 1).select(*KEY, "c", "penalty")
     w = F.col(weight) if weight else F.lit(1.0)
-    fit_rows = train.withColumn("w", w).select(*KEY, "bar_date", "split", *FEATURES, "regime",
+    fit_rows = train.withColumn("w", w).select(*KEY, "bar_date", "split", *features, "regime",
                                                "w")
     stats = fit_rows.groupBy(*KEY).agg(
-        *[F.avg(c).alias(f"mu_{c}") for c in FEATURES],
-        *[F.stddev_pop(c).alias(f"sd_{c}") for c in FEATURES])
-    scaled = classify.scale_with(fit_rows, stats, KEY, FEATURES)
-    coefs = classify.logistic_coefficients_for(scaled.join(best, KEY), KEY, FEATURES,
+        *[F.avg(c).alias(f"mu_{c}") for c in features],
+        *[F.stddev_pop(c).alias(f"sd_{c}") for c in features])
+    scaled = classify.scale_with(fit_rows, stats, KEY, features)
+    coefs = classify.logistic_coefficients_for(scaled.join(best, KEY), KEY, features,
                                                weight_col="w")
     coefs.write.parquet(os.path.join(folder, "coefficients"))
     stats.write.parquet(os.path.join(folder, "scaling"))
@@ -582,10 +441,11 @@ def _methods(spark: SparkSession, folder: str) -> dict:
     return json.loads(spark.read.text(os.path.join(folder, "methods")).first()["value"])
 
 
-def _load_models(folder: str, methods: dict) -> dict[str, Model]:
-    kind = (RandomForestClassificationModel if methods["family"] == "forest"
-            else GBTClassificationModel)
-    return {name: kind.load(os.path.join(folder, f"model_{name}")) for name in methods["models"]}
+def _load_model(spark: SparkSession, folder: str, methods: dict) -> Model | boosting.Ensembles:
+    path = os.path.join(folder, "model")
+    if methods["family"] == "boosted":
+        return boosting.Ensembles.load(spark, path)
+    return RandomForestClassificationModel.load(path)
 
 
 def score_bundle(spark: SparkSession, folder: str) -> DataFrame:
@@ -594,7 +454,7 @@ def score_bundle(spark: SparkSession, folder: str) -> DataFrame:
     feats = methods["features"]
     held_out = spark.read.parquet(os.path.join(folder, "held_out"))
     if methods["family"] != "logistic":
-        return _tree_scores(_load_models(folder, methods), held_out)
+        return tree_scores(_load_model(spark, folder, methods), held_out)
     stats = spark.read.parquet(os.path.join(folder, "scaling"))
     coefs = spark.read.parquet(os.path.join(folder, "coefficients"))
     scaled = classify.scale_with(held_out, stats, KEY, feats)
@@ -606,7 +466,7 @@ def winner_bundle_roundtrip(spark: SparkSession, root: str,
                             choice: dict | None = None) -> DataFrame:
     """Save the winning model bundle, reload it, and score held-out rows both ways.
 
-    ``choice`` is the chosen row of :func:`select_classifier`, or that of
+    ``choice`` is the chosen row of :func:`searches.select_classifier`, or that of
     :func:`default_choice` if it is not given. One row per val and test day
     with the in-session and reloaded predictions and the largest probability
     difference; ``identical`` is true when the reloaded bundle reproduces the
@@ -614,11 +474,11 @@ def winner_bundle_roundtrip(spark: SparkSession, root: str,
     """
     choice = choice or default_choice(spark, root)
     folder = run_folder(spark, "winner_bundle")
-    train, held_out, weight = _prepared(spark, root, choice["imputer"], choice["strategy"])
-    prepared = (_checkpointed(spark, train), held_out, weight)
+    train, held_out, weight = prepare_rows(spark, root, choice["imputer"], choice["strategy"])
+    prepared = (checkpointed(spark, train), held_out, weight)
     best = None
     if choice["family"] == "logistic":
-        best = _checkpointed(spark, logistic_grid_search(spark, root, prepared=prepared).filter(
+        best = checkpointed(spark, logistic_grid_search(spark, root, prepared=prepared).filter(
             F.col("rank") == 1).select(*KEY, "c", "penalty"))
     save_bundle(spark, root, folder, choice, prepared, best)
     live = _chosen_predictions(spark, root, choice, prepared=prepared, best=best)
