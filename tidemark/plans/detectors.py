@@ -80,15 +80,19 @@ def threshold_metrics(spark: SparkSession, root: str, threshold: float = 0.5) ->
 
 
 def _at_operating_threshold(spark: SparkSession, root: str) -> DataFrame:
-    ops = operating_point(spark, root).select(*PAIR, "threshold")
-    rows = _alarm_rows(spark, root).join(ops, PAIR)
-    per_split = detection.threshold_metrics(rows, [*PAIR, "threshold", "split"],
+    return threshold_table(_alarm_rows(spark, root), operating_point(spark, root), PAIR)
+
+
+def threshold_table(rows: DataFrame, points: DataFrame, pair: list[str]) -> DataFrame:
+    """Precision, recall and alarms on val and test at each detector's operating point."""
+    ops = points.select(*pair, "threshold")
+    per_split = detection.threshold_metrics(rows.join(ops, pair), [*pair, "threshold", "split"],
                                             F.col("threshold"))
-    wide = per_split.groupBy(*PAIR, "threshold").pivot("split", ["val", "test"]).agg(
+    wide = per_split.groupBy(*pair, "threshold").pivot("split", ["val", "test"]).agg(
         F.first("precision").alias("precision"), F.first("recall").alias("recall"),
         F.first("n_alarms").alias("n_alarms"))
-    return ops.join(wide.drop("threshold"), PAIR, "left").select(
-        *PAIR, "threshold",
+    return ops.join(wide.drop("threshold"), pair, "left").select(
+        *pair, "threshold",
         F.col("val_precision"), F.col("val_recall"), F.col("val_n_alarms"),
         F.col("test_precision"), F.col("test_recall"), F.col("test_n_alarms"))
 
@@ -97,9 +101,13 @@ def select_crash_detector(spark: SparkSession, root: str, select_on: str = "val"
     """Threshold each detector on val, score on val and test, pick one per ticker."""
     if select_on not in ("val", "test"):
         raise ValueError(f"select_on must be 'val' or 'test', not {select_on!r}")
-    table = _at_operating_threshold(spark, root)
+    return with_winner(_at_operating_threshold(spark, root), "ticker", select_on)
+
+
+def with_winner(table: DataFrame, key: str, select_on: str = "val") -> DataFrame:
+    """Mark one detector per ``key``: meets the precision floor, then recall, then detector order."""
     meets = F.coalesce(F.col(f"{select_on}_precision") >= PRECISION_FLOOR, F.lit(False))
-    order = Window.partitionBy("ticker").orderBy(
+    order = Window.partitionBy(key).orderBy(
         meets.desc(), F.col(f"{select_on}_recall").desc_nulls_last(),
         dsrc.detector_rank(F.col("detector")).asc_nulls_last(), "detector")
     return table.withColumn("winner", F.row_number().over(order) == 1)
@@ -112,10 +120,14 @@ def _backtest_days(spark: SparkSession, root: str) -> DataFrame:
             .filter((F.col("split") == "test") & F.col("crash_score").isNotNull()
                     & F.col("next_ret").isNotNull())
             .join(winners, PAIR))
-    w = series_window("ticker", "score_date")
     signal = (F.col("crash_score") >= F.col("threshold")).cast("int")
-    days = rows.select("ticker", "detector", "score_date", "next_ret", "label",
-                       signal.alias("signal"))
+    return exit_days(rows.select("ticker", "detector", "score_date", "next_ret", "label",
+                                 signal.alias("signal")), "ticker", "score_date")
+
+
+def exit_days(days: DataFrame, key: str, order: str) -> DataFrame:
+    """Daily returns, equity and drawdown of leaving on ``signal``, and of holding ``next_ret``."""
+    w = series_window(key, order)
     days = days.withColumn("strat_ret", F.when(F.col("signal") == 1, F.lit(0.0))
                            .otherwise(F.col("next_ret")))
     days = days.select("*",
@@ -135,10 +147,14 @@ def crash_exit_backtest(spark: SparkSession, root: str) -> DataFrame:
     """
     out_dir = run_folder(spark, "crash_exit_equity")
     _backtest_days(spark, root).write.mode("errorifexists").parquet(out_dir)
-    days = spark.read.parquet(out_dir)
+    return exit_summary(spark.read.parquet(out_dir), ["ticker", "detector"])
+
+
+def exit_summary(days: DataFrame, by: list[str]) -> DataFrame:
+    """One row per series from :func:`exit_days`."""
     crash = F.col("label") == "crash"
     sig = F.col("signal") == 1
-    return days.groupBy("ticker", "detector").agg(
+    return days.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_days"),
         F.exp(F.sum("strat_ret")).alias("final_eq_strat"),
         F.exp(F.sum("next_ret")).alias("final_eq_hold"),
