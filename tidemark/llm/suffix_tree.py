@@ -166,15 +166,13 @@ def fit_contexts(tree: SuffixTree, counts: list[np.ndarray]) -> None:
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """word (a hash), trained and used: its count in training documents and in all."""
+    """word (a hash) and trained, its count in training documents, for the words of all documents."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> Iterator[pa.RecordBatch]:
             if waiting:
                 tokens, trained = (np.concatenate(x) for x in zip(*waiting))
-                word, used = summed(tokens)
-                yield pa.RecordBatch.from_pydict({
-                    "word": word.view(np.int64), "used": used,
-                    "trained": summed(tokens, trained.astype(np.int64))[1]})
+                word, count = summed(tokens, trained.astype(np.int64))
+                yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "trained": count})
                 waiting.clear()
 
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
@@ -187,8 +185,8 @@ def count_words(documents: DataFrame) -> DataFrame:
         yield from flush()
 
     return (documents.select("held_out", "text")
-            .mapInArrow(task, "word long, used long, trained long")
-            .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("used").alias("used")))
+            .mapInArrow(task, "word long, trained long")
+            .groupBy("word").agg(F.sum("trained").alias("trained")))
 
 
 def count_longer(documents: DataFrame, tree: SuffixTree, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -220,11 +218,11 @@ def count_longer(documents: DataFrame, tree: SuffixTree, least: float) -> tuple[
 def learn_tree(documents: DataFrame, counts: DataFrame, min_share: float = MIN_SHARE,
                longest_context: int = LONGEST_CONTEXT) -> SuffixTree:
     """Fit the tree from all training documents and the counts of all their words."""
-    total, used, vocabulary, once, twice = counts.agg(
-        F.coalesce(F.sum("trained"), F.lit(0)), F.coalesce(F.sum("used"), F.lit(0)),
+    total, vocabulary, once, twice = counts.agg(
+        F.coalesce(F.sum("trained"), F.lit(0)),
         F.count_if(F.col("trained") > 0), F.count_if(F.col("trained") == 1),
         F.count_if(F.col("trained") == 2)).first()
-    frequent = counts.where(F.col("used") >= min_share * used).toPandas().sort_values(
+    frequent = counts.where(F.col("trained") >= F.greatest(F.lit(1.0), F.lit(min_share * total))).toPandas().sort_values(
         "word", key=lambda x: x.to_numpy().view(np.uint64))
     tree = SuffixTree(frequent["word"].to_numpy().view(np.uint64), frequent["trained"].to_numpy(),
                       total, vocabulary, once / (once + 2 * twice) if once and twice else 0.5)
