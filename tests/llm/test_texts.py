@@ -4,6 +4,7 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,29 +38,96 @@ def test_base_scores_match_word_counts(documents):
                    for r in got.collect()) == expected
 
 
-def test_next_words_of_every_context_add_up_to_one():
-    random = np.random.default_rng(2)
-    tokens = np.concatenate([[0], random.integers(1, 7, 4000)])
-    tokens[::50] = 0
-    follows = np.roll(tokens, 1) == 3
-    tokens[follows & (tokens > 2)] = 4
-    names = np.sort(np.append(np.arange(1, 7, dtype=np.uint64), suffix_tree.END))
-    stream = names[np.where(tokens == 0, np.searchsorted(names, suffix_tree.END), tokens - 1)]
-    word, count = np.unique(stream, return_counts=True)
-    tree = suffix_tree.SuffixTree(word, count, len(stream), len(word), 0.5)
-    longer = []
-    for _ in range(2):
-        keys = tree.next_keys(tree.entries(stream))
-        keys, count = np.unique(keys[keys >= 0], return_counts=True)
-        tree.keys.append(keys[count >= 5])
-        longer.append(count[count >= 5])
-    suffix_tree.fit_contexts(tree, longer)
-    assert any((left != 0).any() for left in tree.log_left)
-    unknown = 10 ** tree.root_log10(np.zeros(1))[0]
-    for before in [[w] for w in word] + [[a, b] for a in word for b in word]:
-        total = sum(10 ** tree.context_log10(np.array([*before, w]))[0][-1] for w in word)
-        stranger = tree.context_log10(np.array([*before, 999], dtype=np.uint64))[0][-1]
-        assert total + 10 ** stranger * unknown == pytest.approx(1, abs=1e-6)
+class CountedTree:
+    """A suffix tree by plain dictionaries, over texts given as lists of words that end in None."""
+
+    def __init__(self, texts, least, longest):
+        self.longest = longest
+        self.counts = Counter(
+            tuple(text[i:i + n]) for text in ([None, *x] for x in texts) for n in range(1, longest + 2)
+            for i in range(n == 1, len(text) - n + 1))
+        self.words = {x[0]: n for x, n in self.counts.items() if len(x) == 1}
+        self.total = sum(self.words.values())
+        once, twice = (sum(n == x for n in self.words.values()) for x in (1, 2))
+        self.discount = once / (once + 2 * twice) if once and twice else 0.5
+        self.after = defaultdict(dict)
+        for found, n in self.counts.items():
+            if n >= least:
+                self.after[found[:-1]][found[-1]] = n
+        self.retained = {}
+        for context in sorted(filter(None, self.after), key=len):
+            self.retained[context] = self.tested(context)
+
+    def tested(self, context):
+        """What a retained context leaves to the shorter one, or None."""
+        total, seen = self.counts[context], self.after[context]
+        parent = {w: self.chance(context[1:], w) for w in seen}
+        rest, other = (max(1 - sum(x), 1e-12) for x in ([n / total for n in seen.values()], parent.values()))
+        divergence = rest * math.log(rest / other) + sum(
+            n / total * math.log(n / total / parent[w]) for w, n in seen.items())
+        if 2 * total * divergence <= len(seen) + 4 * math.sqrt(2 * len(seen)):
+            return None
+        return max(1 - sum(n - 0.75 for n in seen.values()) / total, 1e-12) / other
+
+    def chance(self, context, word):
+        if not context:
+            known = self.words.get(word, 0)
+            return (known - self.discount if known else self.discount * len(self.words)) / self.total
+        left = self.retained.get(context)
+        if left is None:
+            return self.chance(context[1:], word)
+        if word in self.after[context]:
+            return (self.after[context][word] - 0.75) / self.counts[context]
+        return left * self.chance(context[1:], word)
+
+    def score(self, text):
+        text = [None, *text]
+        return sum(math.log10(self.chance(tuple(text[max(0, i - self.longest):i]), text[i]))
+                   for i in range(1, len(text)))
+
+
+def rule_texts(seed, texts):
+    """Made-up texts of few words in which one to three words often settle the next."""
+    draw = np.random.default_rng(seed)
+    rules = {("a",): "b", ("c", "a"): "d", ("e", "c", "a"): "f"}
+    for i in range(texts):
+        text = []
+        for _ in range(int(draw.integers(0, 80))):
+            sure = [rules[x] for n in (3, 2, 1) if (x := tuple(text[-n:])) in rules]
+            text.append(sure[0] if sure and draw.random() < 0.9 else
+                        str(draw.choice([*"aaccceeg", f"rare{draw.integers(40)}"])))
+        yield i, " ".join(text)
+
+
+@pytest.mark.parametrize("min_share", [1e-6, 0.02, 1.0])
+def test_suffix_tree_scores_match_brute_force(spark, min_share):
+    rows = [*rule_texts(1, 150), (None, None), (7, "a never seen"), (7, "a never seen"), (8, "")]
+    got = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"),
+                                  F.coalesce(F.col("doc_id") % 7 == 0, F.lit(False)), min_share=min_share)
+    split = [(i, [*words(text), None]) for i, text in rows]
+    tree = CountedTree([text for i, text in split if i is None or i % 7], least=5, longest=3)
+    assert {len(x) for x, left in tree.retained.items() if left is not None} == {1, 2, 3}
+    for context, left in tree.retained.items():
+        if left is not None and context[-1] is not None:
+            assert sum(tree.chance(context, w) for w in [*tree.words, "stranger"]) == pytest.approx(1)
+    assert Counter((r["doc_id"], r["n_tokens"], round(r["score"], 6)) for r in got.collect()) == Counter(
+        (i, len(text), round(tree.score(text), 6)) for i, text in split)
+
+
+def test_a_larger_corpus_keeps_every_candidate_context(spark):
+    small = spark.createDataFrame([*rule_texts(2, 40)], "doc_id long, text string") \
+        .withColumn("held_out", F.lit(False))
+    other = small.withColumn("text", F.expr("regexp_replace(text, '([a-z]+)', 'x$1')"))
+    large = reduce(lambda a, b: a.unionAll(b), [other] * 60, small)
+
+    def candidates(documents):
+        known = suffix_tree.count_words(documents).where("n >= 5")
+        pairs = suffix_tree.count_sequences(documents, known, 2)
+        return {row["key"] for df in (pairs, suffix_tree.count_sequences(documents, pairs, 3))
+                for row in df.select("key").collect()}
+
+    found = candidates(small)
+    assert len(found) > 50 and found <= candidates(large)
 
 
 def test_contexts_predict_held_out_texts_better(spark, sf001):

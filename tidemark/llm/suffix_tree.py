@@ -1,17 +1,22 @@
 """Scoring texts by a probabilistic suffix tree over words.
 
-The model predicts each word from the longest retained context, the one or
-two words before it. A context is a candidate if it makes up at least
-``min_share`` of the corpus, and is retained if its next words diverge from
-those of the context one word shorter by more than chance would give. What a
-context has not seen often enough is left to the shorter one, down to the
-frequencies of single words, which keep some probability for unknown words.
-The probabilities of all next words always add up to one.
-
-Counts cover every training document. At most 1 / ``min_share`` words, and as
-many contexts of each length, can reach that share of the corpus, however
-large it is; only those are held in memory. The counts of all other words
-stay in a table that is joined to the words of the documents.
+The model predicts each word from the longest retained context, the one to
+three words before it. Every word sequence that training documents hold at
+least ``least`` times is a candidate, however large the corpus. A context is
+retained if its next words diverge from those of the context one word shorter
+by more than chance would give. What a context has not seen often enough is
+left to the shorter one, down to the frequencies of single words, which keep
+some probability for unknown words. The probabilities of all next words
+always add up to one.
+
+The tree is a table with one value per word sequence. A sequence's value is
+what its last word gains over the shorter context, plus the share that it
+leaves to shorter contexts when it stands before another word. The score of a
+text is the sum over its sequences, so scoring is a join. Only sequences that
+make up at least ``min_share`` of the training words are also kept in memory;
+no more than 1 / ``min_share`` of each length can. Bit maps of bounded size
+rule out most sequences without a value; when full they let more rows through
+to the join, with the same scores.
 
 A text is its lower-cased words and one end mark, which also stands before
 the first word. Null and empty texts are the end mark alone. Every row is
@@ -21,21 +26,26 @@ scored by itself, whatever its id.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import Texts, Words, blocks, spread
+from tidemark.llm.arrays import Texts, Words, blocks, mix, spread
+from tidemark.llm.contamination import bit_map, is_set
 from tidemark.llm.tables import fold, read, written
 
+LEAST = 5
 MIN_SHARE = 1e-6
-LONGEST_CONTEXT = 2
+LONGEST_CONTEXT = 3
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
 FLUSH = 4_000_000
+SMALLEST_MAP, LARGEST_MAP = 15, 28
+TINY = 1e-12
 
 
 def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,132 +57,47 @@ def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
-def summed(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values and how often (or with what total weight) each occurs."""
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value stands, in the order of values, and how often it occurs."""
     order = np.argsort(values)
     ordered = values[order]
-    start = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(values) else order
-    if weights is None:
-        return ordered[start], np.diff(np.append(start, len(values)))
-    return ordered[start], np.add.reduceat(weights[order], start) if len(values) else weights
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    start = np.flatnonzero(new)
+    return order[start], np.diff(np.append(start, len(values)))
 
 
-@dataclass
-class SuffixTree:
-    """Frequent word sequences by length, and what they say about the next word.
+def sequence_key(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The key of a sequence from those of its first and of its last words, all but one."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + shorter)
 
-    ``keys[d]`` are the sequences of d + 1 words: the number of the first d
-    words' entry times the number of words, plus the last word's number.
-    """
 
-    words: np.ndarray
-    word_counts: np.ndarray
-    total: int
-    vocabulary: int
-    discount: float
-    keys: list[np.ndarray] = field(default_factory=list)
-    log_next: list[np.ndarray] = field(default_factory=list)
-    log_left: list[np.ndarray] = field(default_factory=list)
-
-    def entries(self, tokens: np.ndarray) -> list[np.ndarray]:
-        """For every token the frequent sequence of each length that ends there, or -1."""
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        found = [np.where(self.words[at] == tokens, at, -1)]
-        for keys in self.keys:
-            found.append(find_entries(keys, self.next_keys(found)))
-        return found
-
-    def contexts(self, found: list[np.ndarray], depth: int) -> np.ndarray:
-        """For every token the entry of the ``depth`` + 1 tokens before it, or -1.
-
-        A longer context does not reach over an end mark into another text.
-        """
-        before = np.append(-1, found[depth][:-1])
-        if depth:
-            end = find_entries(self.words, np.array([END]))[0]
-            before[np.append(-1, found[0][:-1]) == end] = -1
-        return before
-
-    def next_keys(self, found: list[np.ndarray]) -> np.ndarray:
-        """Keys of the sequences one word longer than the longest known ones, or -1."""
-        context = self.contexts(found, len(found) - 1)
-        return np.where((context >= 0) & (found[-1] >= 0), context * len(self.words) + found[0], -1)
-
-    def root_log10(self, count: np.ndarray) -> np.ndarray:
-        """Log probability of a word without context, from its training count."""
-        unknown = max(self.discount * self.vocabulary, 1e-9)
-        share = np.where(count > 0, np.maximum(count - self.discount, 1e-9), unknown)
-        return np.log10(share / max(self.total, 1))
-
-    def context_log10(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of every token after those before it, and each token's word number.
-
-        For words without a number the root's part is left out.
-        """
-        found = self.entries(tokens)
-        word = found[0]
-        score = np.where(word >= 0, self.root_log10(self.word_counts[word]), 0.0)
-        for depth, keys in enumerate(self.keys):
-            context = self.contexts(found, depth)
-            entry = found[depth + 1]
-            if len(keys):
-                left = np.where(context >= 0, self.log_left[depth][context], 0.0)
-                score = np.where(entry >= 0, self.log_next[depth][entry], score + left)
-        return score, word
-
-
-def find_entries(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The places of keys in a sorted array, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-def fit_contexts(tree: SuffixTree, counts: list[np.ndarray]) -> None:
-    """Test every candidate context against the next shorter one and set its probabilities.
-
-    ``counts`` has the training counts of ``tree.keys``. The test compares
-    twice the count times the divergence with its distribution under chance
-    (chi-square, by a normal approximation four deviations out).
+def sequence_keys(tokens: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every length from one: the key of the sequence that ends at each token, and if there is one.
+
+    ``tokens`` starts with an end mark. A sequence may start or stop at an
+    end mark, but not reach over one into another text.
     """
-    size = len(tree.words)
-    context_counts, shorter = tree.word_counts, None
-    before = 10 ** tree.root_log10(tree.word_counts)
-    for depth, (keys, count) in enumerate(zip(tree.keys, counts)):
-        context, word = keys // size, keys % size
-        if depth == 0:
-            suffix = word
-            parent = before[word]
-        else:
-            # The same word after the context without its first word.
-            suffix = find_entries(tree.keys[depth - 1], shorter[context] * size + word)
-            parent = before[suffix]
-        n = len(context_counts)
-        total = np.maximum(context_counts[context], 1)
-        own = np.maximum(count - DISCOUNT, 1e-9) / total
-        seen, expected = (np.bincount(context, x, n) for x in (count / total, parent))
-        rest, other = np.maximum(1 - seen, 1e-12), np.maximum(1 - expected, 1e-12)
-        divergence = (np.bincount(context, count / total * np.log(count / total / parent), n)
-                      + rest * np.log(rest / other))
-        kinds = np.bincount(context, minlength=n)
-        retained = (kinds > 0) & (2 * context_counts * divergence
-                                  > kinds + 4 * np.sqrt(2 * kinds))
-        left = np.maximum(1 - np.bincount(context, own, n), 1e-12) / other
-        tree.log_left.append(np.where(retained, np.log10(left), 0.0))
-        before = np.where(retained[context], own, parent)
-        tree.log_next.append(np.log10(before))
-        context_counts, shorter = count, suffix
+    key, there = tokens, np.ones(len(tokens), dtype=bool)
+    yield key, there
+    for length in range(2, longest + 1):
+        there = np.append(False, there[:-1]) & there
+        if length > 2:
+            there[1:] &= tokens[:-1] != END
+        key = sequence_key(np.append(END, key[:-1]), key)
+        yield key, there
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """word (a hash) and trained, its count in training documents, for the words of all documents."""
+    """key (a word's hash) and n, its count in training documents, for the words of all documents."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> Iterator[pa.RecordBatch]:
             if waiting:
                 tokens, trained = (np.concatenate(x) for x in zip(*waiting))
-                word, count = summed(tokens, trained.astype(np.int64))
-                yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "trained": count})
+                for trains in (False, True):
+                    side = tokens[trained == trains]
+                    at, count = distinct(side)
+                    yield pa.RecordBatch.from_pydict({"key": side[at].view(np.int64), "n": count * trains})
                 waiting.clear()
 
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
@@ -184,58 +109,160 @@ def count_words(documents: DataFrame) -> DataFrame:
                 yield from flush()
         yield from flush()
 
-    return (documents.select("held_out", "text")
-            .mapInArrow(task, "word long, trained long")
-            .groupBy("word").agg(F.sum("trained").alias("trained")))
+    return (documents.select("held_out", "text").mapInArrow(task, "key long, n long")
+            .groupBy("key").agg(F.sum("n").alias("n")))
+
+
+def map_of(keys: DataFrame) -> np.ndarray:
+    """A bit map of the column ``key``, with some 16 bits for each up to 32 MB in all."""
+    bits = int(np.ceil(np.log2(16 * keys.count() + 1)))
+    return bit_map(keys, "key", min(max(bits, SMALLEST_MAP), LARGEST_MAP))
 
 
-def count_longer(documents: DataFrame, tree: SuffixTree, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the sequences one word longer, where they reach the least count."""
-    shared = documents.sparkSession.sparkContext.broadcast(tree)
+def count_sequences(documents: DataFrame, known: DataFrame, length: int, least: int = LEAST) -> DataFrame:
+    """The sequences of ``length`` words that occur ``least`` times: key, context, shorter, n.
+
+    ``known`` has the sequences one word shorter that do. Both the first and
+    the last words of a frequent sequence are among them, so others are not sent.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(map_of(known))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> Iterator[pa.RecordBatch]:
             if waiting:
-                key, count = summed(np.concatenate(waiting))
-                yield pa.RecordBatch.from_pydict({"key": key, "n": count})
+                context, shorter = (np.concatenate(x) for x in zip(*waiting))
+                at, count = distinct(sequence_key(context, shorter))
+                yield pa.RecordBatch.from_pydict({"context": context[at].view(np.int64),
+                                                  "shorter": shorter[at].view(np.int64), "n": count})
                 waiting.clear()
 
-        waiting: list[np.ndarray] = []
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for block in blocks(batches):
-            tokens, _ = token_hashes(block.column("text"))
-            key = shared.value.next_keys(shared.value.entries(np.append(END, tokens)))
-            waiting.append(key[key >= 0])
-            if sum(map(len, waiting)) > FLUSH:
+            tokens = np.append(END, token_hashes(block.column("text"))[0])
+            *_, (key, _), (_, there) = sequence_keys(tokens, length)
+            frequent = is_set(shared.value, key)
+            at = np.flatnonzero(there[1:] & frequent[1:] & frequent[:-1]) + 1
+            waiting.append((key[at - 1], key[at]))
+            if sum(len(x) for x, _ in waiting) > FLUSH:
                 yield from flush()
         yield from flush()
 
-    found = (documents.where("not held_out").select("text").mapInArrow(task, "key long, n long")
-             .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
-             .sort_values("key"))
-    return found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-
-
-def learn_tree(documents: DataFrame, counts: DataFrame, min_share: float = MIN_SHARE,
-               longest_context: int = LONGEST_CONTEXT) -> SuffixTree:
-    """Fit the tree from all training documents and the counts of all their words."""
-    total, vocabulary, once, twice = counts.agg(
-        F.coalesce(F.sum("trained"), F.lit(0)),
-        F.count_if(F.col("trained") > 0), F.count_if(F.col("trained") == 1),
-        F.count_if(F.col("trained") == 2)).first()
-    frequent = counts.where(F.col("trained") >= F.greatest(F.lit(1.0), F.lit(min_share * total))).toPandas().sort_values(
-        "word", key=lambda x: x.to_numpy().view(np.uint64))
-    tree = SuffixTree(frequent["word"].to_numpy().view(np.uint64), frequent["trained"].to_numpy(),
-                      total, vocabulary, once / (once + 2 * twice) if once and twice else 0.5)
-    longer = []
-    for _ in range(longest_context if len(frequent) else 0):
-        keys, count = count_longer(documents, tree, max(5, min_share * total))
-        tree.keys.append(keys)
-        longer.append(count)
-    fit_contexts(tree, longer)
-    return tree
-
-
-def score_texts(documents: DataFrame, held_out: Column, min_share: float = MIN_SHARE,
+    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, shorter = (batch.column(name).to_numpy().view(np.uint64)
+                                for name in ("context", "shorter"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sequence_key(context, shorter).view(np.int64)), *batch.columns],
+                names=["key", *batch.schema.names])
+
+    return (documents.where("not held_out").select("text")
+            .mapInArrow(task, "context long, shorter long, n long")
+            .groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .mapInArrow(with_key, "key long, context long, shorter long, n long"))
+
+
+def fit_contexts(counts: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Test every context against the next shorter one and set the probabilities after it.
+
+    ``known`` has key, n and log_p, the log probability of the last word, of
+    the sequences one word shorter. Returns the same for ``counts``, with the
+    ``gain`` over the shorter context, and the retained contexts: context, total,
+    and ``left``, the log share for the words that the context has not seen often.
+
+    The test compares twice the count times the divergence with its
+    distribution under chance (chi-square, by a normal approximation four
+    deviations out).
+    """
+    share = F.col("n") / F.col("total")
+    parent = F.pow(F.lit(10.0), "parent")
+    rows = (counts.join(known.select(F.col("key").alias("shorter"), F.col("log_p").alias("parent")), "shorter")
+            .join(known.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+            .withColumn("own", (F.col("n") - DISCOUNT) / F.col("total")))
+    rest, other = (F.greatest(1 - F.col(name), F.lit(TINY)) for name in ("seen", "expected"))
+    divergence = F.col("inner") + rest * F.log(rest / other)
+    contexts = (rows.groupBy("context").agg(
+        F.first("total").alias("total"), F.count("*").alias("kinds"), F.sum("own").alias("own"),
+        F.sum(share).alias("seen"), F.sum(parent).alias("expected"),
+        F.sum(share * F.log(share / parent)).alias("inner"))
+        .where(2 * F.col("total") * divergence > F.col("kinds") + 4 * F.sqrt(2 * F.col("kinds")))
+        .select("context", "total",
+                F.log10(F.greatest(1 - F.col("own"), F.lit(TINY)) / other).alias("left")))
+    contexts, retained = written(contexts, "contexts"), F.col("left").isNotNull()
+    fitted = rows.join(contexts.drop("total"), "context", "left").select(
+        "key", "n", F.when(retained, F.log10("own")).otherwise(F.col("parent")).alias("log_p"),
+        F.when(retained, F.log10("own") - F.col("parent") - F.col("left")).otherwise(0.0).alias("gain"))
+    return fitted, contexts
+
+
+@dataclass
+class Totals:
+    """Sums over all training words."""
+
+    tokens: int
+    vocabulary: int
+    discount: float
+
+    @classmethod
+    def of(cls, words: DataFrame) -> Totals:
+        tokens, vocabulary, once, twice = words.agg(
+            F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0),
+            F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+        return cls(tokens, vocabulary, once / (once + 2 * twice) if once and twice else 0.5)
+
+    def log_p(self, n: Column) -> Column:
+        """Log probability of a word without context, from its training count."""
+        unknown = max(self.discount * self.vocabulary, 1e-9)
+        return F.log10(F.when(n > 0, n - self.discount).otherwise(unknown) / max(self.tokens, 1))
+
+
+def learn_values(documents: DataFrame, words: DataFrame, totals: Totals, least: int = LEAST,
+                 longest_context: int = LONGEST_CONTEXT) -> DataFrame:
+    """The tree as a table: key, value, n, and trained (n again, for single words only).
+
+    ``documents`` has text and held_out, ``words`` the counts of all their words.
+    """
+    known = words.withColumn("log_p", totals.log_p(F.col("n")))
+    parts = [known.select("key", F.col("log_p").alias("value"), "n", F.col("n").alias("trained"))]
+    known = known.where(F.col("n") >= least)
+    for length in range(2, longest_context + 2):
+        counts = written(count_sequences(documents, known, length, least), "sequences")
+        fitted, contexts = fit_contexts(counts, known)
+        known, none = written(fitted, "fitted"), F.lit(None).cast("long")
+        parts += [known.where("gain != 0").select("key", F.col("gain").alias("value"), "n", none.alias("trained")),
+                  contexts.select(F.col("context").alias("key"), F.col("left").alias("value"),
+                                  F.col("total").alias("n"), none.alias("trained"))]
+    return (reduce(DataFrame.unionAll, parts).groupBy("key")
+            .agg(F.sum("value").alias("value"), F.max("n").alias("n"), F.max("trained").alias("trained")))
+
+
+@dataclass
+class Frequent:
+    """The values of frequent sequences by key, and a map of the other sequences that have one."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    trained: np.ndarray
+    others: np.ndarray
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The places of keys, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
+
+
+def frequent_values(values: DataFrame, least: float) -> Frequent:
+    """Collects the sequences that occur ``least`` times; callers choose it as a share of all words."""
+    often = F.coalesce(F.col("n"), F.lit(0)) >= F.greatest(F.lit(least), F.lit(1.0))
+    found = values.where(often).select("key", "value", F.coalesce("trained", F.lit(0)).alias("trained")).toPandas()
+    keys = found["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return Frequent(keys[order], found["value"].to_numpy(float)[order], found["trained"].to_numpy(np.int64)[order],
+                    map_of(values.where(~often & F.col("trained").isNull())))
+
+
+def score_texts(documents: DataFrame, held_out: Column, least: int = LEAST, min_share: float = MIN_SHARE,
                 longest_context: int = LONGEST_CONTEXT) -> DataFrame:
     """Train on the documents not held out and score all.
 
@@ -244,45 +271,54 @@ def score_texts(documents: DataFrame, held_out: Column, min_share: float = MIN_S
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"),
                             F.col("text").cast("string").alias("text"))
-    counts = written(count_words(rows), "words")
-    tree = learn_tree(rows, counts, min_share, longest_context)
-    shared = rows.sparkSession.sparkContext.broadcast(tree)
-    base_total = np.log10(tree.total + tree.vocabulary + 1)
+    words = written(count_words(rows), "words")
+    totals = Totals.of(words)
+    values = written(learn_values(rows, words, totals, least, longest_context), "values")
+    shared = rows.sparkSession.sparkContext.broadcast(frequent_values(values, min_share * totals.tokens))
+    base_total = float(np.log10(totals.tokens + totals.vocabulary + 1))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
+        frequent = shared.value
         for block in blocks(batches):
             tokens, first = token_hashes(block.column("text"))
-            score, word = tree.context_log10(np.append(END, tokens)) if len(tree.words) else (
-                np.zeros(len(tokens) + 1), np.full(len(tokens) + 1, -1))
-            score, word = score[1:], word[1:]
-            text, rare = np.repeat(np.arange(block.num_rows), np.diff(first)), word < 0
-            count = np.where(rare, 0, tree.word_counts[word]) if len(tree.words) else word * 0
-            base = np.where(rare, 0.0, np.log10(count + 1.0) - base_total)
-            ends = np.append(0, np.cumsum(np.bincount(text[rare], minlength=block.num_rows)))
+            text = np.repeat(np.arange(block.num_rows), np.diff(first))
+            score = np.zeros(block.num_rows)
+            rare, rare_text = [], []
+            for length, (key, there) in enumerate(sequence_keys(np.append(END, tokens), longest_context + 1), 1):
+                key, of = key[1:][there[1:]], text[there[1:]]
+                at = frequent.find(key)
+                found = at >= 0
+                if found.any():
+                    score += np.bincount(of[found], frequent.values[at[found]], block.num_rows)
+                if length == 1:
+                    count = np.where(found, frequent.trained[at], 0) if found.any() else at * 0
+                    known = np.bincount(of, count > 0, block.num_rows)
+                    base = np.bincount(of, np.where(found, np.log10(count + 1.0) - base_total, 0), block.num_rows)
+                    other = ~found
+                else:
+                    other = ~found & is_set(frequent.others, key)
+                rare.append(key[other])
+                rare_text.append(of[other])
+            key, of = np.concatenate(rare), np.concatenate(rare_text)
+            ends = np.append(0, np.cumsum(np.bincount(of, minlength=block.num_rows)))
             yield pa.RecordBatch.from_arrays([
                 *(block.column(name) for name in ("row", "doc_id", "held_out")),
-                pa.array(np.diff(first)),
-                *(pa.array(np.bincount(text, x, block.num_rows)) for x in (count > 0, base, score)),
+                pa.array(np.diff(first)), *map(pa.array, (known, base, score)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                         pa.array(tokens[rare].view(np.int64)))],
+                                         pa.array(key[np.argsort(of, kind="stable")].view(np.int64)))],
                 names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"])
 
     scored = written(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         task, "row long, doc_id long, held_out boolean, n_tokens long, known double, base double, "
               "score double, rare array<long>"), "scored")
-    count = F.col("trained")
-    unknown = float(tree.root_log10(np.zeros(1))[0])
-    root = F.when(count > 0, F.log10(F.greatest(count - tree.discount, F.lit(1e-9)))
-                  - float(np.log10(max(tree.total, 1)))).otherwise(unknown)
-    rest = (scored.select("row", F.explode("rare").alias("word"))
-            .join(counts.select("word", "trained"), "word").groupBy("row")
-            .agg(F.count_if(count > 0).alias("more_known"), F.sum(root).alias("more_score"),
-                 F.sum(F.log10(count + 1) - float(base_total)).alias("more_base")))
+    rest = (scored.select("row", F.explode("rare").alias("key"))
+            .join(values.select("key", "value", "trained"), "key").groupBy("row")
+            .agg(F.count_if(F.col("trained") > 0).alias("more_known"), F.sum("value").alias("more_score"),
+                 F.sum(F.log10(F.col("trained") + 1) - base_total).alias("more_base")))
     return scored.drop("rare").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).cast("long").alias("n_known"),
-        F.lit(int(tree.total)).cast("long").alias("train_tokens"),
+        F.lit(int(totals.tokens)).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
         (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
 
