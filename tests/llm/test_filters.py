@@ -95,7 +95,7 @@ def test_contained_items_match_brute_force(spark, documents):
     expected = Counter(
         (doc_id, item_id) for doc_id, text in documents.select("doc_id", "text").collect()
         for item_id, item in items if shingles(item)
-        and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item)))
+        and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item)))  # "too short" is in no text
     got = contamination.contained_items(documents, table)
     assert Counter(tuple(x) for x in got.select("doc_id", "item_id").collect()) == expected
     assert len(expected) == 8
@@ -104,6 +104,20 @@ def test_contained_items_match_brute_force(spark, documents):
     assert left.count() == documents.count() - len({doc for doc, _ in expected})
 
 
+def test_short_items_and_items_of_any_script_are_found(spark):
+    items = {1: "Tokyo", 2: "blue whale song", 3: "谁发明了印刷术和指南针", 4: "“Don’t panic” – it’s only a test, she said…",
+             5: "?!", 6: "ใครเป็นคนเขียน", 7: "नमस्ते दुनिया"}
+    texts = {10: "Hot tokyo nights", 11: "tokyoite", 12: "The blue whale: song of the sea", 13: "blue song whale",
+             14: "问题是谁发明了印刷术和指南针？答案在下面", 15: "谁写了这本书",
+             16: "Then: \"don't panic\" - it's only a test, she said.", 17: "?!", 18: "คำถามใครเป็นคนเขียนหนังสือ",
+             19: "नमस्ते, दुनिया!", 20: "blue whale", 21: "song", 22: ""}
+    got = contamination.contained_items(
+        spark.createDataFrame([(i, text, None, None, 0) for i, text in texts.items()], SCHEMA),
+        spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(row["doc_id"], row["item_id"]) for row in got.collect()} == {
+        (10, 1), (12, 2), (14, 3), (16, 4), (18, 6), (19, 7)}
+
+
 def fingerprint(text):
     found = words("".join(x.lower() if x.isascii() else x for x in text or ""))
     pieces = [" ".join(found[i:i + 3]) for i in range(max(1, len(found) - 2))] if found else []
