@@ -20,7 +20,9 @@ to the join, with the same scores.
 
 A text is its lower-cased words and one end mark, which also stands before
 the first word. Null and empty texts are the end mark alone. Every row is
-scored by itself, whatever its id.
+scored by itself, whatever its id. Rows are told apart by their place, so
+``documents`` should come from a stored table, which a repeated task reads in
+the same order.
 """
 
 from __future__ import annotations
@@ -39,13 +41,16 @@ from tidemark.llm.contamination import bit_map, is_set
 from tidemark.llm.tables import fold, read, written
 
 LEAST = 5
-MIN_SHARE = 1e-6
+MIN_SHARE = 2.5e-7
 LONGEST_CONTEXT = 3
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
 FLUSH = 4_000_000
 SMALLEST_MAP, LARGEST_MAP = 15, 28
 TINY = 1e-12
+#: What a document's row carries to the sum over its sequences.
+SUMS = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
+                  ("known", pa.float64()), ("base", pa.float64()), ("score", pa.float64())])
 
 
 def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -299,28 +304,29 @@ def score_texts(documents: DataFrame, held_out: Column, least: int = LEAST, min_
                     other = ~found & is_set(frequent.others, key)
                 rare.append(key[other])
                 rare_text.append(of[other])
+            row = block.column("row").to_numpy()
             key, of = np.concatenate(rare), np.concatenate(rare_text)
-            ends = np.append(0, np.cumsum(np.bincount(of, minlength=block.num_rows)))
-            yield pa.RecordBatch.from_arrays([
-                *(block.column(name) for name in ("row", "doc_id", "held_out")),
-                pa.array(np.diff(first)), *map(pa.array, (known, base, score)),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                         pa.array(key[np.argsort(of, kind="stable")].view(np.int64)))],
-                names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"])
-
-    scored = written(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        task, "row long, doc_id long, held_out boolean, n_tokens long, known double, base double, "
-              "score double, rare array<long>"), "scored")
-    rest = (scored.select("row", F.explode("rare").alias("key"))
-            .join(values.select("key", "value", "trained"), "key").groupBy("row")
-            .agg(F.count_if(F.col("trained") > 0).alias("more_known"), F.sum("value").alias("more_score"),
-                 F.sum(F.log10(F.col("trained") + 1) - base_total).alias("more_base")))
-    return scored.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("known") + F.coalesce("more_known", F.lit(0))).cast("long").alias("n_known"),
-        F.lit(int(totals.tokens)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
+            sums = pa.StructArray.from_arrays(
+                [block.column("doc_id"), block.column("held_out"), pa.array(np.diff(first)),
+                 *map(pa.array, (known.astype(float), base, score))], fields=list(SUMS))
+            yield pa.RecordBatch.from_pydict({"row": row, "key": mix(row).view(np.int64), "sums": sums})
+            yield pa.RecordBatch.from_pydict({"row": row[of], "key": key.view(np.int64),
+                                              "sums": pa.nulls(len(key), SUMS)})
+
+    parts = (rows.withColumn("row", F.monotonically_increasing_id())
+             .mapInArrow(task, "row long, key long, sums struct<doc_id: long, held_out: boolean, n_tokens: long, "
+                               "known: double, base: double, score: double>")
+             .join(values.select("key", "value", "trained"), "key", "left"))
+    looked_up = {"known": (F.col("trained") > 0).cast("double"),
+                 "base": F.log10(F.col("trained") + 1) - base_total, "score": F.col("value")}
+    return (parts.select("row", "sums.doc_id", "sums.held_out", "sums.n_tokens",
+                         *(F.when(F.col("sums").isNull(), found).otherwise(F.col(f"sums.{name}")).alias(name)
+                           for name, found in looked_up.items()))
+            .groupBy("row").agg(*(F.max(name).alias(name) for name in ("doc_id", "held_out", "n_tokens")),
+                                *(F.sum(name).alias(name) for name in looked_up))
+            .select("doc_id", "held_out", "n_tokens", F.col("known").cast("long").alias("n_known"),
+                    F.lit(int(totals.tokens)).cast("long").alias("train_tokens"),
+                    F.col("base").alias("base_score"), "score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
