@@ -260,10 +260,10 @@ class Frequent:
 def frequent_values(values: DataFrame, least: float) -> Frequent:
     """Collects the sequences that occur ``least`` times; callers choose it as a share of all words."""
     often = F.coalesce(F.col("n"), F.lit(0)) >= F.greatest(F.lit(least), F.lit(1.0))
-    found = values.where(often).select("key", "value", F.coalesce("trained", F.lit(0)).alias("trained")).toPandas()
-    keys = found["key"].to_numpy(np.int64).view(np.uint64)
+    found = values.where(often).select("key", "value", F.coalesce("trained", F.lit(0)).alias("trained")).toArrow()
+    keys = found["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Frequent(keys[order], found["value"].to_numpy(float)[order], found["trained"].to_numpy(np.int64)[order],
+    return Frequent(keys[order], found["value"].to_numpy()[order], found["trained"].to_numpy()[order],
                     map_of(values.where(~often & F.col("trained").isNull())))
 
 
