@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tidemark.operators import align
+from tidemark.plans import forecasting as fc
 
 N = 60
 
@@ -22,3 +23,10 @@ def test_tasks_hold_few_whole_universes(spark):
         assert len(found) == N * len(days)
         assert (found.groupby("universe_id")["task"].nunique() == 1).all()
         assert found.groupby("task")["universe_id"].nunique().max() <= 3 * align.SERIES_PER_TASK
+
+
+def test_windows_are_built_after_the_last_sort(spark, odd):
+    plan = fc.sequence_windows(spark, odd, 5)._jdf.queryExecution().optimizedPlan().toString()
+    # The plan's top lines come last: no window function may sort or shuffle rows that carry a window.
+    operators = [line for line in plan.splitlines() if "Window [" in line]
+    assert "collect_list" in operators[0]
