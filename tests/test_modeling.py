@@ -255,6 +255,16 @@ def test_approx_knn_equals_exact_when_reach_covers_all(spark):
     assert np.allclose(e[["a", "b", "c"]].to_numpy(), a[["a", "b", "c"]].to_numpy())
 
 
+def test_approx_knn_shuffles_no_candidates(spark):
+    df = spark.range(100).selectExpr("id % 2 AS universe_id", "date_add(DATE'2020-01-01', int(id)) AS bar_date",
+                                     "if(id < 70, 'train', 'val') AS split",
+                                     "if(id % 7 = 3, NULL, sin(id)) AS a", "cos(id) AS b")
+    approx = impute.impute_knn_approx(df, ["universe_id"], "bar_date", ["a", "b"])
+    plan = approx._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "collect_list" not in plan
+    assert approx.where("a IS NULL").count() == 0
+
+
 def test_l1_logistic_reaches_its_optimum():
     rng = np.random.default_rng(4)
     x = rng.normal(size=(300, 3))
