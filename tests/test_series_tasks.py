@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import align
 from tidemark.plans import forecasting as fc
+from tidemark.plans import profiles
 
 N = 60
 
@@ -30,3 +31,9 @@ def test_windows_are_built_after_the_last_sort(spark, odd):
     # The plan's top lines come last: no window function may sort or shuffle rows that carry a window.
     operators = [line for line in plan.splitlines() if "Window [" in line]
     assert "collect_list" in operators[0]
+
+
+def test_daily_returns_are_dealt_by_instrument(spark, sf001):
+    found = profiles.ticker_returns(spark, sf001).withColumn("task", F.spark_partition_id()).toPandas()
+    assert (found.groupby("ticker")["task"].nunique() == 1).all()
+    assert found.groupby("task")["ticker"].nunique().max() <= 3 * align.SERIES_PER_TASK
