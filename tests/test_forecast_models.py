@@ -50,6 +50,15 @@ def test_likelihood_equals_the_normal_density_of_the_whole_series():
     assert fits[1]["loglik"] >= fits[0]["loglik"] - 1e-6
 
 
+def test_starting_points_are_refined_together(monkeypatch):
+    y, x = _series(400, 0.3, {1: 0.5, 2: 0.2}, {1: 0.4}, seed=5)
+    looks, profile = [], sarimax._profile
+    monkeypatch.setattr(sarimax, "_profile", lambda *a: looks.append(1) or profile(*a))
+    found = sarimax.fit(y, x, sarimax.ErrorModel("large", (2, 2)))
+    assert np.isfinite(found["loglik"])
+    assert len(looks) < 300  # one after the other, they take more than a thousand
+
+
 def test_short_and_constant_series_are_not_fitted():
     model = sarimax.ErrorModel("m", (1, 1))
     assert sarimax.fit(np.ones(4), np.ones(4), model) == {"config": "m", "n_train": 4, "k": 4}
