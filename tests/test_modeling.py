@@ -180,6 +180,16 @@ def test_blocked_knn_matches_full_sort():
     assert (got == np.argsort(full, axis=1, kind="stable")[:, :5]).all()
 
 
+def test_few_neighbours_are_found_without_sorting_all_distances(monkeypatch):
+    from tidemark.operators import neighbors
+    x = np.random.default_rng(4).integers(0, 4, size=(200, 3)).astype(float)  # many equal distances
+    full = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
+    np.fill_diagonal(full, np.inf)
+    expected = np.argsort(full, axis=1, kind="stable")[:, :3]
+    monkeypatch.setattr(np, "argsort", None)
+    assert (neighbors.knn_indices(x, x, 3, same=True, block=64) == expected).all()
+
+
 def test_adasyn_and_smote_enn(spark, sf001):
     ada = md.adasyn(spark, sf001).toPandas()
     orig = ada[~ada.synthetic]
