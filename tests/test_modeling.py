@@ -296,6 +296,21 @@ def test_l1_logistic_reaches_its_optimum():
     assert (coef == 0).any()
 
 
+def test_l1_logistic_is_exact_for_almost_equal_features():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(600, 4))
+    x[:, 1] = x[:, 0] + 0.02 * x[:, 1]
+    y = (x @ rng.normal(size=(4, 3)) + rng.gumbel(size=(600, 3))).argmax(axis=1)
+    coef, icpt = classify.fit_multinomial_l1(x, y, np.ones(600), c=10.0)
+    z = np.exp(x @ coef.T + icpt)
+    grad = 10.0 * (z / z.sum(axis=1, keepdims=True) - np.eye(3)[y])
+    # At the optimum a coefficient's slope cancels the penalty's, or is within it at zero.
+    slope = grad.T @ x
+    assert np.abs(slope + np.sign(coef))[coef != 0].max() < 1e-6
+    assert (np.abs(slope[coef == 0]) < 1 + 1e-6).all()
+    assert np.abs(grad.sum(axis=0)).max() < 1e-6
+
+
 def test_resampling_ignores_row_order():
     rng = np.random.default_rng(8)
     pdf = pd.DataFrame({"universe_id": 1, "bar_date": pd.date_range("2020-01-01", periods=60),
