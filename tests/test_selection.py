@@ -1,7 +1,9 @@
 """Model selection: grids rank every configuration, bundles reload identically."""
 
+import datetime as dt
 import json
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.plans import selection as sel
@@ -61,3 +63,22 @@ def test_flags_of_a_winner_reach_later_steps(spark, odd, tmp_path):
     sel.final_evaluation(spark, odd, choice, str(tmp_path / "out"))
     features = {r.feature for r in spark.read.parquet(str(tmp_path / "out" / "importance")).collect()}
     assert features == set(sel.FEATURES + sel.FLAGS)
+
+
+def _regime_rows(spark, n=80):
+    # Made-up returns of one universe; every seventh value is missing.
+    rng = np.random.default_rng(2)
+    rows = [(1, dt.date(2020, 1, 1) + dt.timedelta(days=i), ("train", "train", "val", "test")[i * 4 // n],
+             *(None if (i + j) % 7 == 0 else float(x) for j, x in enumerate(rng.normal(size=8))),
+             ("crash", "correction", "normal", "rally")[i % 4]) for i in range(n)]
+    return spark.createDataFrame(rows, "universe_id bigint, bar_date date, split string, "
+                                 + ", ".join(f"{c} double" for c in sel.FEATURES) + ", regime string")
+
+
+def test_all_imputers_fill_the_same_regime_rows(spark):
+    found = sel.compare_imputers(spark, "/no/tables/are/read", _regime_rows(spark)).toPandas()
+    assert sorted(found["rank"]) == list(range(1, 8))
+    plain = found[~found.method.str.endswith("+flags")].sort_values("rank")
+    assert sorted(plain.method) == sorted(sel.IMPUTERS)
+    assert set(found.method) - set(plain.method) == {f"{plain.method.iloc[0]}+flags"}
+    assert found.val_macro_f1.between(0, 1).all()
