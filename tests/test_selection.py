@@ -6,6 +6,7 @@ import json
 import numpy as np
 from pyspark.sql import functions as F
 
+from tidemark.operators import rebalance
 from tidemark.plans import selection as sel
 
 
@@ -82,3 +83,22 @@ def test_all_imputers_fill_the_same_regime_rows(spark):
     assert sorted(plain.method) == sorted(sel.IMPUTERS)
     assert set(found.method) - set(plain.method) == {f"{plain.method.iloc[0]}+flags"}
     assert found.val_macro_f1.between(0, 1).all()
+
+
+def test_resampled_rows_are_drawn_once(spark, monkeypatch):
+    drawn = spark.sparkContext.accumulator(0)
+    smote = rebalance.smote
+
+    def counted(*args):
+        def count(frames):
+            for frame in frames:
+                drawn.add(len(frame))
+                yield frame
+
+        grown = smote(*args)
+        return grown.mapInPandas(count, grown.schema)
+
+    monkeypatch.setattr(rebalance, "smote", counted)
+    base = _regime_rows(spark).fillna(0.0)
+    assert sel._strategy_predictions(spark, "", base, ("smote",)).count() == 40
+    assert drawn.value == 40
